@@ -17,7 +17,9 @@ from wardhouse.operators.studies import with_membership
 from wardhouse.records import Records
 from wardhouse.sources.scratch import materialize
 
-_HISTORY = ("conditions", "admissions", "emergencies", "visits")
+_HISTORY = ("diagnoses", "admissions", "emergencies", "visits")
+# Counts over a whole record grow with the calendar, and would overrate the risk of later stays.
+_HISTORY_DAYS = 730
 STAY_FEATURES = ("age_decades", "age_unknown", "stay_weeks", *(f"log_{name}" for name in _HISTORY))
 # Longer stays are mostly wrong end dates, which must not dominate a linear model.
 _LONGEST_TELLING_STAY_DAYS = 21
@@ -48,7 +50,9 @@ def stay_features(records: Records) -> DataFrame:
     timeline = union_all(
         [
             stays.select("patient", F.col("discharge_date").alias("day")),
-            records.histories(CONDITION).selectExpr("patient", "first_date AS day", "1 AS conditions"),
+            records.all_events(CONDITION).select(
+                "patient", F.col("start_date").alias("day"), F.lit(1).alias("diagnoses")
+            ),
             records.all_visits().select(
                 "patient",
                 F.col("start_date").alias("day"),
@@ -58,7 +62,7 @@ def stay_features(records: Records) -> DataFrame:
             ),
         ]
     )
-    so_far = Window.partitionBy("patient").orderBy("day")
+    recent = Window.partitionBy("patient").orderBy(F.unix_date("day")).rangeBetween(-_HISTORY_DAYS, 0)
     history = (
         timeline.dropna(subset="day")
         .groupBy("patient", "day")
@@ -66,7 +70,7 @@ def stay_features(records: Records) -> DataFrame:
         .select(
             "patient",
             F.col("day").alias("discharge_date"),
-            *[F.log1p(F.sum(name).over(so_far)).alias(f"log_{name}") for name in _HISTORY],
+            *[F.log1p(F.sum(name).over(recent)).alias(f"log_{name}") for name in _HISTORY],
         )
     )
     born = F.coalesce(F.col("birth_date") <= F.col("discharge_date"), F.lit(False))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.errors import MissingInput
 from wardhouse.functions import concepts
 from wardhouse.functions.parsing import day, number
 from wardhouse.model import (
@@ -36,6 +37,8 @@ REQUIRED_COLUMNS = {
 def require_raw_layer(raw: Tables) -> None:
     """Fail, before any work is done, unless every needed table and column is there."""
     for name, columns in REQUIRED_COLUMNS.items():
+        if name not in raw:
+            raise MissingInput(f"The raw layer has no table '{name}'.")
         require_columns(raw[name], name, columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.concepts import recode
@@ -189,7 +189,7 @@ def unmapped_ratio(cdm: Tables) -> DataFrame:
     return totals_by(counts, "domain", DOMAIN_TABLES).withColumn("unmapped_pct", share)
 
 
-def tables_with_concepts(cdm: Tables) -> list[str]:
+def _tables_with_concepts(cdm: Tables) -> list[str]:
     """Those of `CONCEPT_COLUMNS` that are there with their concept column."""
     return [
         name
@@ -204,8 +204,13 @@ def mapping_coverage(cdm: Tables, concept_map: DataFrame | None = None) -> DataF
 
     A missing table is noted with a row of nulls and left out of ``overall``.
     """
-    present = tables_with_concepts(cdm)
-    usage = concept_usage(cdm, present, "table_name").withColumn("before", _unmapped_rows())
+    present = _tables_with_concepts(cdm)
+    if present:
+        usage = concept_usage(cdm, present, "table_name")
+    else:
+        columns = "table_name string, source_code string, concept_id int, row_count bigint"
+        usage = constant_rows(SparkSession.active(), [], columns)
+    usage = usage.withColumn("before", _unmapped_rows())
     if concept_map is not None:
         usage = apply_concept_map(usage, concept_map, "source_code", "concept_id")
     counts = usage.select(

@@ -2,83 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.model import MEASUREMENT
-from wardhouse.operators.cdm import DerivedCdm
-from wardhouse.queries.inputs import raw_records
 from wardhouse.sources.scratch import scratch_path
-from wardhouse.sources.store import Snapshot, Store, open_tables, table_path
-from wardhouse.streaming import encounters, medications, observations, requests
-from wardhouse.streaming.feeds import StoreSink, read_feed
-
-
-def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_feed(spark, table, table_path(spark, data_dir, table))
+from wardhouse.sources.store import Store
+from wardhouse.streaming.feeds import StoreSink
+from wardhouse.streaming.jobs import STREAM_JOBS
 
 
-def _caught_up(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs) -> Snapshot:
-    """Run a job into a new store until no file is left, and return what it has stored."""
-    store = Store(spark, scratch_path(spark, "stream"))
-    job(*inputs, StoreSink(store)).awaitTermination()
-    return store.open("output of the stream")
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return STREAM_JOBS[job].catch_up(data_dir, StoreSink(Store(spark, scratch_path(spark, job))))
 
 
 def stream_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurement table as appended from the feed of observations."""
-    staged = DerivedCdm(open_tables(spark, data_dir)).staged
-    feed = _feed(spark, data_dir, "observations")
-    job = observations.stream_measurements
-    table = _caught_up(spark, job, feed, staged["persons"], staged["visits"])[MEASUREMENT.table]
+    table = _caught_up(spark, data_dir, "measurements")
     return table.drop("measurement_concept_id", "measurement_type_concept_id")
 
 
 def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patient's latest vital signs."""
-    feed, records = _feed(spark, data_dir, "observations"), raw_records(spark, data_dir)
-    stored = _caught_up(spark, observations.stream_latest_vitals, feed, records)
-    return observations.LATEST_VITALS.read(stored)
+    """Every patient's latest vital signs, which a late and older reading does not overwrite."""
+    return _caught_up(spark, data_dir, "latest_vitals")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the observation feed's defects, per month of observation."""
-    feed, records = _feed(spark, data_dir, "observations"), raw_records(spark, data_dir)
-    stored = _caught_up(spark, observations.stream_quality_monitor, feed, records)
-    return observations.FEED_QUALITY.read(stored)
+    return _caught_up(spark, data_dir, "quality_monitor")
 
 
 def stream_observation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's observation period, as kept current from the feed of encounters."""
-    feed, records = _feed(spark, data_dir, "encounters"), raw_records(spark, data_dir)
-    stored = _caught_up(spark, encounters.stream_observation_periods, feed, records)
-    return encounters.OBSERVATION_PERIODS.read(stored)
+    return _caught_up(spark, data_dir, "observation_periods")
 
 
 def stream_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly visits per care site and kind."""
-    feed, records = _feed(spark, data_dir, "encounters"), raw_records(spark, data_dir)
-    stored = _caught_up(spark, encounters.stream_visit_counts, feed, records)
-    return encounters.WEEKLY_VISITS.read(stored)
+    """Weekly visits per care site and kind, as counted from the feed of encounters."""
+    return _caught_up(spark, data_dir, "visit_counts")
 
 
 def stream_condition_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions with their encounters, whichever of the two feeds brought its row first."""
-    feeds = _feed(spark, data_dir, "conditions"), _feed(spark, data_dir, "encounters")
-    stored = _caught_up(spark, encounters.stream_condition_visits, *feeds)
-    return stored[encounters.CONDITION_VISITS]
+    return _caught_up(spark, data_dir, "condition_visits")
 
 
 def stream_distinct_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of medications without the rows that were sent again."""
-    feed = _feed(spark, data_dir, "medications")
-    stored = _caught_up(spark, medications.stream_distinct_medications, feed)
-    return stored[medications.DISTINCT_MEDICATIONS]
+    return _caught_up(spark, data_dir, "distinct_medications")
 
 
 def stream_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working sessions in the log of cohort requests."""
-    feed = _feed(spark, data_dir, "cohort_requests")
-    return requests.REQUEST_SESSIONS.read(_caught_up(spark, requests.stream_request_audit, feed))
+    return _caught_up(spark, data_dir, "request_audit")

@@ -44,6 +44,13 @@ class LazyTables(Tables):
         return self[name] if name in self else default
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """One Parquet file or data set, which must exist."""
+    if not Location(spark, path).exists():
+        raise MissingInput(f"There is no table at {path}.")
+    return spark.read.parquet(path)
+
+
 def parquet_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each ``<name>.parquet`` or ``raw_<name>.parquet`` in a folder, by name."""
     location = Location(spark, folder)
