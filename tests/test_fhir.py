@@ -14,7 +14,7 @@ import pytest
 from tests.comparing import assert_same_rows, tuples, typed_rows
 from wardhouse.errors import EndpointNotReady, MissingInput
 from wardhouse.operators import fhir
-from wardhouse.operators.fhir_validation import fhir_validate
+from wardhouse.operators.fhir_validation import fhir_validate, read_entry_facts
 from wardhouse.operators.relational import constant_rows
 from wardhouse.plans import fhir_export
 from wardhouse.plans.fhir_push import push_export, read_receipts
@@ -113,6 +113,13 @@ def test_without_patients_there_is_one_empty_bundle(spark, empty_dir, tmp_path):
     assert [json.loads(text)["entry"] for text in documents(outcome.location)] == [[]]
 
 
+def test_json_entries_read_back_as_the_facts_they_were_made_of(awkward_raw):
+    records = RawRecords(awkward_raw)
+    read_back = read_entry_facts(fhir.fhir_entries(records)).drop("digest", "patient_digest")
+    facts = records.known(fhir.all_resource_facts(records)).select(*read_back.columns)
+    assert_same_rows(read_back.collect(), facts.collect())
+
+
 def test_validation_of_json_finds_broken_structure(spark):
     def entry(resource, address="urn:uuid:other"):
         request = {"method": "POST", "url": resource.get("resourceType", "Basic")}
@@ -134,10 +141,10 @@ def test_validation_of_json_finds_broken_structure(spark):
             "missing_date",
             "missing_value",
         ],
-        "not JSON": ["missing_date", "unknown_type", "incomplete_entry"],
+        "not JSON": ["missing_date", "missing_address", "unknown_type"],
     }
     entries = constant_rows(spark, zip(cases, cases), "patient string, entry string")
-    found = {row.patient: row.errors for row in fhir_validate(entries).collect()}
+    found = {row.patient: row.errors for row in fhir_validate(read_entry_facts(entries)).collect()}
     assert found == {text: errors for text, errors in cases.items() if errors}
 
 

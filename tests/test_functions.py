@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardhouse.functions import concepts
-from wardhouse.functions.identifiers import hmac_pads, hmac_sha256, name_uuid
+from wardhouse.functions.identifiers import digest_uuid, hmac_pads, hmac_sha256, name_digest
 from wardhouse.functions.parsing import day, is_finite, is_malformed_day, number
 from wardhouse.functions.text import contains_term, stripped, words
 from wardhouse.operators.relational import constant_rows
@@ -30,6 +30,7 @@ def test_day_needs_a_real_date_in_the_first_ten_characters(spark):
         "1582-10-10": date(1582, 10, 10),
     }
     unreadable = [None, "", "2020", "2020-03", "2021-02-29", "2020-3-001", "0000-01-01", "２020-01-01"]
+    unreadable += ["2020-01-5 ", "2020-01-5T10", "2020-1 -05", "2020-01- 5", "+020-01-05"]
     assert_gives(spark, day("text"), readable | dict.fromkeys(unreadable))
 
 
@@ -41,6 +42,7 @@ def test_only_filled_text_can_be_a_malformed_day(spark):
 def test_number_takes_decimals_and_the_special_values_only(spark):
     readable = {" -1.5e2 ": -150.0, ".5": 0.5, "+5.": 5.0, "nAn": math.nan, "-Inf": -math.inf}
     unreadable = [None, "", "1d", "2f", "7,2", "<5", "0x1p3", "1e", "5\n", "\t5", "1 0", "infinit"]
+    unreadable += ["1d5", "1e1e1", "1_0", "1.2.3", "1\n1"]
     assert_gives(spark, number("text"), readable | dict.fromkeys(unreadable))
 
 
@@ -80,8 +82,9 @@ def test_stripping_and_words(spark):
     assert_gives(spark, words("text"), {"Gêne, GÊNE n°3_b": ["3", "b", "gêne", "n"], "(!)": []})
 
 
-def test_name_uuid_is_a_version_3_uuid(spark):
-    (text,) = spark.range(1).select(name_uuid(F.lit("Patient/1"))).first()
+def test_a_digest_spells_a_version_3_uuid(spark):
+    digests = spark.range(1).select(name_digest(F.lit("Patient/1")).alias("digest"))
+    (text,) = digests.select(digest_uuid("digest")).first()
     parsed = uuid.UUID(text)
     assert (str(parsed), parsed.version, parsed.variant) == (text, 3, uuid.RFC_4122)
 

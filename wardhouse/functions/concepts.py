@@ -12,13 +12,9 @@ from wardhouse.functions.parsing import as_column
 
 
 def recode(value: Column | str, table: Mapping, default: object = None) -> Column:
-    """What ``table`` holds for the value, or ``default`` for an unlisted value or null."""
-    value = as_column(value)
-    (first_key, first_result), *others = table.items()
-    cases = F.when(value == first_key, first_result)
-    for key, result in others:
-        cases = cases.when(value == key, result)
-    return cases.otherwise(default)
+    """What a small ``table`` holds for the value, or ``default`` for an unlisted value or null."""
+    cases = [F.lit(item) for pair in table.items() for item in pair]
+    return F.call_function("decode", as_column(value), *cases, F.lit(default))
 
 
 def gender_concept(gender: Column | str) -> Column:

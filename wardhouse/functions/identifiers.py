@@ -7,15 +7,21 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardhouse.functions.parsing import quoted
+
 _SHA256_BLOCK_BYTES = 64
 
 
-def name_uuid(name: Column) -> Column:
-    """A lower-case version 3 UUID: the MD5 digest of the name with version and variant set."""
-    text = F.md5(name)
-    for insert, position, replaced in (("-", 21, 0), ("-8", 17, 1), ("-3", 13, 1), ("-", 9, 0)):
-        text = F.overlay(text, F.lit(insert), position, replaced)
-    return text
+def name_digest(name: Column) -> Column:
+    """The hexadecimal MD5 digest of a name. It is kept as bytes, which are cheaper to cut up."""
+    return F.md5(name).cast("binary")
+
+
+def digest_uuid(digest: str) -> Column:
+    """A column of `name_digest` as a lower-case version 3 UUID."""
+    groups = [("", 1, 8), ("-", 9, 4), ("-3", 14, 3), ("-8", 18, 3), ("-", 21, 12)]
+    pieces = [f"binary('{lead}'), substr({quoted(digest)}, {at}, {n})" for lead, at, n in groups]
+    return F.expr(f"string(concat({', '.join(pieces)}))")
 
 
 def hmac_pads(secret: bytes) -> tuple[bytes, bytes]:

@@ -1,7 +1,8 @@
-"""Strict readings of raw text as days and numbers.
+"""Strict readings of raw text columns as days and numbers.
 
 Spark's own casts are too lenient for clinical data: they take ``2020`` for a date and ``1d`` for a
-number. These expressions give null for such text, and never fail or apply a time zone.
+number. These expressions give null for such text, and never fail or apply a time zone. They run on
+every raw row, so ordinary values get by without a regular expression.
 """
 
 from __future__ import annotations
@@ -9,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
-_NOT_A_NUMBER = r"(?i)\A *+[+-]?nan *+\z"
+_DAY = """
+    CASE WHEN {text} >= '0001' AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+        AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9'
+    THEN try_cast(substr({text}, 1, 10) AS date) END"""
+
+# Text that starts with 1 to 9 and ends with a digit is either a plain decimal or fails the cast.
+_NUMBER = r"""
+    CASE WHEN {text} >= '1' AND {text} < ':' AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'
+        OR {text} RLIKE r'(?i)\A *+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity) *+\z'
+    THEN try_cast({text} AS double)
+    WHEN {text} RLIKE r'(?i)\A *+[+-]?nan *+\z' THEN double('NaN') END"""
 
 
 def as_column(column: Column | str) -> Column:
@@ -19,23 +28,24 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def day(text: Column | str) -> Column:
+def quoted(name: str) -> str:
+    """A column name that is safe to use whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def day(column: str) -> Column:
     """The date that the first ten characters spell as ``yyyy-MM-dd``, or null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DAY), F.substring(text, 1, 10).try_cast("date"))
+    return F.expr(_DAY.format(text=quoted(column)))
 
 
-def is_malformed_day(text: Column | str) -> Column:
+def is_malformed_day(column: str) -> Column:
     """True for text that is neither null nor empty and yet has no day."""
-    return F.coalesce(as_column(text) != "", F.lit(False)) & day(text).isNull()
+    return F.isnotnull(column) & (F.col(column) != "") & F.isnull(day(column))
 
 
-def number(text: Column | str) -> Column:
+def number(column: str) -> Column:
     """A signed decimal with optional exponent, NaN or an infinity; outer spaces are ignored."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(
-        text.rlike(_NOT_A_NUMBER), float("nan")
-    )
+    return F.expr(_NUMBER.format(text=quoted(column)))
 
 
 def is_finite(value: Column | str) -> Column:

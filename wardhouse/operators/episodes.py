@@ -15,8 +15,9 @@ from wardhouse.model import CONDITION, DRUG, INPATIENT, MEASUREMENT, Domain
 from wardhouse.operators.relational import lookup
 from wardhouse.records import Records
 
-# The lengths in days of the nested blocks that `_covering_visits` divides the calendar into.
-_BLOCK_DAYS = (1, 32, 1024, 32768)
+# `_covering_visits` divides the calendar into nested blocks of these lengths in days. The last is
+# longer than the calendar, so no visit ever fills such a block.
+_BLOCK_DAYS = (1, 32, 1024, 32768, 2**23)
 
 
 def chain_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: Column) -> DataFrame:
@@ -130,34 +131,34 @@ def _covering_visits(days: DataFrame, visits: DataFrame) -> DataFrame:
         (F.unix_date("end_date") + 1).alias("beyond"),
         F.struct((-F.unix_date("start_date")).alias("age"), "encounter").alias("visit"),
     )
+    lengths = F.lit(list(_BLOCK_DAYS[:-1]))
+    levels = F.inline(F.arrays_zip(lengths, F.lit(list(_BLOCK_DAYS[1:])))).alias("length", "longer")
     best_per_block = (
-        spans.select("patient", "visit", F.posexplode(_tiles()).alias("level", "blocks"))
-        .withColumn("block", F.explode("blocks"))
-        .groupBy("patient", "level", "block")
+        spans.select("*", levels)
+        .where(F.col("beyond") - F.col("first") >= F.col("length"))
+        .withColumn("block", F.explode(_tiles()))
+        .groupBy("patient", "length", "block")
         .agg(F.min("visit").alias("visit"))
     )
-    enclosing = F.array(*[F.floor(F.unix_date("day") / length) for length in _BLOCK_DAYS])
     return (
-        days.select("patient", "day", F.posexplode(enclosing).alias("level", "block"))
-        .join(best_per_block, ["patient", "level", "block"])
+        days.withColumn("length", F.explode(lengths))
+        .withColumn("block", F.floor(F.unix_date("day") / F.col("length")))
+        .join(best_per_block, ["patient", "length", "block"])
         .groupBy("patient", "day")
         .agg(F.min("visit")["encounter"].alias("encounter"))
     )
 
 
 def _tiles() -> Column:
-    """Per level, the blocks within ``first`` to ``beyond`` that no longer such block contains."""
+    """The blocks of ``length`` days from ``first`` to ``beyond``, less those in ``longer`` ones."""
 
-    def whole_blocks(length: int) -> tuple[Column, Column]:
+    def whole_blocks(length: Column) -> tuple[Column, Column]:
         return F.ceil(F.col("first") / length), F.floor(F.col("beyond") / length)
 
     def numbers(start: Column, stop: Column) -> Column:
         return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
 
-    levels = []
-    for length, longer in zip(_BLOCK_DAYS, _BLOCK_DAYS[1:]):
-        start, stop = whole_blocks(length)
-        inner_start, inner_stop = (edge * (longer // length) for edge in whole_blocks(longer))
-        margins = F.concat(numbers(start, inner_start), numbers(inner_stop, stop))
-        levels.append(F.when(inner_start < inner_stop, margins).otherwise(numbers(start, stop)))
-    return F.array(*levels, numbers(*whole_blocks(_BLOCK_DAYS[-1])))
+    start, stop = whole_blocks(F.col("length"))
+    inner_start, inner_stop = (n * F.expr("longer DIV length") for n in whole_blocks(F.col("longer")))
+    margins = F.concat(numbers(start, inner_start), numbers(inner_stop, stop))
+    return F.when(inner_start < inner_stop, margins).otherwise(numbers(start, stop))

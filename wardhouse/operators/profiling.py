@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse import model
 from wardhouse.functions.concepts import is_numeric_type
 from wardhouse.functions.counting import total
-from wardhouse.functions.parsing import is_malformed_day
+from wardhouse.functions.parsing import is_malformed_day, quoted
 from wardhouse.model import PATIENT_TABLES, RAW_EVENT_TIMES, RAW_TABLES, raw_name
 from wardhouse.operators.relational import constant_rows, union_all
 from wardhouse.sources.tables import Tables
@@ -37,10 +37,6 @@ DATE_COLUMNS = {
 }
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _source(table: str, name: str = "source_table") -> Column:
     return F.lit(raw_name(table)).alias(name)
 
@@ -58,7 +54,7 @@ def raw_column_profile(raw: Tables, tables: Iterable[str] = RAW_TABLES) -> DataF
     listed, parts = [], []
     for table in tables:
         rows = raw[table]
-        values = F.array(*map(_quoted, rows.columns)).cast("array<string>")
+        values = F.array(*map(quoted, rows.columns)).cast("array<string>")
         cells = rows.select(F.posexplode(values).alias("column_no", "value"))
         parts.append(cells.withColumn("column_no", F.col("column_no") + len(listed)))
         listed += [(raw_name(table), column) for column in rows.columns]
@@ -92,7 +88,7 @@ def raw_repeated_keys(raw: Tables) -> DataFrame:
     def repeated(table: str, time: str) -> DataFrame:
         rows = raw[table].dropna(subset=["patient", "code", time])
         return (
-            rows.groupBy(*map(_quoted, rows.columns))
+            rows.groupBy(*map(quoted, rows.columns))
             .agg(F.count("*").alias("_copies"))
             .groupBy("patient", "code", time)
             .agg(F.sum("_copies"), F.count("*"))
@@ -121,18 +117,18 @@ def raw_unexpected_values(raw: Tables) -> DataFrame:
 
 def raw_malformed_dates(raw: Tables) -> DataFrame:
     """Per column, the rows that reach the model with a date that is filled in but unreadable."""
-    parts = []
-    for table, columns in DATE_COLUMNS.items():
+
+    def malformed(table: str, columns: tuple[str, ...]) -> DataFrame:
         rows = raw[table].dropna(subset="type") if table == "observations" else raw[table]
-        patient = F.col("id" if table == "patients" else "patient").alias("patient")
-        parts += [
-            rows.where(is_malformed_day(column)).select(
-                _source(table, "table_name"), F.lit(column).alias("column_name"), patient
-            )
-            for column in columns
-        ]
+        named = F.array(*[F.when(is_malformed_day(column), column) for column in columns])
+        return rows.select(
+            _source(table, "table_name"),
+            F.explode(named).alias("column_name"),
+            F.col("id" if table == "patients" else "patient").alias("patient"),
+        ).dropna(subset="column_name")
+
     return (
-        union_all(parts)
+        union_all(malformed(table, columns) for table, columns in DATE_COLUMNS.items())
         .groupBy("table_name", "column_name", "patient")
         .count()
         .join(_patient_ids(raw), "patient")
@@ -190,7 +186,7 @@ def with_outcome(raw: Tables, table: str) -> DataFrame:
         .otherwise(F.coalesce(_destination(table), F.lit("null_type")))
     )
     checked = rows.join(_patient_ids(raw).withColumn("_known", F.lit(True)), "patient", "left")
-    return checked.select(*map(_quoted, rows.columns), outcome.alias("outcome"))
+    return checked.select(*map(quoted, rows.columns), outcome.alias("outcome"))
 
 
 def dropped_rows(raw: Tables, table: str) -> DataFrame:

@@ -44,7 +44,7 @@ def fhir_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every would-be resource that is invalid, with all its errors."""
     records = raw_records(spark, data_dir)
     facts = records.known(fhir.all_resource_facts(records, finite_only=False))
-    return fhir_validation.fhir_validate(facts.select("patient", fhir.entry().alias("entry")))
+    return fhir_validation.fhir_validate(facts)
 
 
 def export_fhir_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,7 +154,7 @@ class RawRecords(Records):
 def _place_in_file(rows: DataFrame) -> Column:
     """A row's Parquet file and position in it. Rows from any other source fail to resolve."""
     source = rows.metadataColumn("_metadata")
-    return F.concat_ws("#", source["file_path"], source["row_index"]).alias("record_id")
+    return F.concat_ws("#", F.xxhash64(source["file_path"]), source["row_index"]).alias("record_id")
 
 
 class WarehouseRecords(Records):

@@ -45,9 +45,13 @@ _RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
 _LEAD_IN = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
-def _table_name(path: Column | str, tables: Sequence[str], parts_too: bool) -> Column:
-    part = r"(?:/part-[^/]*)?" if parts_too else ""
-    return F.regexp_extract(path, rf"(?:\A|/)({'|'.join(tables)})\.csv{part}\z", 1)
+def _table_name(tables: Sequence[str], parts_too: bool) -> Column:
+    """The table that ``file_path`` belongs to, or null. This runs per line, so it uses no regex."""
+    name = F.substring_index("file_path", "/", -1)
+    if parts_too:
+        folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+        name = F.when(name.startswith("part-"), folder).otherwise(name)
+    return F.when(name.isin([f"{table}.csv" for table in tables]), F.substring_index(name, ".", 1))
 
 
 def _without_line_end(records: DataFrame) -> DataFrame:
@@ -103,10 +107,10 @@ class CsvFiles:
     ) -> CsvFiles:
         """The files among ``file_path, content`` rows that belong to one of the tables."""
         texts = files.select(
-            _table_name("file_path", tables, parts_too=False).alias("table_name"),
+            _table_name(tables, parts_too=False).alias("table_name"),
             "file_path",
             F.regexp_replace("content", _LEAD_IN, "").alias("text"),
-        ).where(F.col("table_name") != "")
+        ).dropna(subset="table_name")
         keys = ["table_name", "file_path"]
         first = F.regexp_extract("text", _RECORD, 0).alias("record")
         each = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("line", "record")
@@ -127,14 +131,15 @@ class CsvFiles:
         """
         if not Location(spark, folder).exists():
             raise MissingInput(f"There is no CSV export at {folder}.")
-        table_name = F.lit("csv") if tables is None else _table_name("file_path", tables, True)
+        table_name = F.lit("csv") if tables is None else _table_name(tables, parts_too=True)
 
         def named(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("table_name", table_name).where(F.col("table_name") != "")
+            return rows.withColumn("table_name", table_name).dropna(subset="table_name")
 
         text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         listing = named(constant_rows(spark, zip(text.inputFiles()), "file_path string"))
-        quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
+        record = F.col("record")
+        quotes = F.when(record.contains('"'), F.size(F.split(record, '"')) - 1).otherwise(0)
         lines, odd_count = materialize_and_count(
             named(
                 text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
@@ -144,7 +149,7 @@ class CsvFiles:
                 {
                     "line": F.monotonically_increasing_id(),
                     "odd": quotes % 2,
-                    "blank": F.col("record").isin("", "\r"),
+                    "blank": record.isin("", "\r"),
                 }
             ),
             F.count_if(F.col("odd") == 1),
