@@ -75,7 +75,8 @@ def assert_matches_statement(dtypes: list[tuple], rows: list, sql: str, data_dir
     """Fail unless a collected result has the columns, types and rows of the statement."""
     with database(data_dir) as connection:
         relation = connection.sql(sql)
-        assert dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(relation.columns, relation.types)]
+        types = [SPARK_TYPES[str(kind)] for kind in relation.types]
+        assert dtypes == list(zip(relation.columns, types))
         expected = relation.fetchall()
 
     def parsed(row: tuple) -> tuple:

@@ -74,7 +74,8 @@ def records_of(spark, tmp_path_factory):
     """Makes records from rows, given by table."""
 
     def make(**tables):
-        return RawRecords(open_tables(spark, write_tables(tmp_path_factory.mktemp("rows"), **tables)))
+        folder = write_tables(tmp_path_factory.mktemp("rows"), **tables)
+        return RawRecords(open_tables(spark, folder))
 
     return make
 

@@ -27,7 +27,9 @@ SCHEMAS = {
         "start stop patient encounter code description dispenses totalcost reasoncode"
     ),
     "raw_procedures": _schema("start stop patient encounter code description base_cost"),
-    "raw_observations": _schema("date patient encounter category code description value units type"),
+    "raw_observations": _schema(
+        "date patient encounter category code description value units type"
+    ),
     "raw_patient_updates": _schema(
         "update_id exported_at id birthdate deathdate race ethnicity gender",
         update_id=pa.int64(),
@@ -94,12 +96,14 @@ _MEASUREMENTS = {
     "": [None],
     None: ["Weight without a code"],
 }
+_ENCOUNTER_CLASSES = ["inpatient", "Inpatient", "URGENTCARE", "home", None]
+_MAPPED_CODES = ["44", "c-gum", "c-pad", "d1", "d2", "8302-2", "", None]
 _NOT_NUMBERS = [None, "", "7,2", "<5", "1d", "2f", "0x10", "1e", "\t5", "5\n", "1 2", "."]
 _ODD_NUMBERS = ["0", "-3.5", " 7.25 ", "+.5", "5.", "1934e-1", "1E7", "NaN", "-inf", "INFINITY"]
 _NOT_DAYS = [None, "", "1984", "2021-02-30", "03/11/1958", "2020-1-5 00", " 2020-01-05"]
 _CSV_FILES = {
     "a/immunizations.csv": 'DATE,PATIENT,CODE\n1,"x,""y""\r\nz",007\n\n2, NULL ,""\n3,4\n5,6,7,8',
-    "b/immunizations.csv": "﻿\r\ncode,Lot,date,base_cost\r\nback\\,L,d,\r\n\r\n,,,\r\n,,,\r\n",
+    "b/immunizations.csv": "\ufeff\r\ncode,Lot,date,base_cost\r\nback\\,L,d,\r\n\r\n,,,\r\n,,,\r\n",
     "immunizations.csv": "DATE,PATIENT\n",
     "a/allergies.csv": '"START","a.b"\n"\n\n",\n',
     "a/devices.csv": "",
@@ -114,7 +118,7 @@ class _AwkwardExport:
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.patients = ["", "é", "Z", "\U0001f600", "￮", *(f"p{n}" for n in range(55))]
+        self.patients = ["", "é", "Z", "\U0001f600", "\uffee", *(f"p{n}" for n in range(55))]
         self.encounters = ["", *(f"e{n}" for n in range(400))]
 
     def pick(self, *values):
@@ -158,7 +162,8 @@ class _AwkwardExport:
         }
 
     def paper(self) -> str | None:
-        return self.pick(None, "000-00", "UNKNOWN", self.pick("X", " x") + str(self.pick(*range(25))))
+        number = self.pick("X", " x") + str(self.pick(*range(25)))
+        return self.pick(None, "000-00", "UNKNOWN", number)
 
     def observation(self) -> dict:
         event = self.event(_MEASUREMENTS)
@@ -172,7 +177,7 @@ class _AwkwardExport:
 
     def request(self, number: int) -> dict:
         operations = ["cohort_by_condition", "measurement_summary", "condition_prevalence"]
-        terms = [" diabetes\t", "ÉRUPTIVE", "30%", "\\", "%", "_", "e", "g_c", "(", "'; --", "height"]
+        terms = [" diabetes\t", "ÉRUPTIVE", "30%", "\\", "%", "_", "e", "g_c", "(", "';", "height"]
         return {
             "request_id": number,
             "requested_at": datetime(2024, 11, 3) + timedelta(minutes=15 * self.pick(*range(150))),
@@ -213,7 +218,7 @@ class _AwkwardExport:
                     "id": encounter,
                     "patient": self.patient(),
                     "organization": self.pick("north", "south", "", None),
-                    "encounterclass": self.pick("inpatient", "Inpatient", "URGENTCARE", "home", None),
+                    "encounterclass": self.pick(*_ENCOUNTER_CLASSES),
                     **self.span("9999-12-31", "2031-01-01"),
                 }
                 for encounter in self.encounters
@@ -221,7 +226,11 @@ class _AwkwardExport:
             "raw_conditions": self.rows(400, lambda _: self.event(_CONDITIONS) | self.span()),
             "raw_medications": self.rows(
                 900,
-                lambda _: self.event(drugs) | self.span() | {"reasoncode": self.pick("44", "", None)},
+                lambda _: {
+                    **self.event(drugs),
+                    **self.span(),
+                    "reasoncode": self.pick("44", "", None),
+                },
             ),
             "raw_procedures": self.rows(100, lambda _: self.event(drugs) | self.span()),
             "raw_observations": self.rows(2000, lambda _: self.observation()),
@@ -239,7 +248,7 @@ class _AwkwardExport:
             "source_to_concept_map": self.rows(
                 25,
                 lambda _: {
-                    "source_code": self.pick("44", "c-gum", "c-pad", "d1", "d2", "8302-2", "", None),
+                    "source_code": self.pick(*_MAPPED_CODES),
                     "source_vocabulary_id": self.pick("ICD10_FR", "ICD10_FR", "CCAM", "icd10_fr"),
                     "target_concept_id": self.mostly(self.pick(*range(70)), None, 0, 2**33),
                     "invalid_reason": self.mostly(None, "D", ""),

@@ -67,7 +67,8 @@ def distances_from(start, edges):
 
 
 def test_shortest_paths_over_long_chains_shortcuts_and_cycles(spark):
-    edges = [(n, n + 1) for n in range(40)] + [(3, 20), (30, 25), (7, 7), (0, 1), (50, 51), (51, 50)]
+    edges = [(n, n + 1) for n in range(40)]
+    edges += [(3, 20), (30, 25), (7, 7), (0, 1), (50, 51), (51, 50)]
     expected = [
         (start, node, hops)
         for start in range(52)
@@ -129,7 +130,7 @@ def test_indexed_term_search_equals_trying_every_label(spark):
     draw = random.Random(9)
     texts = ["".join(draw.choices("abÉ%_\\\n\U0001f600", k=draw.randrange(9))) for _ in range(150)]
     labels = constant_rows(
-        spark, [(str(n), text) for n, text in enumerate([*texts, None])], "code string, description string"
+        spark, enumerate([*texts, None], start=1), "code bigint, description string"
     )
     terms = ["".join(draw.choices("Abé%_\\\U0001f600", k=draw.randint(1, 5))) for _ in range(60)]
     indexed = match_term_table(labels, constant_rows(spark, zip(terms), "term string"))

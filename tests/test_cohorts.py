@@ -37,7 +37,8 @@ def test_summaries_can_count_codes_once_and_keep_units_apart(records_of):
     )
 
     def summary(**options):
-        return tuples(cohorts.measurement_summary(records, ["height"], **options), "n", "mean", "unit")
+        rows = cohorts.measurement_summary(records, ["height"], **options)
+        return tuples(rows, "n", "mean", "unit")
 
     assert summary() == [(4, 125.0, "cm")]
     assert summary(distinct_codes=True) == [(2, 125.0, "cm")]

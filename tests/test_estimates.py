@@ -71,7 +71,7 @@ def assert_overlaps(rows, cohorts):
 def test_overlap_of_cohorts(spark, data_dir):
     labelled = typed_rows(
         data_dir,
-        "SELECT DISTINCT patient, l.description FROM conditions JOIN condition_labels l USING (code)",
+        "SELECT patient, l.description FROM conditions JOIN condition_labels l USING (code)",
     )
     cohorts = {
         term: {patient for patient, label in labelled if term in (label or "").lower()}

@@ -62,7 +62,8 @@ def test_entries_have_unique_addresses_and_point_at_their_patient(
         subject = None if row.resource_type == "Patient" else patients[row.patient]
         assert ADDRESS.fullmatch(row.full_url) and entry["fullUrl"] == row.full_url
         assert entry["request"] == {"method": "POST", "url": row.resource_type}
-        assert entry["resource"].get("subject", {}).get("reference") == row.subject_reference == subject
+        assert row.subject_reference == subject
+        assert entry["resource"].get("subject", {}).get("reference") == subject
         assert fhir.RESOURCE_TYPES[row.type_rank - 1] == row.resource_type
 
 
@@ -82,10 +83,11 @@ def test_written_bundles_hold_exactly_the_resources_however_large(
         assert [counts[kind] for kind in fhir.RESOURCE_TYPES] == list(row[3:7])
     written = [entry["resource"] for bundle in bundles.values() for entry in bundle["entry"]]
     renderers = fhir.fhir_patient, fhir.fhir_encounter, fhir.fhir_condition, fhir.fhir_observation
-    expected = [json.loads(row.resource) for render in renderers for row in render(records).collect()]
+    expected = [json.loads(r.resource) for render in renderers for r in render(records).collect()]
     assert_same_rows(zip(written), zip(expected))
 
-    errors = {error for row in outcome.findings["Invalid resources"].collect() for error in row.errors}
+    invalid = outcome.findings["Invalid resources"].collect()
+    errors = {error for row in invalid for error in row.errors}
     assert errors == {"missing_date", "reversed_period", "missing_code", "bad_code"}
 
 

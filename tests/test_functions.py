@@ -29,7 +29,8 @@ def test_day_needs_a_real_date_in_the_first_ten_characters(spark):
         "0999-12-31 and more": date(999, 12, 31),
         "1582-10-10": date(1582, 10, 10),
     }
-    unreadable = [None, "", "2020", "2020-03", "2021-02-29", "2020-3-001", "0000-01-01", "２020-01-01"]
+    unreadable = [None, "", "2020", "2020-03", "2021-02-29", "2020-3-001"]
+    unreadable += ["0000-01-01", "２020-01-01"]
     unreadable += ["2020-01-5 ", "2020-01-5T10", "2020-1 -05", "2020-01- 5", "+020-01-05"]
     assert_gives(spark, day("text"), readable | dict.fromkeys(unreadable))
 
@@ -78,7 +79,7 @@ def test_a_term_full_of_wildcards_does_not_backtrack(spark):
 
 
 def test_stripping_and_words(spark):
-    assert_gives(spark, stripped("text"), {" \ta b \n": "a b", " ": ""})
+    assert_gives(spark, stripped("text"), {" \ta b\u00a0\n": "a b", "\u2003": ""})
     assert_gives(spark, words("text"), {"Gêne, GÊNE n°3_b": ["3", "b", "gêne", "n"], "(!)": []})
 
 

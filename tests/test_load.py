@@ -64,7 +64,7 @@ def test_a_folder_loads_like_a_table_of_the_same_files(spark, tmp_path, awkward_
 
 
 @pytest.mark.parametrize(("line_end", "separator"), [("\n", ","), ("\r\n", "|")])
-def test_records_survive_a_file_being_split_anywhere(spark, settings, tmp_path, line_end, separator):
+def test_records_survive_any_split_of_their_file(spark, settings, tmp_path, line_end, separator):
     draw = random.Random(11)
     pieces = ["a", "é", " ", ",", "|", '"', "\n", "\r\n", "\n\n", "\\", "NULL"]
     rows = [

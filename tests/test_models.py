@@ -66,7 +66,8 @@ def test_propensity_scores_are_the_penalised_optimum(spark, data, request):
     data_dir = request.getfixturevalue(data)
     persons = typed_rows(
         data_dir,
-        """SELECT patient, patient IN (SELECT patient FROM members), 1, (2024 - year(birth_date)) / 10,
+        """SELECT patient, patient IN (SELECT patient FROM members),
+            1, (2024 - year(birth_date)) / 10,
             (gender = 'female')::INT, ln(1 + coalesce(visit_count, 0))
         FROM persons LEFT JOIN periods USING (patient) WHERE birth_date IS NOT NULL ORDER BY 1""",
     )
@@ -134,7 +135,7 @@ def test_a_stored_model_scores_without_training_even_with_nothing_learned(
     train_readmission_model(stays, date(1900, 1, 1), str(tmp_path))
     assert set(tuples(score_stays(stays, date(2022, 1, 1), str(tmp_path)), "risk")) == {(0.5,)}
     train_readmission_model(stays, date(2021, 12, 1), str(tmp_path))
-    risks = {risk for (risk,) in tuples(score_stays(stays, date(2022, 1, 1), str(tmp_path)), "risk")}
+    risks = {row.risk for row in score_stays(stays, date(2022, 1, 1), str(tmp_path)).collect()}
     assert len(risks) > 1 and all(0 <= risk <= 1 for risk in risks)
 
 
@@ -193,7 +194,6 @@ def test_suggestions_recover_mappings_that_were_held_out(spark, large_sample_dir
         for row in rows.collect()
         if held_out.get(row.source_code) == row.concept_id
     }
-    print(len(held_out), len(hits), Counter(hits.values()))
     assert len(held_out) > 200
     assert len(hits) >= 0.95 * len(held_out)
     assert list(hits.values()).count(1) >= 0.9 * len(held_out)
@@ -220,4 +220,6 @@ def test_suggestions_use_synonyms_learned_from_other_codes(spark):
         "invalid_reason string",
     )
     best = suggest_concepts(dictionary, concept_map, concepts).where("position = 1")
-    assert tuples(best, "source_code", "concept_name", "similarity") == [("jaw", "Sudden jaw ache", 1.0)]
+    assert tuples(best, "source_code", "concept_name", "similarity") == [
+        ("jaw", "Sudden jaw ache", 1.0)
+    ]

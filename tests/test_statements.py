@@ -1,5 +1,6 @@
 """Every query that has a SQL statement gives its result on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,9 +18,9 @@ def results(spark, request):
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return result.dtypes, result.collect()
+        return result, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(
@@ -32,6 +33,9 @@ def results(spark, request):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(name, data, results, request):
-    dtypes, rows = results.pop((name, data)).result()
-    assert_matches_statement(dtypes, rows, statement(QUERIES[name]), request.getfixturevalue(data))
+def test_query_equals_its_statement_with_a_sound_plan(name, data, results, request, capsys):
+    result, rows = results.pop((name, data)).result()
+    data_dir = request.getfixturevalue(data)
+    assert_matches_statement(result.dtypes, rows, statement(QUERIES[name]), data_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

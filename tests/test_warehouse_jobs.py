@@ -75,7 +75,8 @@ def test_dropped_rows_are_quarantined_unchanged(spark, tmp_path):
         {"patient": patient, "type": kind, "value": " as\nis "}
         for patient, kind in [("p", "text"), ("p", None), ("P", None), (None, "numeric")]
     ]
-    raw = open_tables(spark, write_tables(tmp_path, raw_patients=[{"id": "p"}], raw_observations=rows))
+    folder = write_tables(tmp_path, raw_patients=[{"id": "p"}], raw_observations=rows)
+    raw = open_tables(spark, folder)
     build.quarantine_dropped_rows(raw, str(tmp_path / "quarantine"))
     kept = open_tables(spark, str(tmp_path / "quarantine"))["observations"]
     assert kept.columns == [*raw["observations"].columns, "reason"]
@@ -138,7 +139,8 @@ def test_requests_get_the_same_answers_from_the_warehouse_and_are_audited_once(
     assert_stated(answers, "run_cohort_requests", awkward_dir)
     audit = open_tables(spark, str(tmp_path))[AUDIT]
     assert tuples(audit, *requests.columns) == tuples(requests.distinct())
-    assert tuples(audit, "request_id", "status", "n") == tuples(answers, "request_id", "status", "n")
+    outcome = "request_id", "status", "n"
+    assert tuples(audit, *outcome) == tuples(answers, *outcome)
     assert open_tables(spark, built_warehouse).version == 1
 
 
@@ -176,9 +178,11 @@ def test_updates_keep_ids_ignore_arrival_order_and_can_be_repeated(spark, wareho
 
     stored = open_tables(spark, warehouse)
     person = stored["person"]
-    assert tuples(person, "person_id", "person_source_value") == [*ids, (len(ids) + 1, "a newcomer")]
+    newcomer = (len(ids) + 1, "a newcomer")
+    assert tuples(person, "person_id", "person_source_value") == [*ids, newcomer]
     p1 = person.join(stored["death"], "person_id").where("person_source_value = 'p1'").first()
-    assert (p1.year_of_birth, p1.gender_concept_id, str(p1.death_date)) == (1950, 8532, "2025-01-05")
+    assert (p1.year_of_birth, p1.gender_concept_id) == (1950, 8532)
+    assert str(p1.death_date) == "2025-01-05"
     assert tuples(stored[REJECTED_UPDATES], "id", "reason") == [("p2", "malformed_birthdate")]
 
 

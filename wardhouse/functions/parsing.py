@@ -17,7 +17,8 @@ _DAY = """
 
 # Text that starts with 1 to 9 and ends with a digit is either a plain decimal or fails the cast.
 _NUMBER = r"""
-    CASE WHEN {text} >= '1' AND {text} < ':' AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'
+    CASE WHEN {text} >= '1' AND {text} < ':'
+        AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'
         OR {text} RLIKE r'(?i)\A *+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity) *+\z'
     THEN try_cast({text} AS double)
     WHEN {text} RLIKE r'(?i)\A *+[+-]?nan *+\z' THEN double('NaN') END"""

@@ -158,7 +158,7 @@ def unkeyed_cdm(raw: Tables) -> Tables:
 
 
 class DerivedCdm(LazyTables):
-    """The model tables of a raw layer, each derived on first use from the same persons and visits."""
+    """The model tables of a raw layer, derived on first use from shared persons and visits."""
 
     def __init__(self, raw: Tables):
         super().__init__(CDM_TABLES, self._derive, "the common data model")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardhouse.model import CONDITION, DRUG, INPATIENT, MEASUREMENT, Domain
 from wardhouse.operators.relational import lookup
 from wardhouse.records import Records
+from wardhouse.sources.scratch import materialize
 
 # `_covering_visits` divides the calendar into nested blocks of these lengths in days. The last is
 # longer than the calendar, so no visit ever fills such a block.
@@ -95,7 +96,9 @@ def readmissions(records: Records, within_days: int = 30) -> DataFrame:
     next_admissions = records.known(days).select(
         "patient",
         F.col("day").alias("discharge_date"),
-        F.min(F.when(F.col("admitted"), F.col("day"))).over(later_days).alias("next_admission_date"),
+        F.min(F.when(F.col("admitted"), F.col("day")))
+        .over(later_days)
+        .alias("next_admission_date"),
     )
     soon = F.datediff("next_admission_date", "discharge_date") <= within_days
     return lookup(stays, next_admissions, ["patient", "discharge_date"]).select(
@@ -105,14 +108,14 @@ def readmissions(records: Records, within_days: int = 30) -> DataFrame:
 
 def link_measurements_to_visits(records: Records) -> DataFrame:
     """For each measurement without a visit, the patient's latest-starting visit that covers it."""
-    unlinked = records.known(
+    unlinked = materialize(
         records.all_events(MEASUREMENT)
         .join(records.visits().select("encounter"), "encounter", "left_anti")
         .select("patient", "code", F.col("start_date").alias("day"))
     )
     covering = _covering_visits(unlinked.select("patient", "day").distinct(), records.all_visits())
     return (
-        lookup(unlinked, covering, ["patient", "day"], "left")
+        lookup(records.known(unlinked), covering, ["patient", "day"], "left")
         .select("patient", "code", "day", "encounter")
         .toDF("patient", "code", "measurement_date", "linked_encounter")
     )
@@ -159,6 +162,7 @@ def _tiles() -> Column:
         return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
 
     start, stop = whole_blocks(F.col("length"))
-    inner_start, inner_stop = (n * F.expr("longer DIV length") for n in whole_blocks(F.col("longer")))
+    ratio = F.expr("longer DIV length")
+    inner_start, inner_stop = (edge * ratio for edge in whole_blocks(F.col("longer")))
     margins = F.concat(numbers(start, inner_start), numbers(inner_stop, stop))
     return F.when(inner_start < inner_stop, margins).otherwise(numbers(start, stop))

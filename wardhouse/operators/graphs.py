@@ -15,7 +15,7 @@ from wardhouse.sources.scratch import materialize_and_count
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``source, target, hops`` for every pair of different nodes that ``source, target`` edges join.
+    """``source, target, hops`` for all different nodes that ``source, target`` edges connect.
 
     Given all shortest paths of up to ``reach`` hops, any shortest path of up to twice that length
     is one of exactly ``reach`` hops followed by a known one.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.operators.relational import lookup
 from wardhouse.sources.scratch import materialize_and_count
 
 _ACCURACY = 10_000
@@ -37,8 +38,7 @@ def grouped_median(
 
     # All values below the bracket become one null, which sorts first.
     tallies = (
-        rows.select(*keys, value)
-        .join(groups.where(unsettled).select(*keys, "n", "_bracket"), keys)
+        lookup(rows.select(*keys, value), groups.where(unsettled), keys)
         .where(F.col(value) <= high)
         .groupBy(*keys, "n", F.when(F.col(value) >= low, F.col(value)).alias("_inside"))
         .count()

@@ -44,7 +44,7 @@ def cohort_propensity_scores(records: Records, cohort: DataFrame, as_of_year: in
 
 
 def stay_features(records: Records) -> DataFrame:
-    """Each inpatient stay with its outcome and the `STAY_FEATURES` known on the day of discharge."""
+    """Each inpatient stay with its outcome and the `STAY_FEATURES` known at its discharge."""
     stays = materialize(readmissions(records))
     kind = F.col("visit_concept_id")
     timeline = union_all(
@@ -62,7 +62,8 @@ def stay_features(records: Records) -> DataFrame:
             ),
         ]
     )
-    recent = Window.partitionBy("patient").orderBy(F.unix_date("day")).rangeBetween(-_HISTORY_DAYS, 0)
+    by_day = Window.partitionBy("patient").orderBy(F.unix_date("day"))
+    recent = by_day.rangeBetween(-_HISTORY_DAYS, 0)
     history = (
         timeline.dropna(subset="day")
         .groupBy("patient", "day")
@@ -75,7 +76,8 @@ def stay_features(records: Records) -> DataFrame:
     )
     born = F.coalesce(F.col("birth_date") <= F.col("discharge_date"), F.lit(False))
     age = F.when(born, F.year("discharge_date") - F.year("birth_date")).otherwise(0)
-    days = F.least(F.datediff("discharge_date", "admission_date"), F.lit(_LONGEST_TELLING_STAY_DAYS))
+    length = F.datediff("discharge_date", "admission_date")
+    days = F.least(length, F.lit(_LONGEST_TELLING_STAY_DAYS))
     return (
         lookup(stays, history, ["patient", "discharge_date"])
         .join(records.patients, "patient")

@@ -23,7 +23,7 @@ def coherence_violations(records: Records) -> DataFrame:
         "death_after_birth": lives.toDF("patient", "start_date", "end_date").where(backwards),
         "visit_end_after_start": records.all_visits()
         .where(backwards)
-        .select("patient", F.col("encounter").cast("string").alias("item"), "start_date", "end_date"),
+        .selectExpr("patient", "string(encounter) AS item", "start_date", "end_date"),
         "condition_end_after_start": records.all_events(CONDITION)
         .where(backwards)
         .select("patient", code, "start_date", "end_date"),
@@ -31,14 +31,16 @@ def coherence_violations(records: Records) -> DataFrame:
         .where(is_impossible_vital("code", "value_as_number"))
         .select("patient", code, "start_date", "value_as_number"),
     }
-    found = union_all(rows.withColumn("check_name", F.lit(name)) for name, rows in violations.items())
+    found = union_all(
+        rows.withColumn("check_name", F.lit(name)) for name, rows in violations.items()
+    )
     return records.known(found).select(
         "check_name", "patient", "item", "start_date", "end_date", "value_as_number"
     )
 
 
 def events_outside_life(raw: Tables) -> DataFrame:
-    """Per raw table and patient, the events before birth, after death or outside all visits' span."""
+    """Per raw table and patient, the events before birth, after death or outside observation."""
     records = RawRecords(raw)
     days = (
         union_all(
@@ -52,7 +54,7 @@ def events_outside_life(raw: Tables) -> DataFrame:
     )
     lives = records.patients.join(visit_spans(records.all_visits()), "patient", "left")
     event_day = F.col("day")
-    observed = F.coalesce(event_day.between(F.col("period_start"), F.col("period_end")), F.lit(False))
+    observed = event_day.between(F.col("period_start"), F.col("period_end")).eqNullSafe(True)
     return (
         days.join(lives, "patient")
         .groupBy("source_table", "patient")

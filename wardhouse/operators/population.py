@@ -9,7 +9,7 @@ from wardhouse.functions.counting import total
 from wardhouse.functions.parsing import is_finite
 from wardhouse.model import BODY_MASS_INDEX, CONDITION, DRUG, INPATIENT, MEASUREMENT, PROCEDURE
 from wardhouse.operators.measurements import DAYS_PER_YEAR
-from wardhouse.operators.relational import lookup, union_all
+from wardhouse.operators.relational import lookup
 from wardhouse.records import Records
 from wardhouse.sources.scratch import materialize
 
@@ -186,4 +186,5 @@ def patient_summary(records: Records, as_of_year: int) -> DataFrame:
     summary = records.patients.select("patient", age.alias("age"))
     for part in (care, codes, measured, weighed):
         summary = summary.join(part, "patient", "left")
-    return summary.fillna(0, ["visit_count", "inpatient_count", *coded.values(), "measurement_count"])
+    counts = ["visit_count", "inpatient_count", *coded.values(), "measurement_count"]
+    return summary.fillna(0, counts)

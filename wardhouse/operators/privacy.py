@@ -13,7 +13,7 @@ from wardhouse.operators.relational import constant_rows, union_all
 from wardhouse.sources.tables import Tables
 
 # Only these patient columns are released, so an identifier that an export gains cannot slip out.
-RELEASED_PATIENT_COLUMNS = ("id", "birthdate", "deathdate", "marital", "race", "ethnicity", "gender")
+RELEASED_PATIENT_COLUMNS = "id birthdate deathdate marital race ethnicity gender".split()
 MIN_SECRET_BYTES = 16
 
 

@@ -13,7 +13,7 @@ from wardhouse.functions.counting import total
 from wardhouse.functions.parsing import is_malformed_day, quoted
 from wardhouse.model import PATIENT_TABLES, RAW_EVENT_TIMES, RAW_TABLES, raw_name
 from wardhouse.operators.relational import constant_rows, union_all
-from wardhouse.sources.tables import Tables
+from wardhouse.sources.tables import Tables, optional_text
 
 DROP_REASONS = ("null_patient", "unknown_patient", "null_type")
 
@@ -139,11 +139,10 @@ def raw_malformed_dates(raw: Tables) -> DataFrame:
 
 def raw_broken_references(raw: Tables) -> DataFrame:
     """The patient and encounter ids that point nowhere or at another patient's encounter."""
-    no_encounter = F.lit(None).cast("string")
     pointers = (
         union_all(
             raw[table]
-            .select(_source(table), "patient", no_encounter if table == "encounters" else "encounter")
+            .select(_source(table), "patient", optional_text(raw[table], "encounter"))
             .toDF("source_table", "patient", "encounter")
             for table in PATIENT_TABLES
         )

@@ -24,12 +24,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may crowd on one key to a table that was aggregated by that key.
+    """Join rows that may crowd on one key, in a form that adaptive execution can always split.
 
-    Adaptive execution splits a crowded key only if both sides come straight from a shuffle. An
-    aggregate would hand its partitioning on to the join and so force the key into one task.
+    It splits a crowded key only if the join has shuffles of its own. When ``summary`` was
+    aggregated by the key, or the result is next, Spark would share one partitioning between them
+    and leave the key in one task. Joining on the key's hash as well prevents the sharing.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def best_per_group(rows: DataFrame, keys: list[str], order: list[Column], count: int) -> DataFrame:

@@ -99,12 +99,10 @@ def run_cohort_requests(records: Records, vetted: DataFrame) -> DataFrame:
 
 def _cohort_sizes(records: Records, matches: DataFrame) -> DataFrame:
     """Cohort sizes by gender per term. Terms that select the same codes share one cohort."""
-    selections = (
-        matches.groupBy("term")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
-        .withColumn("cohort", F.unhex(F.sha2(F.to_json("codes"), 256)))
-    )
-    codes = selections.select("cohort", F.explode("codes").alias("code")).distinct()
+    matches = matches.distinct()
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "code")) for half in (0, 1)])
+    selections = matches.groupBy("term").agg(fingerprint.alias("cohort"))
+    codes = materialize(lookup(matches, selections, "term").select("cohort", "code").distinct())
     sizes = (
         records.histories(CONDITION)
         .join(records.patients, "patient")
@@ -117,7 +115,7 @@ def _cohort_sizes(records: Records, matches: DataFrame) -> DataFrame:
             *[F.count_if(F.col("gender") == gender).alias(f"n_{gender}") for gender in _GENDERS],
         )
     )
-    return lookup(selections, sizes, "cohort").drop("cohort", "codes")
+    return lookup(selections, sizes, "cohort").drop("cohort")
 
 
 def _rankings(records: Records) -> DataFrame:

@@ -52,7 +52,7 @@ def cohort_attrition(
         ],
     ]
     steps = range(1, len(steps_met) + 1)
-    first_missed = F.array_min(F.array_except(F.lit([*steps, len(steps) + 1]), F.collect_set("step")))
+    not_met = F.array_except(F.lit([*steps, len(steps) + 1]), F.collect_set("step"))
     missed = F.col("first_missed")
     tallies = [
         F.struct(
@@ -65,7 +65,7 @@ def cohort_attrition(
     return (
         union_all(steps_met)
         .groupBy("patient")
-        .agg(first_missed.alias("first_missed"))
+        .agg(F.array_min(not_met).alias("first_missed"))
         .agg(F.array(*tallies).alias("tallies"))
         .select(F.inline("tallies"))
     )

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from wardhouse.functions.concepts import recode
 from wardhouse.functions.counting import percentage, total
 from wardhouse.model import DEFAULT_SOURCE_VOCABULARY, DOMAINS, UNMAPPED
+from wardhouse.operators.numbering import assign_ordered_ids
 from wardhouse.operators.relational import constant_rows, lookup, totals_by, union_all
 from wardhouse.records import Records
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -131,7 +133,7 @@ def remap_report(
     concept_map: DataFrame,
     vocabularies: Vocabularies = DEFAULT_SOURCE_VOCABULARY,
 ) -> DataFrame:
-    """What a remap changed and left, per domain and in total, and what a second one would change."""
+    """What a remap changed and left, per domain and in total, and what a second would change."""
     by_table = {name: _vocabulary_of(name, vocabularies) for name in DOMAIN_TABLES}
     targets = union_all(
         usable_mappings(concept_map, vocabulary).withColumn("vocabulary", F.lit(vocabulary))
@@ -291,38 +293,46 @@ def map_standard_concepts(
 
 def unmapped_code_worklist(records: Records, concept_map: DataFrame) -> DataFrame:
     """Each domain's unmapped codes, ordered by the rows that mapping them would fix."""
-    tallies = records.known(
-        union_all(
-            records.all_events(domain).select(
-                F.lit(domain.table).alias("domain"), "code", "description", "patient"
-            )
-            for domain in DOMAINS
-        )
-        .where(F.col("code").isNotNull())
-        .groupBy("domain", F.col("code").alias("source_code"), "description", "patient")
-        .count()
-    )
     keys = ["domain", "source_code"]
+    coded = union_all(
+        records.all_events(domain)
+        .select(F.lit(domain.table), "code", "description", "patient")
+        .toDF(*keys, "description", "patient")
+        for domain in DOMAINS
+    ).dropna(subset="source_code")
+    unmapped = without_mapping(coded, concept_map).groupBy(*coded.columns).count()
+    tallies = materialize(records.known(unmapped))
     commonest = F.min(F.struct(F.isnull("description"), -F.col("rows"), "description"))
-    labels = (
+    labelled = (
         tallies.groupBy(*keys, "description")
         .agg(F.sum("count").alias("rows"))
         .groupBy(*keys)
-        .agg(commonest["description"].alias("label"))
+        .agg(commonest["description"].alias("label"), F.sum("rows").alias("row_count"))
     )
-    counts = tallies.groupBy(*keys).agg(
-        F.sum("count").alias("row_count"), F.count_distinct("patient").alias("patient_count")
-    )
-    # These windows see one row per code of a domain, however many events there are.
+    patients = tallies.groupBy(*keys).agg(F.count_distinct("patient").alias("patient_count"))
+    return _ranked_by_gain(labelled.join(patients, keys))
+
+
+def _ranked_by_gain(codes: DataFrame) -> DataFrame:
+    """Add each code's ``position`` in its domain, and the ``cumulative_share`` of rows up to it.
+
+    Codes with equal counts form a tier. The windows run over the tiers, and N rows make no more
+    than the square root of 2N of those, however many codes there are.
+    """
+    by_gain = ["domain", "_loss", "source_code"]
+    queue = assign_ordered_ids(codes.withColumn("_loss", -F.col("row_count")), by_gain, "_place")
     domain = Window.partitionBy("domain")
-    by_gain = domain.orderBy(F.desc("row_count"), "source_code")
-    return without_mapping(labels.join(counts, keys), concept_map).select(
-        *keys,
-        "label",
-        "row_count",
-        "patient_count",
-        F.row_number().over(by_gain).cast("long").alias("position"),
-        (F.sum("row_count").over(by_gain) / F.sum("row_count").over(domain)).alias(
-            "cumulative_share"
-        ),
+    tiers = (
+        queue.groupBy("domain", "_loss")
+        .agg(F.min("_place").alias("first"), F.sum("row_count").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(domain.orderBy("_loss")) - F.col("rows"))
+        .withColumn("domain_rows", F.sum("rows").over(domain))
+        .withColumn("domain_first", F.min("first").over(domain))
+    )
+    place = F.col("_place")
+    rows_so_far = F.col("rows_before") + (place - F.col("first") + 1) * F.col("row_count")
+    return lookup(queue, tiers, ["domain", "_loss"]).select(
+        *codes.columns,
+        (place - F.col("domain_first") + 1).alias("position"),
+        (rows_so_far / F.col("domain_rows")).alias("cumulative_share"),
     )

@@ -1,4 +1,4 @@
-"""Serving researchers: answers to logged requests, and study extracts. The warehouse is only read."""
+"""Serving researchers with answers and study extracts. The warehouse is only read."""
 
 from __future__ import annotations
 

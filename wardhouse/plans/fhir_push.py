@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import EndpointNotReady
 from wardhouse.operators.bundles import bundle_number
-from wardhouse.plans.fhir_export import BUNDLES, INDEX, LARGE_BUNDLES
+from wardhouse.plans.fhir_export import BUNDLES, INDEX, LARGE_BUNDLES, LINE_LIMIT
 from wardhouse.plans.outcome import Outcome
 from wardhouse.sources.fhir_endpoint import FhirEndpoint, push_fhir_bundles
 from wardhouse.sources.files import Location
@@ -57,7 +57,9 @@ def read_receipts(exported: Snapshot) -> DataFrame:
     return (
         RECEIPTS.read(exported)
         .join(sizes, "bundle_no")
-        .select("bundle_no", "http_status", "entries_sent", "entries_processed", "delivered", "error")
+        .select(
+            "bundle_no", "http_status", "entries_sent", "entries_processed", "delivered", "error"
+        )
     )
 
 
@@ -69,5 +71,9 @@ def _waves(spark: SparkSession, exported: Snapshot, files_per_wave: int) -> Iter
         yield lines.withColumn("bundle_no", bundle_number("document"))
     if LARGE_BUNDLES in exported:
         prefix = Location(spark, exported.paths(LARGE_BUNDLES)[0]).uri() + "/bundle_no="
-        large = exported[INDEX].where("large").repartition(files_per_wave, "bundle_no")
-        yield large.select("bundle_no", F.concat(F.lit(prefix), "bundle_no").alias("folder"))
+        yield (
+            exported[INDEX]
+            .where(F.col("entry_count") > exported.notes[LINE_LIMIT])
+            .repartition(files_per_wave, "bundle_no")
+            .select("bundle_no", F.concat(F.lit(prefix), "bundle_no").alias("folder"))
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.relational import totals_by, union_all
 from wardhouse.plans.outcome import Outcome
 from wardhouse.sources.csv_export import CsvFiles
+from wardhouse.sources.scratch import scratch_scope
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Tables
 
@@ -20,7 +21,9 @@ def load_raw_export(
     spark: SparkSession, export_folder: str, raw_layer: str, separator: str = ","
 ) -> Outcome:
     """Replace the raw layer with the tables of the CSV files under ``export_folder``."""
-    return load_csv_files(CsvFiles.from_folder(spark, export_folder, separator=separator), raw_layer)
+    with scratch_scope(spark):
+        files = CsvFiles.from_folder(spark, export_folder, separator=separator)
+        return load_csv_files(files, raw_layer)
 
 
 def load_csv_files(files: CsvFiles, raw_layer: str) -> Outcome:

@@ -26,7 +26,8 @@ def merge_patient_updates(updates: DataFrame, warehouse: str) -> Outcome:
     revision = stored.amend()
     vetted = vet_updates(updates)
     latest = revision.write(APPLIED_UPDATES, latest_updates(vetted, stored.get(APPLIED_UPDATES)))
-    persons = materialize(upsert_persons(restage_persons(stored["person"], stored["death"]), latest))
+    registered = restage_persons(stored["person"], stored["death"])
+    persons = materialize(upsert_persons(registered, latest))
     rejected = vetted.dropna(subset="reason")
     if REJECTED_UPDATES in stored:
         rejected = rejected.unionByName(stored[REJECTED_UPDATES], allowMissingColumns=True)
@@ -39,7 +40,12 @@ def merge_patient_updates(updates: DataFrame, warehouse: str) -> Outcome:
     )
     findings = {"Rejected updates": revision.commit()[REJECTED_UPDATES]}
     report = persons.select(
-        "person_id", "person_source_value", "birth_date", "death_date", "gender_concept_id", "outcome"
+        "person_id",
+        "person_source_value",
+        "birth_date",
+        "death_date",
+        "gender_concept_id",
+        "outcome",
     )
     return Outcome(report, revision.path, findings=findings)
 

@@ -14,7 +14,9 @@ from wardhouse.sources.store import Store
 _MODEL_NOTE = "readmission_model"
 
 
-def train_readmission_model(stays: DataFrame, discharged_before: date, models: str) -> LogisticModel:
+def train_readmission_model(
+    stays: DataFrame, discharged_before: date, models: str
+) -> LogisticModel:
     """Fit the model to the `stay_features` of earlier stays, and publish it as a new version.
 
     The cut-off should lie 30 days before the end of the data, so that every outcome is known.

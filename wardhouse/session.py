@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -41,5 +42,13 @@ def concurrently(
     """Submit ``action`` for all items at once, so that one job's tail leaves no executor idle."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        jobs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        jobs = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
         return {item: job.result() for item, job in jobs.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions `concurrently`, and return their results in order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())

@@ -89,7 +89,7 @@ class CsvFiles:
     """CSV files, each with its own header. Columns are matched by lower-cased name."""
 
     def __init__(self, listing: DataFrame, headers: DataFrame, records: DataFrame, separator: str):
-        """``listing`` has each file's ``table_name``; the others ``file_path, line, record`` too."""
+        """``listing`` has each file's ``table_name``; the rest add ``file_path, line, record``."""
         if len(separator) != 1 or separator in '"\r\n':
             raise InvalidInput(f"{separator!r} cannot separate CSV fields.")
         self.listing = listing
@@ -238,7 +238,8 @@ def _join_broken_lines(lines: DataFrame) -> DataFrame:
         .agg(pieces[0]["line"].alias("line"), F.array_join(pieces["record"], "\n").alias("record"))
         .drop("record_no")
     )
-    return lines.join(broken, "line", "left_anti").select(*joined.columns).union(materialize(joined))
+    whole = lines.join(broken, "line", "left_anti").select(*joined.columns)
+    return whole.union(materialize(joined))
 
 
 def read_raw_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:

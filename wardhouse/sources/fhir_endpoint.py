@@ -66,7 +66,8 @@ class FhirEndpoint:
 
     def becomes_ready(self) -> bool:
         """Poll ``/metadata`` until it answers 200 or the polls are used up."""
-        url, headers = f"{self.base_url.rstrip('/')}/metadata", {"Accept": FHIR_JSON, **self.headers}
+        url = f"{self.base_url.rstrip('/')}/metadata"
+        headers = {"Accept": FHIR_JSON, **self.headers}
         for poll in range(self.polls):
             if poll:
                 time.sleep(self.poll_pause)
@@ -121,7 +122,7 @@ def push_fhir_bundles(bundles: DataFrame, endpoint: FhirEndpoint) -> DataFrame:
         for batch in batches:
             receipts = []
             for row in batch.to_pylist():
-                body = row["document"].encode() if "document" in row else _stream_parts(row["folder"])
+                body = _stream_parts(row["folder"]) if "folder" in row else row["document"].encode()
                 receipts.append({"bundle_no": row["bundle_no"], **endpoint.post(body)})
             yield pa.RecordBatch.from_pylist(receipts, RECEIPT_SCHEMA)
 

@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the tables that this thread makes in the block, so that streams don't pile them up."""
+    """Discard the intermediate tables made in the block, once its results are stored elsewhere."""
     folder = TemporaryFolder(spark, _application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:

@@ -54,7 +54,9 @@ def weekly_visit_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-def stream_visit_counts(encounters: DataFrame, records: RawRecords, sink: StoreSink) -> StreamingQuery:
+def stream_visit_counts(
+    encounters: DataFrame, records: RawRecords, sink: StoreSink
+) -> StreamingQuery:
     """Add the `weekly_visit_counts` of each batch's known patients to `WEEKLY_VISITS`."""
 
     def add(revision: Revision, batch: DataFrame) -> None:

@@ -74,7 +74,7 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session chose a provider: state is never evicted."""
+    """State is never evicted here, so keep it in RocksDB unless the session chose a provider."""
     with _start_lock:
         chosen = spark.conf.get(_STATE_PROVIDER, None)
         spark.conf.set(_STATE_PROVIDER, chosen or _ON_DISK_STATE)

@@ -56,7 +56,9 @@ class StreamJob:
         static = self.static_inputs(open_tables(spark, folder), sink.store.latest())
         return self.function(*feeds, *static, sink)
 
-    def catch_up(self, folder: str, sink: StoreSink, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(
+        self, folder: str, sink: StoreSink, files_per_batch: int | None = None
+    ) -> DataFrame:
         """Work off the files that have arrived, and return the job's table."""
         self.start(folder, sink, files_per_batch).awaitTermination()
         return self.read(sink.store.open("output of the stream"))
