@@ -60,8 +60,9 @@ def match_term_table(labels: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.min(F.struct(F.coalesce("labels", F.lit(0)), "gram"))["gram"].alias("gram"))
     )
+    # Spark takes the postings to be as small as the labels, and would broadcast them on that guess.
     return (
-        rarest.join(postings, "gram")
+        rarest.join(postings.hint("merge"), "gram")
         .where(contains_term("description", F.col("term")))
         .select("term", "code", "description")
     )

@@ -12,7 +12,7 @@ from wardhouse.model import CONDITION, DRUG, PROCEDURE
 from wardhouse.operators.numbering import assign_ordered_ids
 from wardhouse.operators.relational import lookup, union_all
 from wardhouse.records import Records, visit_spans
-from wardhouse.sources.scratch import materialize_and_count
+from wardhouse.sources.scratch import materialize, materialize_and_count
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,12 @@ def cohort_attrition(
     records: Records, cohort: DataFrame, rules: Sequence[InclusionRule]
 ) -> DataFrame:
     """Who remains at each ``step``: 1 everyone, 2 members with an index day, then rule by rule."""
-    entered = cohort.dropna(subset="index_date")
+    entered = materialize(cohort.dropna(subset="index_date"))
     steps_met = [
         records.patients.select("patient", F.lit(1).alias("step")),
         entered.select("patient", F.lit(2).alias("step")),
         *[
-            lookup(rule.evidence.distinct(), entered, "patient")
+            lookup(rule.evidence, entered, "patient")
             .where(rule.condition)
             .select("patient", F.lit(step).alias("step"))
             for step, rule in enumerate(rules, start=3)
@@ -76,7 +76,7 @@ def cohort_baseline_measurements(
 ) -> DataFrame:
     """Each member's last value per code and unit up to the index day; the greatest of that day."""
     return (
-        lookup(records.all_readings(), cohort, "patient")
+        lookup(records.all_readings(), materialize(cohort), "patient")
         .where(F.datediff("index_date", "start_date").between(0, lookback_days))
         .groupBy("patient", "code", "unit", "index_date")
         .agg(F.max(F.struct("start_date", "value_as_number")).alias("last"))

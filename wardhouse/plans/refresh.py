@@ -56,7 +56,7 @@ class Refresh:
         if not progress.notes.get("unfinished"):
             if published.latest().version and not force:
                 return self._outcome(published.latest())
-            self._require_export(has_warehouse=published.latest().version > 0)
+            self._require_inputs(has_warehouse=published.latest().version > 0)
             progress = work.replace().commit(unfinished=True, stages=[])
 
         for stage in STAGES[len(progress.notes["stages"]) :]:
@@ -71,10 +71,12 @@ class Refresh:
         work.replace().commit(unfinished=False)
         return self._outcome(finished)
 
-    def _require_export(self, has_warehouse: bool) -> None:
+    def _require_inputs(self, has_warehouse: bool) -> None:
         if not Location(self.spark, self.export_folder).exists():
             also = "" if has_warehouse else f", and no warehouse at {self.warehouse}"
             raise MissingInput(f"There is no CSV export at {self.export_folder}{also}.")
+        if self.map_file is not None and not Location(self.spark, self.map_file).exists():
+            raise MissingInput(f"There is no concept map at {self.map_file}.")
 
     def _raw(self) -> Snapshot:
         return Store(self.spark, self.raw_layer).open("raw layer")

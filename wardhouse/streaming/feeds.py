@@ -36,8 +36,14 @@ FEED_SCHEMAS = {
 }
 MAX_BATCH_BYTES = 256 << 30
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept on disk, and a batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _start_lock = Lock()
 
 
@@ -73,16 +79,17 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State is never evicted here, so keep it in RocksDB unless the session chose a provider."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend a starting query the `_STATE_DEFAULTS` that the session has not set itself."""
     with _start_lock:
-        chosen = spark.conf.get(_STATE_PROVIDER, None)
-        spark.conf.set(_STATE_PROVIDER, chosen or _ON_DISK_STATE)
+        lent = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
         try:
             yield
         finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_PROVIDER)
+            for key in lent:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -127,5 +134,5 @@ class StoreSink:
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{name}")
             .trigger(**trigger)
         )
-        with _state_on_disk(changes.sparkSession):
+        with _state_defaults(changes.sparkSession):
             return writer.start()
