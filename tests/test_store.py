@@ -36,15 +36,16 @@ def test_amending_keeps_other_tables_and_earlier_readers_are_undisturbed(spark,
     later = open_tables(spark, store.root)
     assert (later["a"].count(), later["b"].count(), later.notes) == (5, 4, {"note": "kept"})
     assert (earlier["a"].count(), earlier["b"].count()) == (1, 2)
+    assert store.superseded() == earlier.paths("a")
 
 
 def test_replacing_drops_other_tables_but_deletes_no_file(spark, store):
-    (old_folder,) = store.open().paths("b")
+    old_folders = store.open().paths("a") + store.open().paths("b")
     revision = store.replace()
     revision.write("a", spark.range(5))
     assert list(revision.commit()) == ["a"]
-    assert store.superseded() == [os.path.dirname(old_folder)]
-    assert os.listdir(old_folder)
+    assert store.superseded() == old_folders
+    assert all(map(os.listdir, old_folders))
 
 
 def test_the_slower_of_two_writers_fails(store):

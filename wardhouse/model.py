@@ -155,6 +155,8 @@ CDM_DATES = {
     **{domain.table: domain.column("start_date") for domain in DOMAINS},
 }
 CDM_TABLES = tuple(CDM_DATES)
+# The table beside them that holds the labels of their codes.
+LABELS = "label_dictionary"
 
 
 def id_column(table: str) -> str:

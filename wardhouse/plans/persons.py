@@ -8,7 +8,6 @@ from wardhouse.operators.cdm import cdm_death, cdm_person, restage_persons
 from wardhouse.operators.persons import latest_updates, upsert_persons, vet_updates
 from wardhouse.operators.privacy import pseudonymise, release_overview
 from wardhouse.plans.outcome import Outcome
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Tables
 
@@ -27,7 +26,7 @@ def merge_patient_updates(updates: DataFrame, warehouse: str) -> Outcome:
     vetted = vet_updates(updates)
     latest = revision.write(APPLIED_UPDATES, latest_updates(vetted, stored.get(APPLIED_UPDATES)))
     registered = restage_persons(stored["person"], stored["death"])
-    persons = materialize(upsert_persons(registered, latest))
+    persons = upsert_persons(registered, latest)
     rejected = vetted.dropna(subset="reason")
     if REJECTED_UPDATES in stored:
         rejected = rejected.unionByName(stored[REJECTED_UPDATES], allowMissingColumns=True)

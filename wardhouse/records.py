@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.concepts import gender_name
 from wardhouse.functions.parsing import is_finite
 from wardhouse.functions.text import or_empty
-from wardhouse.model import MEASUREMENT, RAW_EVENT_TIMES, Domain, id_column, raw_name
+from wardhouse.model import LABELS, MEASUREMENT, RAW_EVENT_TIMES, Domain, id_column, raw_name
 from wardhouse.operators import staging
 from wardhouse.operators.cdm import restage_persons
 from wardhouse.operators.labels import label_dictionary
@@ -188,7 +188,7 @@ class WarehouseRecords(Records):
         return events if identified else events.drop("record_id")
 
     def labels(self, domain: Domain) -> DataFrame:
-        dictionary = self._tables["label_dictionary"]
+        dictionary = self._tables[LABELS]
         own = dictionary.where(F.col("source_table") == raw_name(domain.raw_table))
         return own.drop("source_table")
 

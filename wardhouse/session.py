@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SQL_DEFAULTS = {

@@ -103,10 +103,11 @@ def _entry_count(reply: bytes) -> int:
 
 
 def _stream_parts(folder_uri: str) -> Iterator[bytes]:
-    """The bytes of a folder's part files in name order, a little at a time."""
+    """The bytes of a folder's part files in the order of their numbers, a little at a time."""
     files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     listing = files.get_file_info(pyarrow.fs.FileSelector(folder))
-    for path in sorted(info.path for info in listing if info.base_name.startswith("part-")):
+    parts = [info.path for info in listing if info.base_name.startswith("part-")]
+    for path in sorted(parts, key=lambda part: (len(part), part)):
         with files.open_input_stream(path) as part:
             while chunk := part.read(_CHUNK_BYTES):
                 yield chunk

@@ -14,6 +14,7 @@ lists the folders that a retention policy may take away.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -26,6 +27,8 @@ from wardhouse.session import concurrently
 from wardhouse.sources.files import Location
 from wardhouse.sources.tables import LazyTables, Tables, parquet_paths, parquet_tables
 
+_VERSION_FOLDER = re.compile(r"v[0-9]{8}-[0-9a-f]{8}")
+
 
 class Snapshot(LazyTables):
     """The tables of one published version, and the notes that jobs left with them."""
@@ -98,17 +101,13 @@ class Store:
         return Snapshot(self, version, entries, notes)
 
     def superseded(self) -> list[str]:
-        """The version folders that no track uses now. Those of a running job are among them."""
+        """The table folders that no track uses now. Those of a running job are among them."""
         names = Location(self.spark, self.root).names()
-        tracks = [Store(self.spark, self.root, name[1:]) for name in names if name.startswith("_")]
-        live = {
-            folder.partition("/")[0]
-            for track in tracks
-            for entry in track.latest().entries.values()
-            for folder in entry["folders"]
-        }
-        versions = (name for name in names if name[:1] == "v" and name[1:9].isdigit())
-        return [f"{self.root}/{name}" for name in versions if name not in live]
+        tracks = [Store(self.spark, self.root, n[1:]).latest() for n in names if n.startswith("_")]
+        live = {path for snapshot in tracks for table in snapshot for path in snapshot.paths(table)}
+        versions = [f"{self.root}/{name}" for name in names if _VERSION_FOLDER.fullmatch(name)]
+        written = [f"{v}/{table}" for v in versions for table in Location(self.spark, v).names()]
+        return [path for path in written if path not in live]
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self._manifests}/{version:08d}.json")

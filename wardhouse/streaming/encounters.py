@@ -1,4 +1,4 @@
-"""Jobs on the feed of encounters."""
+"""Jobs on the feed of encounters. ``patients`` is the one-column table of known ``patient`` ids."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.text import or_empty
 from wardhouse.model import CONDITION, EMERGENCY, INPATIENT, OUTPATIENT
-from wardhouse.operators.relational import union_all
+from wardhouse.operators.relational import lookup, union_all
 from wardhouse.operators.staging import typed_encounters, typed_events
-from wardhouse.records import RawRecords, visit_spans
+from wardhouse.records import visit_spans
 from wardhouse.sources.merged import summed, upserted
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Revision
@@ -24,12 +24,12 @@ _WAITING_CONDITIONS = "waiting_conditions"
 
 
 def stream_observation_periods(
-    encounters: DataFrame, records: RawRecords, sink: StoreSink
+    encounters: DataFrame, patients: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Keep each known patient's span of visits current in `OBSERVATION_PERIODS`."""
 
     def upsert(revision: Revision, changed: DataFrame) -> None:
-        OBSERVATION_PERIODS.add(revision, records.known(changed))
+        OBSERVATION_PERIODS.add(revision, changed.join(patients, "patient"))
 
     spans = visit_spans(typed_encounters(encounters))
     return sink.start(OBSERVATION_PERIODS.name, spans, upsert, stateful=True)
@@ -55,12 +55,12 @@ def weekly_visit_counts(visits: DataFrame) -> DataFrame:
 
 
 def stream_visit_counts(
-    encounters: DataFrame, records: RawRecords, sink: StoreSink
+    encounters: DataFrame, patients: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Add the `weekly_visit_counts` of each batch's known patients to `WEEKLY_VISITS`."""
 
     def add(revision: Revision, batch: DataFrame) -> None:
-        WEEKLY_VISITS.add(revision, weekly_visit_counts(records.known(batch)))
+        WEEKLY_VISITS.add(revision, weekly_visit_counts(batch.join(patients, "patient")))
 
     needed = ["patient", "start_date", "organization", "visit_concept_id"]
     return sink.start(WEEKLY_VISITS.name, typed_encounters(encounters).select(*needed), add)
@@ -93,15 +93,15 @@ def stream_condition_visits(
         waiting = batch.where(~has_visit).select(*diagnoses.columns)
         if _WAITING_CONDITIONS in stored:
             waiting = waiting.unionByName(stored[_WAITING_CONDITIONS])
-        joined = materialize(waiting.join(stored[_SEEN_VISITS], "encounter", "left"))
-        revision.write(_WAITING_CONDITIONS, joined.where(~has_visit).select(*diagnoses.columns))
-        attached = joined.where(has_visit).select(
+        waiting = materialize(waiting)
+        attached = waiting.join(stored[_SEEN_VISITS], "encounter").select(
             *diagnoses.columns,
             "visit_start_date",
             "visit_concept_id",
             same_patient.alias("same_patient"),
         )
-        revision.append(CONDITION_VISITS, attached)
+        arrived = revision.append(CONDITION_VISITS, attached).select("encounter").distinct()
+        revision.write(_WAITING_CONDITIONS, lookup(waiting, arrived, "encounter", "left_anti"))
 
     both = union_all([diagnoses.dropna(subset="encounter"), visits])
     return sink.start(CONDITION_VISITS, both, attach)

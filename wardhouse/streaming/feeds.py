@@ -78,6 +78,15 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     )
 
 
+def needed_by(batch: DataFrame, column: str, static: DataFrame, key: str) -> DataFrame:
+    """The rows of a static table whose ``key`` occurs in a batch's ``column``.
+
+    Spark cannot broadcast the left side of an outer join, and would shuffle the whole static table
+    for even the smallest batch. Here a small batch costs only a scan of it.
+    """
+    return static.join(materialize(batch.select(column).distinct().toDF(key)), key, "left_semi")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend a starting query the `_STATE_DEFAULTS` that the session has not set itself."""

@@ -24,7 +24,7 @@ def _nothing(raw: Tables, target: Tables) -> list:
 
 
 def _patients(raw: Tables, target: Tables) -> list:
-    return [RawRecords(raw)]
+    return [RawRecords(raw).patients.select("patient")]
 
 
 def _ids(raw: Tables, target: Tables) -> list:

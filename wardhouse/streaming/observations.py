@@ -1,4 +1,4 @@
-"""Jobs on the feed of observations."""
+"""Jobs on the observation feed. ``patients`` is the one-column table of known ``patient`` ids."""
 
 from __future__ import annotations
 
@@ -13,10 +13,9 @@ from wardhouse.functions.text import or_empty
 from wardhouse.model import MEASUREMENT, VITAL_SIGNS
 from wardhouse.operators.cdm import cdm_events
 from wardhouse.operators.staging import typed_events
-from wardhouse.records import RawRecords
 from wardhouse.sources.merged import summed, upserted
 from wardhouse.sources.store import Revision
-from wardhouse.streaming.feeds import StoreSink
+from wardhouse.streaming.feeds import StoreSink, needed_by
 
 LATEST_VITALS = upserted("latest_vitals", ["patient", "code"], ["reading_count"])
 FEED_QUALITY = summed("observation_feed_quality", ["event_month"])
@@ -36,7 +35,8 @@ def stream_measurements(
 
     def append(revision: Revision, batch: DataFrame) -> None:
         after = revision.notes.get(_LAST_ID) or last_id(revision.tables.get(MEASUREMENT.table))
-        rows = cdm_events(MEASUREMENT, batch, persons, visits, after)
+        linked_visits = needed_by(batch, "encounter", visits, "visit_source_id")
+        rows = cdm_events(MEASUREMENT, batch, persons, linked_visits, after)
         revision.notes[_LAST_ID] = after + revision.append(MEASUREMENT.table, rows).count()
 
     needed = observations.where(is_numeric_type("type")).drop("description")
@@ -44,7 +44,7 @@ def stream_measurements(
 
 
 def stream_latest_vitals(
-    observations: DataFrame, records: RawRecords, sink: StoreSink
+    observations: DataFrame, patients: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Keep `LATEST_VITALS` at each known patient's newest plausible reading of each vital sign."""
     value = F.col("value_as_number")
@@ -62,12 +62,12 @@ def stream_latest_vitals(
     )
 
     def upsert(revision: Revision, changed: DataFrame) -> None:
-        LATEST_VITALS.add(revision, records.known(changed))
+        LATEST_VITALS.add(revision, changed.join(patients, "patient"))
 
     return sink.start(LATEST_VITALS.name, vitals, upsert, stateful=True)
 
 
-def feed_defects(observations: DataFrame, records: RawRecords) -> DataFrame:
+def feed_defects(observations: DataFrame, patients: DataFrame) -> DataFrame:
     """Per ``event_month`` of raw observations, the rows and how many have each kind of defect."""
     numeric, value = is_numeric_type("type"), number("value")
     counted = {
@@ -81,19 +81,20 @@ def feed_defects(observations: DataFrame, records: RawRecords) -> DataFrame:
     return (
         observations.groupBy(month.alias("event_month"), "patient")
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
-        .join(records.patients, "patient", "left")
+        .join(patients.withColumn("known", F.lit(True)), "patient", "left")
         .groupBy("event_month")
-        .agg(rows, total("row_count", F.isnull("source_id")).alias("unknown_patients"), *defects)
+        .agg(rows, total("row_count", F.isnull("known")).alias("unknown_patients"), *defects)
     )
 
 
 def stream_quality_monitor(
-    observations: DataFrame, records: RawRecords, sink: StoreSink
+    observations: DataFrame, patients: DataFrame, sink: StoreSink
 ) -> StreamingQuery:
     """Add the `feed_defects` of each batch to the running counts in `FEED_QUALITY`."""
 
     def add(revision: Revision, batch: DataFrame) -> None:
-        FEED_QUALITY.add(revision, feed_defects(batch, records))
+        present = needed_by(batch, "patient", patients, "patient")
+        FEED_QUALITY.add(revision, feed_defects(batch, present))
 
     needed = observations.select("date", "patient", "code", "value", "type")
     return sink.start(FEED_QUALITY.name, needed, add)
