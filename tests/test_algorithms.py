@@ -12,13 +12,20 @@ from wardhouse.operators.graphs import connected_components, follow_chains, shor
 from wardhouse.operators.labels import match_labels, match_term_table
 from wardhouse.operators.medians import grouped_median
 from wardhouse.operators.numbering import assign_ordered_ids, assign_row_ids
-from wardhouse.operators.relational import constant_rows
+from wardhouse.operators.relational import constant_rows, lookup
 from wardhouse.operators.similarity import similar_word_sets
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 EDGES = "source int, target int"
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_join_also_for_nulls_and_keys_of_another_width(spark, how):
+    rows = constant_rows(spark, zip([1, 1, 2, None]), "key int")
+    summary = constant_rows(spark, [(1, "a"), (2**40, "b"), (None, "c")], "key bigint, name string")
+    assert tuples(lookup(rows, summary, "key", how)) == tuples(rows.join(summary, "key", how))
+
+
 def test_ordered_ids_are_the_ranks_across_many_ranges(spark, settings):
     settings(MANY_RANGES)
     keys = [f"{random.Random(n).random()}" for n in range(3000)]

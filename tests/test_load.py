@@ -9,10 +9,11 @@ import pytest
 from tests.comparing import assert_same_rows, tuples
 from tests.tables import awkward_tables
 from wardhouse.errors import InvalidInput, MissingInput
+from wardhouse.operators.relational import constant_rows
 from wardhouse.plans.load import REJECTED_RECORDS, load_raw_export
 from wardhouse.queries import warehouse as queries
 from wardhouse.sources.concept_map import read_concept_map
-from wardhouse.sources.csv_export import read_raw_csv
+from wardhouse.sources.csv_export import CsvFiles, read_raw_csv
 from wardhouse.sources.store import open_tables
 
 
@@ -77,12 +78,22 @@ def test_records_survive_any_split_of_their_file(spark, settings, tmp_path, line
     settings({"spark.sql.files.maxPartitionBytes": "400"})
     table = read_raw_csv(spark, str(tmp_path / "file.csv"), separator)
     assert table.columns == ["a", "two\nlines", "a_3"]
-    assert_same_rows(table.collect(), [[field or None for field in row] for row in rows])
-
-
-def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path):
-    write_files(tmp_path, {"file.csv": 'a,b\n1,5" tall\n2,x\n'})
-    assert tuples(read_raw_csv(spark, str(tmp_path))) == [("1", '5" tall'), ("2", "x")]
+    expected = [[field or None for field in row] for row in rows]
+    assert_same_rows(table.collect(), expected)
+
+    file = ("devices.csv", (tmp_path / "file.csv").read_bytes().decode())
+    contents = constant_rows(spark, [file], "file_path string, content string")
+    in_a_row = CsvFiles.from_contents(contents, separator=separator).table("devices", table.columns)
+    assert_same_rows(in_a_row.collect(), expected)
+
+
+def test_stray_and_unclosed_quotes_swallow_no_records(spark, tmp_path):
+    files = {"devices.csv": 'a,b\n1,5" tall\n2,"x\ny"\n3,6" wide\n4,"open\n5,z\n'}
+    table = constant_rows(spark, files.items(), "file_path string, content string")
+    expected = [('"open',), ('5" tall',), ('6" wide',), ("x\ny",), ("z",)]
+    folder = write_files(tmp_path, files)
+    for source in (CsvFiles.from_contents(table), CsvFiles.from_folder(spark, folder)):
+        assert tuples(source.table("devices", ["b"])) == expected
 
 
 def test_a_compressed_file_is_read(spark, tmp_path):

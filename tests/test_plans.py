@@ -10,6 +10,7 @@ from wardhouse.operators import cdm, cohorts, studies, vocabulary
 from wardhouse.operators.relational import lookup
 from wardhouse.queries.inputs import raw_records
 from wardhouse.records import RawRecords
+from wardhouse.streaming.feeds import needed_by
 
 
 @pytest.fixture
@@ -56,6 +57,12 @@ def test_a_crowded_patient_and_encounter_are_split_in_the_build(crowded, keys, f
     assert final_plan(linked).count("skew=true") == 2
 
 
+def test_a_crowded_encounter_is_split_in_a_stream_batch(crowded, keys, final_plan):
+    visits = keys.toDF("visit_source_id", "visit_occurrence_id")
+    needed = needed_by(crowded, "encounter", visits, "visit_source_id")
+    assert "skew=true" in final_plan(cdm.resolve_visit(crowded, needed))
+
+
 def test_a_lookup_is_split_between_aggregates_where_a_plain_join_is_not(crowded, final_plan):
     sizes = crowded.groupBy("patient").count()
 

@@ -31,8 +31,10 @@ def lookup(
     and leave the key in one task. Joining on the key's hash as well prevents the sharing.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
+    # Equal values of different types hash differently, so both sides hash the same type.
+    alike = [F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes]
+    left = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    right = summary.withColumn("_key_hash", F.xxhash64(*alike))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 

@@ -41,7 +41,7 @@ EXPORT_TABLES = (
 )
 MAX_COLUMNS = 10_000
 
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _LEAD_IN = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
@@ -61,10 +61,27 @@ def _without_line_end(records: DataFrame) -> DataFrame:
     return records.where(~record.isin("", "\r")).withColumn("record", cut)
 
 
+def _pattern_of(separator: str) -> str:
+    if len(separator) != 1 or separator in '"\r\n':
+        raise InvalidInput(f"{separator!r} cannot separate CSV fields.")
+    return rf"\x{{{ord(separator):x}}}"
+
+
+def _is_odd(separator: str) -> Column:
+    """Whether the line in ``record`` opens or closes a quoted line break.
+
+    It then has an odd number of quotes, one of them at the edge of a field. A stray quote in the
+    middle of a field, as in ``5" tall``, is ordinary text.
+    """
+    line, comma = F.col("record"), _pattern_of(separator)
+    at_an_edge = line.rlike(rf'(?<![^{comma}])"|"(?![^{comma}\r])')
+    return line.contains('"') & (F.size(F.split(line, '"')) % 2 == 0) & at_an_edge
+
+
 def _fields(separator: str) -> Column:
     """The unquoted fields of ``record``."""
-    record, comma = F.col("record"), rf"\x{{{ord(separator):x}}}"
-    field = rf'{comma}("(?:[^"]++|"")*+"(?={comma}|\z)|[^{comma}]*+)'
+    record, comma = F.col("record"), _pattern_of(separator)
+    field = rf"{comma}({_QUOTED}(?={comma}|\z)|[^{comma}]*+)"
     written = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
 
     def unquoted(text: Column) -> Column:
@@ -90,8 +107,6 @@ class CsvFiles:
 
     def __init__(self, listing: DataFrame, headers: DataFrame, records: DataFrame, separator: str):
         """``listing`` has each file's ``table_name``; the rest add ``file_path, line, record``."""
-        if len(separator) != 1 or separator in '"\r\n':
-            raise InvalidInput(f"{separator!r} cannot separate CSV fields.")
         self.listing = listing
         self._records = _without_line_end(records).withColumn("fields", _fields(separator))
         self._headers = materialize(
@@ -112,8 +127,9 @@ class CsvFiles:
             F.regexp_replace("content", _LEAD_IN, "").alias("text"),
         ).dropna(subset="table_name")
         keys = ["table_name", "file_path"]
-        first = F.regexp_extract("text", _RECORD, 0).alias("record")
-        each = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("line", "record")
+        record = rf'(?:[^"\n]++|(?<![^{_pattern_of(separator)}\n]){_QUOTED}|")++'
+        first = F.regexp_extract("text", record, 0).alias("record")
+        each = F.posexplode(F.regexp_extract_all("text", F.lit(record), 0)).alias("line", "record")
         headers = texts.select(*keys, F.lit(0).alias("line"), first)
         return cls(texts.select("table_name"), headers, texts.select(*keys, each), separator)
 
@@ -138,8 +154,6 @@ class CsvFiles:
 
         text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         listing = named(constant_rows(spark, zip(text.inputFiles()), "file_path string"))
-        record = F.col("record")
-        quotes = F.when(record.contains('"'), F.size(F.split(record, '"')) - 1).otherwise(0)
         lines, odd_count = materialize_and_count(
             named(
                 text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
@@ -148,8 +162,8 @@ class CsvFiles:
             ).withColumns(
                 {
                     "line": F.monotonically_increasing_id(),
-                    "odd": quotes % 2,
-                    "blank": record.isin("", "\r"),
+                    "odd": _is_odd(separator).cast("int"),
+                    "blank": F.col("record").isin("", "\r"),
                 }
             ),
             F.count_if(F.col("odd") == 1),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardhouse.operators.relational import lookup
 from wardhouse.sources.files import Location
 from wardhouse.sources.scratch import materialize, scratch_scope
 from wardhouse.sources.store import Revision, Store
@@ -84,7 +85,7 @@ def needed_by(batch: DataFrame, column: str, static: DataFrame, key: str) -> Dat
     Spark cannot broadcast the left side of an outer join, and would shuffle the whole static table
     for even the smallest batch. Here a small batch costs only a scan of it.
     """
-    return static.join(materialize(batch.select(column).distinct().toDF(key)), key, "left_semi")
+    return lookup(static, materialize(batch.select(column).distinct().toDF(key)), key, "left_semi")
 
 
 @contextmanager
