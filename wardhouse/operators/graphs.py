@@ -1,8 +1,8 @@
 """Paths and components of graphs held as edge tables.
 
 Each step at least doubles the distance covered or shrinks the graph by a like factor, so the
-number of steps grows with the logarithm of the longest chain. Every step is stored, which keeps
-the plans short and lets a job survive the loss of executors.
+number of steps grows with the logarithm of the longest chain. Every step is stored until the next
+one is, which keeps the plans short and lets a job survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.relational import lookup
-from wardhouse.sources.scratch import materialize_and_count
+from wardhouse.sources.scratch import Iteration
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -20,8 +20,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Given all shortest paths of up to ``reach`` hops, any shortest path of up to twice that length
     is one of exactly ``reach`` hops followed by a known one.
     """
+    steps = Iteration()
     distinct_ends = F.col("source") != F.col("target")
-    paths, longest_count = materialize_and_count(
+    paths, longest_count = steps.advance(
         edges.where(distinct_ends).distinct().withColumn("hops", F.lit(1)), F.count("*")
     )
     reach = 1
@@ -31,7 +32,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             "source", "target", (F.col("hops") + reach).alias("hops")
         )
         reach *= 2
-        paths, longest_count = materialize_and_count(
+        paths, longest_count = steps.advance(
             paths.unionByName(longer.where(distinct_ends))
             .groupBy("source", "target")
             .agg(F.min("hops").alias("hops")),
@@ -46,8 +47,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Gives ``source, target, hops`` for the chains that arrive, and nothing for those that break off
     or run in circles. A step in which no chain arrives shows that none is left that could.
     """
+    steps = Iteration()
     arrived = F.count_if("arrived")
-    chains, arrived_count = materialize_and_count(links.withColumn("hops", F.lit(1)), arrived)
+    chains, arrived_count = steps.advance(links.withColumn("hops", F.lit(1)), arrived)
     earlier_count = 0
     while arrived_count > earlier_count:
         waiting = chains.where(~F.col("arrived")).select(
@@ -57,7 +59,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "source", "target", "arrived", (F.col("first_hops") + F.col("hops")).alias("hops")
         )
         earlier_count = arrived_count
-        chains, arrived_count = materialize_and_count(
+        chains, arrived_count = steps.advance(
             chains.where("arrived").unionByName(advanced), arrived
         )
     return chains.where("arrived").drop("arrived")
@@ -73,9 +75,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
+    steps = Iteration()
     while True:
-        edges, large_moves = materialize_and_count(_large_star(edges), F.count_if("moved"))
-        edges, small_moves = materialize_and_count(_small_star(edges), F.count_if("moved"))
+        edges, large_moves = steps.advance(_large_star(edges), F.count_if("moved"))
+        edges, small_moves = steps.advance(_small_star(edges), F.count_if("moved"))
         if large_moves + small_moves == 0:
             return edges.select("high", "low").toDF("node", "root")
 

@@ -39,11 +39,11 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_new(self, text: str) -> bool:
+    def write_new(self, content: str | bytes) -> bool:
         """Make the file appear complete or not at all. False if it exists already."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         return not self.exists() and self._files.rename(draft, self._path)
 
 

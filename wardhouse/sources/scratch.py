@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise MissingInput("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
     shared = shared_folder(spark)
     with _application_folders_lock:
         if shared not in _application_folders:
@@ -41,37 +42,65 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[shared]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the intermediate tables made in the block, once its results are stored elsewhere."""
-    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Discard the intermediate tables made in the block, once its results are stored elsewhere.
+
+    Yields an unused scratch path that outlasts the block, for a result that is itself intermediate.
+    """
+    result_path = scratch_path(spark, "result")
+    folder = TemporaryFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
-        yield
+        yield result_path
     finally:
         _scope_folder.reset(token)
         folder.discard()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, path: str | None = None
+) -> DataFrame:
     """Compute the rows once and read them back from Parquet, in their own or the given session.
 
     Besides cutting the lineage, this tells Spark their real size. It then broadcasts them in a
     join only if they are under its broadcast threshold, and shuffles them otherwise.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    rows: DataFrame, count: Column, path: str | None = None
+) -> tuple[DataFrame, int]:
     """`materialize`, and the value of a counting aggregate taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, count.alias("count")))
+    stored = materialize(rows.observe(observation, count.alias("count")), path=path)
     return stored, observation.get["count"]
+
+
+class Iteration:
+    """Stores the successive states of a loop, and discards each when the next one is stored."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, state: DataFrame, count: Column) -> tuple[DataFrame, int]:
+        """`materialize_and_count` for the next state."""
+        spark = state.sparkSession
+        earlier, self._folder = self._folder, TemporaryFolder(spark, _current_folder(spark), "step")
+        stored = materialize_and_count(state, count, f"{self._folder.path}/state")
+        if earlier:
+            earlier.discard()
+        return stored
