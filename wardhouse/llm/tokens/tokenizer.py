@@ -78,16 +78,20 @@ class PreTokenCache(dict):
     A full cache forgets its newest quarter, since the frequent pre-tokens tend to come early.
     """
 
-    def __init__(self, model: tokenizers.models.Model):
-        super().__init__()
-        self._merge = model.tokenize
+    def __init__(self, model: tokenizers.models.Model, special_ids: dict[bytes, int]):
+        super().__init__((text, array("I", [n]).tobytes()) for text, n in special_ids.items())
+        self._merge, self._special_count = model.tokenize, len(special_ids)
+
+    def forget(self, share: float) -> None:
+        """Drop the newest entries. Special tokens, which the model cannot merge, always stay."""
+        for _ in range(int(share * (len(self) - self._special_count))):
+            self.popitem()
 
     def __missing__(self, pre_token: bytes) -> bytes:
         tokens = self._merge(pre_token.decode("latin-1").translate(_LETTERS))
         ids = array("I", [token.id for token in tokens]).tobytes()
         if len(self) >= CACHED_PRE_TOKENS:
-            for _ in range(len(self) // 4):
-                self.popitem()
+            self.forget(0.25)
         if len(pre_token) <= CACHED_PRE_TOKEN_BYTES:
             self[pre_token] = ids
         return ids
@@ -104,11 +108,12 @@ class Encoder:
     def __init__(self, definition: str):
         self._library = tokenizers.Tokenizer.from_str(definition)
         self._added = self._library.get_added_tokens_decoder()
-        specials = sorted((t.content.encode() for t in self._added.values()), key=len, reverse=True)
+        special_ids = {token.content.encode(): number for number, token in self._added.items()}
+        specials = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
         self._kind_of = np.full(0x110000, _UNSEEN, np.uint8)
         self._learn_kinds(np.arange(0x100))
-        self.cache = PreTokenCache(self._library.model)
+        self.cache = PreTokenCache(self._library.model, special_ids)
 
     @cached_property
     def pieces(self) -> list[bytes]:

@@ -89,7 +89,7 @@ def _word_table(words: DataFrame, tokenizer: Tokenizer, packing: np.dtype) -> Da
         encoder = tokenizer.encoder()
         for portion in portions(batches, "word"):
             ids, offsets = encoder.encode(portion["word"])
-            encoder.cache.clear()
+            encoder.cache.forget(1)
             packed = binary_array(ids.astype(packing), offsets * packing.itemsize)
             yield portion.append_column("ids", packed)
 
