@@ -62,13 +62,13 @@ def salted_lookup(rows: DataFrame, groups: DataFrame, key: str, spread_by: str)
     The rows of the 4,096 largest groups are dealt over 256 salts by their ``spread_by`` column.
     Only the keys of those groups are broadcast, and no other group holds over 1/4096 of the rows.
     """
-    large = F.col("group_size") > _SALTS
-    crowded = groups.where(large).orderBy(F.desc("group_size"), key).limit(_CROWDED_KEYS)
-    crowded = crowded.select(key, F.lit(_SALTS).alias("_salts")).distinct()
-    salt = F.pmod(F.hash(spread_by), F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(crowded), key, "left").withColumn("_salt", salt)
-    all_salts = F.sequence(F.lit(0), F.when(large, _SALTS - 1).otherwise(0))
-    copies = groups.withColumn("_salt", F.explode(all_salts))
+    large = groups.where(F.col("group_size") > _SALTS)
+    crowded = large.orderBy(F.desc("group_size"), key).limit(_CROWDED_KEYS)
+    crowded = F.broadcast(crowded.select(key, F.lit(_SALTS).alias("_salts")).distinct())
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = groups.join(crowded, key, "left").withColumn("_salt", every_salt)
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
