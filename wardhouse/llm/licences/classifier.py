@@ -11,6 +11,7 @@ import json
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice, pairwise
@@ -83,7 +84,7 @@ def train_licence_model(
 def scan_licences(
     documents: DataFrame,
     model: LicenceModel,
-    min_overlap: float = 0.75,
+    min_overlap: float = 0.85,
     paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """``doc_id, licences, findings`` for every row.
@@ -152,14 +153,19 @@ def _background(documents: DataFrame, numbers: dict[str, int], limit: int) -> li
 def _examples(
     by_class: list[list[list[str]]], background: list[set[str]]
 ) -> list[tuple[set[str], int]]:
-    """Sets of n-grams with the number of their class, in a fixed random order."""
+    """Sets of n-grams with the number of their class, in a fixed random order.
+
+    A wording never loses its most telling word, without which it would fit any class.
+    """
     chance = random.Random(0)
+    classes_with = Counter(word for wordings in by_class for word in set().union(*wordings))
     examples = [(paragraph, 0) for paragraph in (*background, *[set()] * _EXAMPLES_PER_FAMILY)]
     for label, wordings in enumerate(by_class):
         count = max(_EXAMPLES_PER_FAMILY, 12 * len(wordings))
         for words in islice(cycle(wordings), count):
             if chance.random() < 0.5:
-                words = [word for word in words if chance.random() > _WORD_LOSS]
+                telling = min(words, key=classes_with.get, default=None)
+                words = [w for w in words if chance.random() > _WORD_LOSS or w == telling]
             context = chance.choice(background) if background and chance.random() < 0.3 else ()
             examples.append(({*words, *_pairs(words), *context}, label))
     chance.shuffle(examples)

@@ -28,7 +28,7 @@ _TERM = re.compile(
       (?: (?P<fence>"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
         | (?P<quote>["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote) )
     | \$\{(?P<reference>[\w.-]+)\}
-    | (?P<bare>[^\s"'`,;&()\[\]{}<>]+)
+    | (?P<bare>(?:[^\s"'`,;&()\[\]{}<>+]|\+(?!["'`]))+)
     """,
     re.VERBOSE,
 )
@@ -116,8 +116,9 @@ class _Lexer:
         """An unquoted word: a reference, a literal, or else code or prose with no known value."""
         if self._text.startswith(("(", "["), term.end()):
             return []
-        if known := self._known(term[0].removeprefix("$")):
-            return known
+        names = [name.removeprefix("$") for name in term[0].split("+")]
+        if all(name in self._constants for name in names):
+            return [self._constants[name] for name in names]
         spaced = target[0][-1] in " \t"
         in_code = spaced and target["operator"] != ":"
         if _IDENTIFIER.fullmatch(term[0]) and (in_code or term[0].startswith("$")):
