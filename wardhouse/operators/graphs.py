@@ -7,6 +7,8 @@ one is, which keeps the plans short and lets a job survive the loss of executors
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,29 +77,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    steps = Iteration()
-    while True:
-        edges, large_moves = steps.advance(_large_star(edges), F.count_if("moved"))
-        edges, small_moves = steps.advance(_small_star(edges), F.count_if("moved"))
-        if large_moves + small_moves == 0:
-            return edges.select("high", "low").toDF("node", "root")
+    steps, stars = Iteration(), cycle([_large_star, _small_star])
+    while not _is_settled(edges):
+        edges, _ = steps.advance(next(stars)(edges), F.count("*"))
+    return edges.toDF("node", "root")
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has just that one edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return not ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return lookup(edges, least, "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
+    return lookup(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = F.col("low") != F.col("least")
-    return (
-        lookup(edges, least, "high")
-        .groupBy(F.when(moved, F.col("low")).otherwise(F.col("high")), "least")
-        .agg(F.bool_or(moved))
-        .toDF("high", "low", "moved")
-    )
+    tied = F.when(F.col("low") != F.col("least"), F.col("low")).otherwise(F.col("high"))
+    return lookup(edges, least, "high").select(tied, "least").toDF("high", "low").distinct()
