@@ -42,8 +42,13 @@ def measurement_outliers(records: Records, threshold: float = 4.0) -> DataFrame:
     norms = materialize(
         records.known(readings)
         .groupBy(*SERIES)
-        .agg(F.avg(_VALUE).alias("mean"), F.stddev_samp(_VALUE).alias("stddev"))
-        .where(F.col("stddev") > 0)
+        .agg(
+            F.avg(_VALUE).alias("mean"),
+            F.stddev_samp(_VALUE).alias("stddev"),
+            # Merging partial aggregates can leave even a constant series a tiny deviation.
+            (F.min(_VALUE) < F.max(_VALUE)).alias("varies"),
+        )
+        .where(F.col("varies") & (F.col("stddev") > 0))
     )
     scored = readings.join(norms, SERIES).select(
         "patient",

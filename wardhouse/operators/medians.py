@@ -12,8 +12,6 @@ from wardhouse.sources.scratch import materialize_and_count
 
 _ACCURACY = 10_000
 _MARGIN = 3 / _ACCURACY
-# Up to this size the margin is under half a rank, so the bracket is the middle of the group.
-_EXACT_BRACKET_SIZE = 1_000
 
 
 def grouped_median(
@@ -22,19 +20,19 @@ def grouped_median(
     """``n``, the exact ``median`` and any further aggregates per group of non-null values.
 
     Spark's ``median`` holds all distinct values of a group in one task's memory. Here a quantile
-    sketch first brackets the middle of each group, which settles the small ones. For a large
-    group a second pass counts the values below the bracket and sorts only the few inside it.
+    sketch first brackets the middle of each group, which settles it if the bracket is one value.
+    Otherwise a second pass counts the values below the bracket and sorts only the few inside it.
     """
     keys = list(keys)
     bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
-    unsettled = (F.col("n") > _EXACT_BRACKET_SIZE) & (low < high)
+    unsettled = low < high
     groups, unsettled_count = materialize_and_count(
         rows.groupBy(*keys).agg(F.count("*").alias("n"), bracket.alias("_bracket"), *aggregates),
         F.count_if(unsettled),
     )
     if unsettled_count == 0:
-        return groups.withColumn("median", low / 2 + high / 2).drop("_bracket")
+        return groups.withColumn("median", low).drop("_bracket")
 
     # All values below the bracket become one null, which sorts first.
     tallies = (
@@ -49,6 +47,6 @@ def grouped_median(
     middles = tallies.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))
     return (
         groups.join(middles, keys, "left")
-        .withColumn("median", F.coalesce("median", low / 2 + high / 2))
+        .withColumn("median", F.coalesce("median", low))
         .drop("_bracket")
     )

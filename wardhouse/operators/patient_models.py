@@ -18,11 +18,7 @@ from wardhouse.records import Records
 from wardhouse.sources.scratch import materialize
 
 _HISTORY = ("diagnoses", "admissions", "emergencies", "visits")
-# Counts over a whole record grow with the calendar, and would overrate the risk of later stays.
-_HISTORY_DAYS = 730
 STAY_FEATURES = ("age_decades", "age_unknown", "stay_weeks", *(f"log_{name}" for name in _HISTORY))
-# Longer stays are mostly wrong end dates, which must not dominate a linear model.
-_LONGEST_TELLING_STAY_DAYS = 21
 _FEATURE_LIMIT = 3.0
 
 
@@ -43,8 +39,16 @@ def cohort_propensity_scores(records: Records, cohort: DataFrame, as_of_year: in
     return persons.select("patient", "is_member", model.probability().alias("score"))
 
 
-def stay_features(records: Records) -> DataFrame:
-    """Each inpatient stay with its outcome and the `STAY_FEATURES` known at its discharge."""
+def stay_features(
+    records: Records, history_days: int | None = 730, longest_stay_days: int | None = 21
+) -> DataFrame:
+    """Each inpatient stay with its outcome and the `STAY_FEATURES` known at its discharge.
+
+    Earlier care is counted over the last ``history_days``: counts over a whole record grow with the
+    calendar, and would overrate the risk of later stays. A stay counts as ``longest_stay_days`` at
+    most: longer ones are mostly wrong end dates, which would dominate a linear model. Neither
+    limit leaves out a stay, and None lifts it.
+    """
     stays = materialize(readmissions(records))
     kind = F.col("visit_concept_id")
     timeline = union_all(
@@ -63,7 +67,7 @@ def stay_features(records: Records) -> DataFrame:
         ]
     )
     by_day = Window.partitionBy("patient").orderBy(F.unix_date("day"))
-    recent = by_day.rangeBetween(-_HISTORY_DAYS, 0)
+    recent = by_day if history_days is None else by_day.rangeBetween(-history_days, 0)
     history = (
         timeline.dropna(subset="day")
         .groupBy("patient", "day")
@@ -77,7 +81,7 @@ def stay_features(records: Records) -> DataFrame:
     born = F.coalesce(F.col("birth_date") <= F.col("discharge_date"), F.lit(False))
     age = F.when(born, F.year("discharge_date") - F.year("birth_date")).otherwise(0)
     length = F.datediff("discharge_date", "admission_date")
-    days = F.least(length, F.lit(_LONGEST_TELLING_STAY_DAYS))
+    days = F.least(length, F.lit(longest_stay_days))
     return (
         lookup(stays, history, ["patient", "discharge_date"])
         .join(records.patients, "patient")
@@ -103,7 +107,8 @@ def patient_clusters(
         for name, code in features.items()
     ]
     typical = materialize(records.known(medians.groupBy("patient").agg(*by_name).dropna()))
-    norms = typical.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
+    spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features}
+    norms = typical.agg(*[F.struct(F.avg(name), spreads[name]) for name in features]).first()
     scores = {}
     for name, (mean, spread) in zip(features, norms):
         score = (F.col(name) - mean) / spread if spread else F.lit(0.0)

@@ -158,7 +158,6 @@ def suggest_concepts(
     examples = materialize(
         labels.join(accepted.distinct(), "source_code")
         .join(targets.withColumnRenamed("words", "name_words"), ["concept_id", "domain_id"])
-        .where(F.arrays_overlap("words", "name_words"))
         .select("words", "name_words", "concept_id")
         .distinct()
     )
