@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.model import CONDITION, MEASUREMENT
@@ -15,6 +15,7 @@ from wardhouse.records import Records
 DEFAULT_TOP_N = 10
 MAX_TOP_N = 100
 MAX_PAGE_SIZE = 1000
+GENDERS = ("male", "female", "unknown")
 
 
 def total_patients(records: Records) -> DataFrame:
@@ -94,6 +95,19 @@ def cohort_by_gender(cohorts: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def gender_split() -> list[Column]:
+    """The aggregates ``n, n_male, n_female, n_unknown`` over patients."""
+    by_gender = [F.count_if(F.col("gender") == name).alias(f"n_{name}") for name in GENDERS]
+    return [F.count("*").alias("n"), *by_gender]
+
+
+def cohort_sizes(records: Records, terms: Sequence[str]) -> DataFrame:
+    """One row per ``term`` with its cohort's `gender_split`, which is 0 if nobody matches."""
+    members = condition_cohorts(records, terms).join(records.patients, "patient")
+    asked = constant_rows(members.sparkSession, zip(dict.fromkeys(terms)), "term string")
+    return asked.join(members.groupBy("term").agg(*gender_split()), "term", "left").fillna(0)
+
+
 def restrict_to_cohort(table: DataFrame, cohort: DataFrame, key: str = "patient") -> DataFrame:
     """The rows of a table that belong to cohort members, unchanged."""
     return lookup(table, cohort.select(key), key, "left_semi").select(*table.columns)

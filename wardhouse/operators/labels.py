@@ -45,33 +45,37 @@ def match_term_table(labels: DataFrame, terms: DataFrame) -> DataFrame:
 
     A label can contain a term only if it contains every wildcard-free piece of it. Each term is
     therefore compared only with the labels that hold its rarest piece of up to three characters.
-    The empty piece, which all labels hold, serves the terms that are nothing but wildcards.
+    A term of nothing but wildcards asks for a least length, and is looked up by that.
     """
+    terms = terms.select("term").distinct()
     postings = labels.select("code", "description", F.explode(_grams("description")).alias("gram"))
     label_counts = postings.groupBy("gram").agg(F.count("*").alias("labels"))
-    pieces = (
-        terms.select("term")
-        .distinct()
-        .withColumn("gram", F.explode(_grams("term")))
-        .where(~F.col("gram").rlike("[%_]"))
-    )
+    pieces = terms.withColumn("gram", F.explode(_grams("term"))).where(~F.col("gram").rlike("[%_]"))
     rarest = (
         lookup(pieces, label_counts, "gram", "left")
         .groupBy("term")
         .agg(F.min(F.struct(F.coalesce("labels", F.lit(0)), "gram"))["gram"].alias("gram"))
     )
     # Spark takes the postings to be as small as the labels, and would broadcast them on that guess.
-    return (
-        rarest.join(postings.hint("merge"), "gram")
-        .where(contains_term("description", F.col("term")))
-        .select("term", "code", "description")
+    candidates = rarest.join(postings.hint("merge"), "gram")
+    by_pieces = candidates.where(contains_term("description", F.col("term"))).drop("gram")
+    return by_pieces.unionByName(_match_by_length(labels, terms))
+
+
+def _match_by_length(labels: DataFrame, terms: DataFrame) -> DataFrame:
+    """The matches of the wildcard-only terms. Every pair that this join makes is one."""
+    wildcards = terms.where(F.translate("term", "%_", "") == "")
+    wanted = wildcards.withColumn("length", F.length(F.replace("term", F.lit("%"))))
+    reached = F.explode(F.sequence(F.lit(0), F.length(F.lower("description"))))
+    return wanted.join(labels.withColumn("length", reached), "length").select(
+        "term", "code", "description"
     )
 
 
 def _grams(text: str) -> Column:
-    """All distinct lower-cased substrings of up to `_GRAM_LENGTH` characters."""
+    """All distinct lower-cased substrings of 1 to `_GRAM_LENGTH` characters."""
     by_length = [
         F.regexp_extract_all(F.lower(text), F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in range(_GRAM_LENGTH + 1)
+        for length in range(1, _GRAM_LENGTH + 1)
     ]
     return F.array_distinct(F.concat(*by_length))

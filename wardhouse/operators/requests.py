@@ -30,7 +30,7 @@ ALLOWED_OPERATIONS = (
 )
 
 _SEARCHED_DOMAINS = {COHORT_BY_CONDITION: CONDITION, MEASUREMENT_SUMMARY: MEASUREMENT}
-_GENDERS = ("male", "female", "unknown")
+_SPLIT = [f"n_{gender}" for gender in cohorts.GENDERS]
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
@@ -86,7 +86,7 @@ def run_cohort_requests(records: Records, vetted: DataFrame) -> DataFrame:
         "status",
         "error",
         F.coalesce("n", zero).alias("n"),
-        *[F.coalesce(f"n_{gender}", empty_cohort).alias(f"n_{gender}") for gender in _GENDERS],
+        *[F.coalesce(count, empty_cohort).alias(count) for count in _SPLIT],
         "mean_exact",
         "mean",
         "min_value",
@@ -98,24 +98,39 @@ def run_cohort_requests(records: Records, vetted: DataFrame) -> DataFrame:
 
 
 def _cohort_sizes(records: Records, matches: DataFrame) -> DataFrame:
-    """Cohort sizes by gender per term. Terms that select the same codes share one cohort."""
-    matches = matches.distinct()
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "code")) for half in (0, 1)])
-    selections = matches.groupBy("term").agg(fingerprint.alias("cohort"))
-    codes = materialize(lookup(matches, selections, "term").select("cohort", "code").distinct())
-    sizes = (
-        records.histories(CONDITION)
+    """Cohort sizes by gender per term. Terms that select the same codes share one cohort.
+
+    Patients are first counted per profile: the set of their codes that anyone asked about. A
+    profile counts for a cohort at the first code they share, so nothing has to be made distinct,
+    and each task adds up its profiles per cohort before anything is shuffled.
+    """
+    code_set = F.sort_array(F.collect_set("code"))
+    selections = materialize(
+        matches.groupBy("term")
+        .agg(code_set.alias("selected"))
+        .withColumn("cohort", F.md5(F.to_json("selected")))
+    )
+    distinct = selections.select("cohort", "selected").distinct()
+    codes = distinct.select("cohort", F.explode("selected").alias("code"))
+    profiles = (
+        records.all_events(CONDITION)
+        .join(matches, "code", "left_semi")
+        .groupBy("patient")
+        .agg(code_set.alias("profile"))
         .join(records.patients, "patient")
+        .groupBy("profile")
+        .agg(*cohorts.gender_split())
+    )
+    counted_before = F.arrays_overlap(F.slice("profile", 1, F.col("place")), "selected")
+    sizes = (
+        profiles.select("*", F.posexplode("profile").alias("place", "code"))
         .join(codes, "code")
-        .select("cohort", "patient", "gender")
-        .distinct()
+        .join(distinct, "cohort")
+        .where(~counted_before)
         .groupBy("cohort")
-        .agg(
-            F.count("*").alias("n"),
-            *[F.count_if(F.col("gender") == gender).alias(f"n_{gender}") for gender in _GENDERS],
-        )
+        .agg(*[F.sum(count).alias(count) for count in ("n", *_SPLIT)])
     )
-    return lookup(selections, sizes, "cohort").drop("cohort")
+    return lookup(selections.drop("selected"), sizes, "cohort").drop("cohort")
 
 
 def _rankings(records: Records) -> DataFrame:
