@@ -3,20 +3,21 @@
 Spark's CSV reader falls short for these files. It takes the column order of all files from the
 first one, cannot tell a short record from empty last fields, and reads a file in a single task as
 soon as quoted line breaks are allowed. Here files are read as lines, which Spark splits freely,
-and only the lines of multi-line records are shuffled to be put together.
+and `csv_lines` puts the lines of multi-line records together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import InvalidInput, MissingInput
-from wardhouse.operators.relational import constant_rows
+from wardhouse.operators.relational import constant_rows, union_all
+from wardhouse.sources import csv_lines
 from wardhouse.sources.files import Location
-from wardhouse.sources.scratch import materialize, materialize_and_count
+from wardhouse.sources.scratch import materialize
 
 # The tables of a patient-record export. Each comes in files named <table>.csv.
 EXPORT_TABLES = (
@@ -46,7 +47,7 @@ _LEAD_IN = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
 def _table_name(tables: Sequence[str], parts_too: bool) -> Column:
-    """The table that ``file_path`` belongs to, or null. This runs per line, so it uses no regex."""
+    """The table that ``file_path`` belongs to, or null."""
     name = F.substring_index("file_path", "/", -1)
     if parts_too:
         folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
@@ -67,17 +68,6 @@ def _pattern_of(separator: str) -> str:
     return rf"\x{{{ord(separator):x}}}"
 
 
-def _is_odd(separator: str) -> Column:
-    """Whether the line in ``record`` opens or closes a quoted line break.
-
-    It then has an odd number of quotes, one of them at the edge of a field. A stray quote in the
-    middle of a field, as in ``5" tall``, is ordinary text.
-    """
-    line, comma = F.col("record"), _pattern_of(separator)
-    at_an_edge = line.rlike(rf'(?<![^{comma}])"|"(?![^{comma}\r])')
-    return line.contains('"') & (F.size(F.split(line, '"')) % 2 == 0) & at_an_edge
-
-
 def _fields(separator: str) -> Column:
     """The unquoted fields of ``record``."""
     record, comma = F.col("record"), _pattern_of(separator)
@@ -105,10 +95,20 @@ def _column_names(names: Column) -> Column:
 class CsvFiles:
     """CSV files, each with its own header. Columns are matched by lower-cased name."""
 
-    def __init__(self, listing: DataFrame, headers: DataFrame, records: DataFrame, separator: str):
-        """``listing`` has each file's ``table_name``; the rest add ``file_path, line, record``."""
+    def __init__(
+        self,
+        listing: DataFrame,
+        headers: DataFrame,
+        records: DataFrame,
+        separator: str,
+        own_records: Mapping[str, DataFrame] | None = None,
+    ):
+        """``listing`` has each file's ``table_name``; the rest add ``file_path, line, record``.
+
+        ``own_records`` are, by table, the part of ``records`` that reads no other table's files.
+        """
         self.listing = listing
-        self._records = _without_line_end(records).withColumn("fields", _fields(separator))
+        self._records, self._own_records, self._separator = records, own_records or {}, separator
         self._headers = materialize(
             _without_line_end(headers)
             .withColumn("names", F.transform(_fields(separator), lambda name: F.lower(name)))
@@ -148,36 +148,31 @@ class CsvFiles:
         if not Location(spark, folder).exists():
             raise MissingInput(f"There is no CSV export at {folder}.")
         table_name = F.lit("csv") if tables is None else _table_name(tables, parts_too=True)
-
-        def named(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("table_name", table_name).dropna(subset="table_name")
-
-        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        listing = named(constant_rows(spark, zip(text.inputFiles()), "file_path string"))
-        lines, odd_count = materialize_and_count(
-            named(
-                text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
-                    "file_path", "block", "record"
-                )
-            ).withColumns(
-                {
-                    "line": F.monotonically_increasing_id(),
-                    "odd": _is_odd(separator).cast("int"),
-                    "blank": F.col("record").isin("", "\r"),
-                }
-            ),
-            F.count_if(F.col("odd") == 1),
-        )
-        first_lines = (
-            lines.where(~F.col("blank"))
-            .groupBy("file_path", "block")
-            .agg(F.min("line").alias("line"))
-            .groupBy("file_path")
-            .agg(F.min_by("line", "block").alias("line"))
+        text = csv_lines.read_text(spark, folder).withColumn("table_name", table_name)
+        listing = constant_rows(spark, zip(text.inputFiles()), "file_path string")
+        listing = listing.select(table_name.alias("table_name")).dropna()
+        lines = {
+            name: csv_lines.flag_lines(text.where(table_name == name), _pattern_of(separator))
+            for (name,) in listing.distinct().collect() or [("",)]
+        }
+        blocks = materialize(csv_lines.survey_blocks(union_all(lines.values())))
+        headers = blocks.groupBy("table_name", "file_path").agg(
+            F.min("first").alias("first"), F.bool_or("has_breaks").alias("has_breaks")
         )
-        records = _join_broken_lines(lines) if odd_count else lines
-        headers = records.join(materialize(first_lines), "line", "left_semi")
-        return cls(listing, headers, records, separator)
+        broken = headers.where("has_breaks").groupBy("table_name").agg(F.bool_or("first.opens"))
+        broken = dict(broken.collect())
+        records = {
+            name: (
+                csv_lines.join_lines(own, blocks.where(F.col("table_name") == name))
+                if name in broken
+                else own.select("file_path", "line", "record")
+            ).withColumn("table_name", F.lit(name))
+            for name, own in lines.items()
+        }
+        headers = headers.select("table_name", "file_path", "first.line", "first.record")
+        if any(broken.values()):
+            headers = union_all(records.values()).join(headers, ["file_path", "line"], "left_semi")
+        return cls(listing, headers, union_all(records.values()), separator, records)
 
     def columns(self) -> dict[str, list[str]]:
         """The columns of each table that has a file, in header order."""
@@ -196,9 +191,10 @@ class CsvFiles:
             for table in dict.fromkeys(row.table_name for row in places)
         }
 
-    def _body(self, headers: DataFrame, fitting: bool) -> DataFrame:
+    def _body(self, records: DataFrame, headers: DataFrame, fitting: bool) -> DataFrame:
         fits = F.size("fields") == F.size("names")
-        return self._records.join(headers, ["table_name", "file_path"]).where(
+        split = _without_line_end(records).withColumn("fields", _fields(self._separator))
+        return split.join(headers, ["table_name", "file_path"]).where(
             (F.col("line") != F.col("header_line")) & (fits if fitting else ~fits)
         )
 
@@ -213,47 +209,13 @@ class CsvFiles:
             F.expr(f"nullif(get(fields, places[{place}]), '')").alias(column)
             for place, column in enumerate(columns)
         ]
-        return self._body(headers, fitting=True).select(*["file_path"] * with_path, *values)
+        records = self._own_records.get(name, self._records)
+        return self._body(records, headers, fitting=True).select(*["file_path"] * with_path, *values)
 
     def rejected(self) -> DataFrame:
         """``table_name, file_path, record`` of the records with more or fewer fields than named."""
-        return self._body(self._headers, fitting=False).select("table_name", "file_path", "record")
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record with a quoted line break together, under its first line's id.
-
-    Such a record starts and ends with a line that has an odd number of quotes. Counting the odd
-    lines before a line therefore tells whether it is inside a record, and inside which. The count
-    is taken per block of a file and then carried across the blocks.
-    """
-    block, in_file = ["file_path", "block"], Window.partitionBy("file_path")
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.sum("odd").alias("own"))
-        .withColumn("carried", F.sum("own").over(in_file.orderBy("block")) - F.col("own"))
-        .withColumn("closed_records", F.floor(F.sum("own").over(in_file) / 2))
-        .where((F.col("own") > 0) | (F.col("carried") % 2 == 1))
-    )
-    so_far = F.sum("odd").over(Window.partitionBy(*block).orderBy("line"))
-    broken = materialize(
-        lines.join(blocks, block)
-        .withColumn("before", F.col("carried") + so_far - F.col("odd"))
-        .withColumn("record_no", F.floor(F.col("before") / 2))
-        .where((F.col("odd") == 1) | (F.col("before") % 2 == 1))
-        # A quote that is never closed must not swallow the rest of its file.
-        .where(F.col("record_no") < F.col("closed_records"))
-        .select("line", "record_no")
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "record")))
-    joined = (
-        lines.join(broken, "line")
-        .groupBy("table_name", "file_path", "record_no")
-        .agg(pieces[0]["line"].alias("line"), F.array_join(pieces["record"], "\n").alias("record"))
-        .drop("record_no")
-    )
-    whole = lines.join(broken, "line", "left_anti").select(*joined.columns)
-    return whole.union(materialize(joined))
+        misfits = self._body(self._records, self._headers, fitting=False)
+        return misfits.select("table_name", "file_path", "record")
 
 
 def read_raw_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
