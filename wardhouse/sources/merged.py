@@ -26,7 +26,7 @@ class MergedTable:
     def add(self, revision: Revision, change: DataFrame) -> None:
         """Add rows that are already merged among themselves."""
         stored = revision.tables
-        if self.name in stored and len(stored.paths(self.name)) >= self.max_parts:
+        if self.name in stored and stored.additions(self.name) + 1 >= self.max_parts:
             revision.write(self.name, self.merge(stored[self.name].unionByName(change)))
         else:
             revision.append(self.name, change)

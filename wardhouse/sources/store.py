@@ -28,6 +28,7 @@ from wardhouse.sources.files import Location
 from wardhouse.sources.tables import LazyTables, Tables, parquet_paths, parquet_tables
 
 _VERSION_FOLDER = re.compile(r"v[0-9]{8}-[0-9a-f]{8}")
+_COMPACTED_AT_ONCE = 8
 
 
 class Snapshot(LazyTables):
@@ -41,6 +42,10 @@ class Snapshot(LazyTables):
         """The folders that hold a table's files."""
         return [f"{self.store.root}/{folder}" for folder in self.entries[name]["folders"]]
 
+    def additions(self, name: str) -> int:
+        """How often rows were appended to a table since it was last written whole."""
+        return self.entries[name].get("additions", 0)
+
     def amend(self) -> Revision:
         """Start the next version, which keeps the tables and notes that it does not write anew."""
         return Revision(self.store, self.version + 1, self.entries, self.notes)
@@ -128,15 +133,15 @@ class Revision:
         """The tables as they stand in this version so far."""
         return Snapshot(self._store, self._version, dict(self._entries), self.notes)
 
-    def write(
+    def save(
         self,
         name: str,
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: str | None = None,
         **options: Any,
-    ) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
+    ) -> None:
+        """Make ``rows`` the whole content of a table."""
         rows.write.save(f"{self.path}/{name}", file_format, partitionBy=partition_by, **options)
         self._entries[name] = {
             "folders": [f"{self._folder}/{name}"],
@@ -144,19 +149,37 @@ class Revision:
             "options": options,
             "schema": rows.schema.jsonValue(),
         }
+
+    def write(self, name: str, rows: DataFrame, *layout: str, **options: Any) -> DataFrame:
+        """`save` the rows, and return them as stored."""
+        self.save(name, rows, *layout, **options)
         return self.tables[name]
 
     def write_all(self, tables: Tables) -> None:
-        """`write` several Parquet tables side by side."""
-        concurrently(self._store.spark, lambda name: self.write(name, tables[name]), tables)
+        """`save` several Parquet tables side by side."""
+        concurrently(self._store.spark, lambda name: self.save(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a Parquet table without touching its files, and return them as stored."""
+        """Add ``rows`` to a Parquet table, and return them as stored.
+
+        Every eight additions are compacted into one folder, every eight of those again, and so on.
+        The folders, and the times a row is rewritten, thus grow with the logarithm of the
+        additions. The table's first folder is never rewritten.
+        """
         if name not in self._entries:
             return self.write(name, rows)
-        earlier = self._entries[name]
+        earlier, additions = self._entries[name], self.tables.additions(name) + 1
         added = self.write(name, rows.to(StructType.fromJson(earlier["schema"]).toNullable()))
-        self._entries[name]["folders"][:0] = earlier["folders"]
+        folders = earlier["folders"] + self._entries[name]["folders"]
+        due, span = 1, _COMPACTED_AT_ONCE
+        while additions % span == 0:
+            due, span = due + _COMPACTED_AT_ONCE - 1, span * _COMPACTED_AT_ONCE
+        if due > 1:
+            paths = [f"{self._store.root}/{folder}" for folder in folders[-due:]]
+            compacted = self._store.spark.read.schema(added.schema).parquet(*paths)
+            compacted.hint("rebalance").write.parquet(f"{self.path}/{name}-compacted")
+            folders[-due:] = [f"{self._folder}/{name}-compacted"]
+        self._entries[name] |= {"folders": folders, "additions": additions}
         return added
 
     def commit(self, **notes: Any) -> Snapshot:
