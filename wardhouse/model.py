@@ -155,8 +155,9 @@ CDM_DATES = {
     **{domain.table: domain.column("start_date") for domain in DOMAINS},
 }
 CDM_TABLES = tuple(CDM_DATES)
-# The table beside them that holds the labels of their codes.
+# The tables beside them that hold the labels of their codes, and the encounter id of each visit.
 LABELS = "label_dictionary"
+VISIT_KEYS = "visit_keys"
 
 
 def id_column(table: str) -> str:

@@ -21,16 +21,17 @@ from wardhouse.operators.staging import (
     typed_patients,
 )
 from wardhouse.session import concurrently
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import LazyTables, Tables
 
 
-def stage_persons(patients: DataFrame) -> DataFrame:
-    """Typed registrations, with ``person_id`` counting from 1 in source id order."""
-    return assign_ordered_ids(typed_patients(patients), ["person_source_value"], "person_id")
+def stage_persons(patients: DataFrame, after: int = 0) -> DataFrame:
+    """Typed registrations, with ``person_id`` counting from ``after + 1`` in source id order."""
+    return assign_ordered_ids(typed_patients(patients), ["person_source_value"], "person_id", after)
 
 
-def stage_visits(encounters: DataFrame, persons: DataFrame) -> DataFrame:
-    """Typed encounters of known patients, numbered from 1 in source id order."""
+def stage_visits(encounters: DataFrame, persons: DataFrame, after: int = 0) -> DataFrame:
+    """Typed encounters of known patients, numbered from ``after + 1`` in source id order."""
     visits = resolve_person(typed_encounters(encounters), persons).select(
         F.col("encounter").alias("visit_source_id"),
         "person_id",
@@ -39,10 +40,22 @@ def stage_visits(encounters: DataFrame, persons: DataFrame) -> DataFrame:
         "visit_source_value",
         "visit_concept_id",
     )
-    numbered = assign_ordered_ids(visits, ["visit_source_id"], "visit_occurrence_id")
+    numbered = assign_ordered_ids(visits, ["visit_source_id"], "visit_occurrence_id", after)
     return numbered.withColumn("visit_type_concept_id", F.lit(EHR_RECORD))
 
 
+def visit_keys(visits: DataFrame) -> DataFrame:
+    """The visit that each encounter id leads to. Of several it is the first, so no event doubles."""
+    first = F.min("visit_occurrence_id").alias("visit_occurrence_id")
+    return visits.groupBy("visit_source_id").agg(first)
+
+
+def dropped_encounters(encounters: DataFrame, persons: DataFrame) -> DataFrame:
+    """The ids of the encounters that are no visit, because their patient is unknown."""
+    known = persons.select(F.col("person_source_value").alias("patient"))
+    return encounters.join(known, "patient", "left_anti").select(F.col("id").alias("encounter"))
+
+
 def resolve_person(events: DataFrame, persons: DataFrame) -> DataFrame:
     """Replace ``patient`` with ``person_id``. Rows of unknown patients are left out."""
     keys = persons.select(F.col("person_source_value").alias("patient"), "person_id")
@@ -50,9 +63,15 @@ def resolve_person(events: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def resolve_visit(events: DataFrame, visits: DataFrame) -> DataFrame:
-    """Replace ``encounter`` with ``visit_occurrence_id``, which is null for an unknown one."""
-    keys = visits.select(F.col("visit_source_id").alias("encounter"), "visit_occurrence_id")
-    return events.join(keys, "encounter", "left").drop("encounter")
+    """Replace ``encounter`` with ``visit_occurrence_id``, which is null for an unknown one.
+
+    Events without an encounter are shuffled by their content, so they do not meet in one task.
+    """
+    content_hash = F.xxhash64(*events.columns).cast("string")
+    keyed = events.withColumn("_key", F.coalesce("encounter", content_hash))
+    matches = (F.col("_key") == F.col("visit_source_id")) & F.isnotnull("encounter")
+    linked = keyed.join(visits.select("visit_source_id", "visit_occurrence_id"), matches, "left")
+    return linked.drop("encounter", "_key", "visit_source_id")
 
 
 def cdm_person(persons: DataFrame) -> DataFrame:
@@ -105,33 +124,46 @@ def cdm_visit_occurrence(visits: DataFrame) -> DataFrame:
 
 
 def cdm_observation_period(visits: DataFrame) -> DataFrame:
-    """The ``observation_period`` table: each person's span from first to last visit."""
-    spans = visits.groupBy("person_id").agg(
+    """The ``observation_period`` table."""
+    return number_periods(person_spans(visits))
+
+
+def person_spans(visits: DataFrame) -> DataFrame:
+    """Each person's span from first to last visit."""
+    return visits.groupBy("person_id").agg(
         F.min("visit_start_date").alias("observation_period_start_date"),
         F.max("visit_end_date").alias("observation_period_end_date"),
     )
-    numbered = assign_ordered_ids(spans, ["person_id"], "observation_period_id")
+
+
+def number_periods(spans: DataFrame, after: int = 0) -> DataFrame:
+    """`person_spans` as observation periods, with ids counting from ``after + 1``."""
+    numbered = assign_ordered_ids(spans, ["person_id"], "observation_period_id", after)
     return numbered.withColumn("period_type_concept_id", F.lit(EHR_RECORD))
 
 
 def cdm_events(
-    domain: Domain, rows: DataFrame, persons: DataFrame, visits: DataFrame, after: int = 0
+    domain: Domain, rows: DataFrame, persons: DataFrame, keys: DataFrame, after: int = 0
 ) -> DataFrame:
-    """A domain's table from its raw rows, with ids counting from ``after + 1``.
+    """A domain's table from its raw rows and the `visit_keys`, with ids from ``after + 1``.
 
-    Ids follow ``person_id`` and then the date. The files therefore come out clustered by person,
-    and later aggregations per person shrink the data before they shuffle it.
+    Ids follow ``person_id`` and then the date. The files come out clustered by person, so later
+    aggregations per person shrink the data before they shuffle it.
     """
     constants = {
         "concept_id": F.lit(UNMAPPED),
         "source_concept_id": F.lit(UNMAPPED),
         "type_concept_id": F.lit(EHR_RECORD),
     }
-    linked = resolve_visit(resolve_person(typed_events(domain, rows), persons), visits)
-    varying = [staged for staged in domain.columns.values() if staged not in constants]
+    events = typed_events(domain, rows)
+    sizes = events.groupBy("patient").count()
+    sizes = sizes.join(persons, F.col("patient") == F.col("person_source_value"))
+    varying = set(events.columns) - set(constants)
+    own = [name for name in domain.columns.values() if name in varying]
+    linked = resolve_visit(events.select("patient", "encounter", *own), keys)
     key = id_column(domain.table)
     return (
-        assign_row_ids(linked.select(*varying), key, after)
+        assign_row_ids(linked, sizes.select("patient", "person_id", "count"), key, after)
         .withColumns(constants)
         .select(key, *domain.columns.values())
         .toDF(key, *domain.columns)
@@ -163,7 +195,7 @@ class DerivedCdm(LazyTables):
     def __init__(self, raw: Tables):
         super().__init__(CDM_TABLES, self._derive, "the common data model")
         self._raw = raw
-        self.staged = LazyTables(("persons", "visits"), self._stage, "the staged tables")
+        self.staged = LazyTables(("persons", "visits", "keys"), self._stage, "the staged tables")
 
     def prepare(self, names: Iterable[str] = CDM_TABLES) -> dict[str, DataFrame]:
         """Derive several tables side by side."""
@@ -172,6 +204,8 @@ class DerivedCdm(LazyTables):
     def _stage(self, name: str) -> DataFrame:
         if name == "persons":
             return stage_persons(self._raw["patients"])
+        if name == "keys":
+            return materialize(visit_keys(self.staged["visits"]))
         return stage_visits(self._raw["encounters"], self.staged["persons"])
 
     def _derive(self, name: str) -> DataFrame:
@@ -180,7 +214,7 @@ class DerivedCdm(LazyTables):
             return derive(self.staged[source])
         domain = DOMAINS_BY_TABLE[name]
         rows = self._raw[domain.raw_table]
-        return cdm_events(domain, rows, self.staged["persons"], self.staged["visits"])
+        return cdm_events(domain, rows, self.staged["persons"], self.staged["keys"])
 
 
 _FROM_STAGED = {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.model import CONDITION
 from wardhouse.operators.labels import attach_labels, match_labels
 from wardhouse.operators.measurements import SERIES
-from wardhouse.records import Records
+from wardhouse.records import Records, with_raw_column
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # Standard errors of 0.8% for HyperLogLog and 0.4% for theta sketches; rank error of 0.1%.
@@ -57,7 +57,7 @@ def approx_measurement_quantiles(
 def approx_active_patients(records: Records, months: int = 12) -> DataFrame:
     """Each site's estimated patients per month, and over the ``months`` that end with it."""
     monthly = (
-        records.visits()
+        with_raw_column(records.visits(), "organization")
         .dropna(subset=["organization", "start_date"])
         .groupBy("organization", F.trunc("start_date", "month").alias("month_start"))
         .agg(

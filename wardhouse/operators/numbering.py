@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, materialize_and_count
+
+# Of the groups with more rows than one task should sort, so many are sorted by several.
+CROWDED_ROWS = 1_000_000
+_CROWDED_GROUPS = 4096
+_GROUPS_PER_BLOCK = 1 << 16
 
 
 def assign_ordered_ids(
@@ -39,9 +44,50 @@ def assign_ordered_ids(
     return ranges.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 
-def assign_row_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number rows that have no key by their content, from the first column to the last.
+def assign_row_ids(
+    rows: DataFrame, groups: DataFrame, name: str, after: int = 0, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Number rows from ``after + 1`` by their group, and within it by their other columns.
+
+    ``groups`` has three columns: a key that the rows have too, a whole number that orders the
+    groups and replaces the key, and the number of rows with that key. Other rows are left out.
 
-    Only identical rows tie, so the result does not depend on row order or partitioning.
+    Those counts tell each group's first id in advance. The join that brings it to the rows also
+    brings a group's rows together, so they are neither sorted globally nor stored. Only the
+    largest groups of over ``crowded_rows`` take `assign_ordered_ids`, which spreads even identical
+    rows over many tasks. Either way the ids are the same, for any order and partitioning.
     """
-    return assign_ordered_ids(rows, rows.columns, name, after)
+    key, rank, _ = groups.columns
+    content = [column for column in rows.columns if column != key]
+    is_large = F.col("_size") > crowded_rows
+    groups, large_count = materialize_and_count(groups.toDF(key, rank, "_size"), F.count_if(is_large))
+    starts = _with_rows_before(groups, rank)
+
+    def numbered(placed: DataFrame) -> DataFrame:
+        return placed.select((F.col("_before") + F.col("_nth") + after).alias(name), rank, *content)
+
+    in_group = Window.partitionBy(key, rank).orderBy(*map(F.asc_nulls_last, content))
+    nth = F.row_number().over(in_group)
+    if not large_count:
+        return numbered(rows.join(starts, key).withColumn("_nth", nth))
+
+    largest = groups.where(is_large).orderBy(F.desc("_size"), rank).limit(_CROWDED_GROUPS)
+    crowded_before = F.sum("_size").over(Window.orderBy(rank)) - F.col("_size")
+    crowds = starts.join(largest, key, "left_semi")
+    crowds = F.broadcast(materialize(crowds.withColumn("_before", F.col("_before") - crowded_before)))
+    ordinary = rows.join(crowds, key, "left_anti").join(starts, key).withColumn("_nth", nth)
+    crowded = assign_ordered_ids(rows.join(crowds, key), [rank, *content], "_nth")
+    return numbered(ordinary).union(numbered(crowded))
+
+
+def _with_rows_before(groups: DataFrame, rank: str) -> DataFrame:
+    """Add the running total of ``_size``, within blocks of ranks and then over the blocks."""
+    blocked = groups.withColumn("_block", F.floor(F.col(rank) / _GROUPS_PER_BLOCK))
+    all_blocks = Window.partitionBy(F.isnull("_block")).orderBy("_block")
+    blocks = (
+        blocked.groupBy("_block")
+        .agg(F.sum("_size").alias("_size"))
+        .select("_block", (F.sum("_size").over(all_blocks) - F.col("_size")).alias("_before"))
+    )
+    in_block = F.sum("_size").over(Window.partitionBy("_block").orderBy(rank)) - F.col("_size")
+    return blocked.join(blocks, "_block").withColumn("_before", F.col("_before") + in_block)

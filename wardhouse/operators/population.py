@@ -10,7 +10,7 @@ from wardhouse.functions.parsing import is_finite
 from wardhouse.model import BODY_MASS_INDEX, CONDITION, DRUG, INPATIENT, MEASUREMENT, PROCEDURE
 from wardhouse.operators.measurements import DAYS_PER_YEAR
 from wardhouse.operators.relational import lookup
-from wardhouse.records import Records
+from wardhouse.records import Records, with_raw_column
 from wardhouse.sources.scratch import materialize
 
 _STRATA = ["gender", "birth_decade"]
@@ -138,7 +138,7 @@ def treatment_pathways(records: Records) -> DataFrame:
     """The orders in which patients start their drugs for each ``reasoncode``, with their shares."""
     filled = (F.col("code") != "") & (F.col("reasoncode") != "")
     first_uses = (
-        records.all_events(DRUG)
+        with_raw_column(records.all_events(DRUG), "reasoncode")
         .where(filled)
         .groupBy("patient", "reasoncode", "code")
         .agg(F.min("start_date").alias("first_date"))

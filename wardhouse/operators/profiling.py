@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import model
@@ -115,7 +115,43 @@ def raw_unexpected_values(raw: Tables) -> DataFrame:
     return unexpected.groupBy(*unexpected.columns).agg(F.count("*").alias("row_count"))
 
 
-def raw_malformed_dates(raw: Tables) -> DataFrame:
+def raw_malformed_dates(sources: Mapping[str, Tables]) -> DataFrame:
+    """Rows, filled values and those without a day, for each source and each of `DATE_COLUMNS`.
+
+    Every row counts, whether a build would keep it or not. Empty and absent tables count 0.
+    """
+    keys = ["source", "table_name", "column_name"]
+
+    def cells(source: str, table: str) -> DataFrame:
+        judged = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.coalesce(F.col(column) != "", F.lit(False)).alias("filled"),
+                is_malformed_day(column).alias("malformed"),
+            )
+            for column in DATE_COLUMNS[table]
+        ]
+        named = F.lit(source).alias("source"), F.lit(table).alias("table_name")
+        return sources[source][table].select(*named, F.inline(F.array(*judged)))
+
+    listed = constant_rows(
+        SparkSession.active(),
+        [(s, table, name) for s in sources for table in DATE_COLUMNS for name in DATE_COLUMNS[table]],
+        "source string, table_name string, column_name string, filled boolean, malformed boolean",
+    )
+    present = [cells(s, table) for s in sources for table in DATE_COLUMNS if table in sources[s]]
+    return (
+        union_all([*present, listed])
+        .groupBy(*keys)
+        .agg(
+            F.count("filled").alias("row_count"),
+            F.count_if("filled").alias("filled_count"),
+            F.count_if("malformed").alias("malformed_count"),
+        )
+    )
+
+
+def malformed_model_dates(raw: Tables) -> DataFrame:
     """Per column, the rows that reach the model with a date that is filled in but unreadable."""
 
     def malformed(table: str, columns: tuple[str, ...]) -> DataFrame:

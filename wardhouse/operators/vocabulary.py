@@ -12,8 +12,8 @@ from wardhouse.functions.concepts import recode
 from wardhouse.functions.counting import percentage, total
 from wardhouse.model import DEFAULT_SOURCE_VOCABULARY, DOMAINS, UNMAPPED
 from wardhouse.operators.numbering import assign_ordered_ids
-from wardhouse.operators.relational import constant_rows, lookup, totals_by, union_all
-from wardhouse.records import Records
+from wardhouse.operators.relational import constant_rows, lookup, row_counts, totals_by, union_all
+from wardhouse.records import Records, with_raw_column
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Tables
 
@@ -90,7 +90,8 @@ def apply_concept_map(
     return mapped.select(*dict.fromkeys([*table.columns, *changes]))
 
 
-def _vocabulary_of(table: str, vocabularies: Vocabularies) -> str:
+def vocabulary_of(table: str, vocabularies: Vocabularies) -> str:
+    """The source vocabulary whose mappings apply to a table."""
     if isinstance(vocabularies, str):
         return vocabularies
     return vocabularies.get(table, DEFAULT_SOURCE_VOCABULARY)
@@ -106,12 +107,18 @@ def remap_cdm(
             concept_map,
             _CODE_COLUMNS[name],
             CONCEPT_COLUMNS[name],
-            _vocabulary_of(name, vocabularies),
+            vocabulary_of(name, vocabularies),
         )
         for name in DOMAIN_TABLES
     }
 
 
+def mapped_counts(cdm: Tables) -> DataFrame:
+    """``table_name, mapped_count``: the rows of each domain that have a concept."""
+    mapped = {t: cdm[t].where(F.col(CONCEPT_COLUMNS[t]) != UNMAPPED) for t in DOMAIN_TABLES}
+    return row_counts(mapped).toDF("table_name", "mapped_count")
+
+
 def concept_usage(cdm: Tables, tables: list[str], key: str = "domain") -> DataFrame:
     """``row_count`` per table, ``source_code`` and ``concept_id``.
 
@@ -134,7 +141,7 @@ def remap_report(
     vocabularies: Vocabularies = DEFAULT_SOURCE_VOCABULARY,
 ) -> DataFrame:
     """What a remap changed and left, per domain and in total, and what a second would change."""
-    by_table = {name: _vocabulary_of(name, vocabularies) for name in DOMAIN_TABLES}
+    by_table = {name: vocabulary_of(name, vocabularies) for name in DOMAIN_TABLES}
     targets = union_all(
         usable_mappings(concept_map, vocabulary).withColumn("vocabulary", F.lit(vocabulary))
         for vocabulary in dict.fromkeys(by_table.values())
@@ -295,7 +302,7 @@ def unmapped_code_worklist(records: Records, concept_map: DataFrame) -> DataFram
     """Each domain's unmapped codes, ordered by the rows that mapping them would fix."""
     keys = ["domain", "source_code"]
     coded = union_all(
-        records.all_events(domain)
+        with_raw_column(records.all_events(domain), "description")
         .select(F.lit(domain.table), "code", "description", "patient")
         .toDF(*keys, "description", "patient")
         for domain in DOMAINS

@@ -9,7 +9,7 @@ from wardhouse.operators.cohorts import restrict_to_cohort
 from wardhouse.operators.relational import row_counts
 from wardhouse.operators.requests import run_cohort_requests, vet_requests
 from wardhouse.plans.build import cdm_overview
-from wardhouse.plans.outcome import Outcome
+from wardhouse.plans.outcome import Outcome, left_over
 from wardhouse.records import Records
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Store
@@ -38,9 +38,10 @@ def extract_cohort(cdm: Tables, members: DataFrame, study: str) -> Outcome:
     revision = Store(members.sparkSession, study).replace()
     revision.write_all({t: restrict_to_cohort(cdm[t], members, "person_id") for t in CDM_TABLES})
     whole = row_counts({table: cdm[table] for table in CDM_TABLES})
+    written = revision.commit()
     report = (
-        cdm_overview(revision.commit())
+        cdm_overview(written)
         .select("table_name", "row_count", "person_count")
         .join(whole.toDF("table_name", "warehouse_count"), "table_name")
     )
-    return Outcome(report, revision.path)
+    return Outcome(report, revision.path, findings=left_over(written))

@@ -1,25 +1,23 @@
 """Delivering an export's bundles to a FHIR endpoint.
 
-Bundles go out in waves, and each wave's receipts are published before the next one starts. A run
-that is started again skips what has a receipt of delivery. Within a wave delivery is at least
-once, since Spark repeats a failed task; export with the method PUT if duplicates would do harm.
+Each task puts a bundle's receipt into a journal beside the export before it sends the next one.
+A run that is started again, or a task that Spark repeats, skips what has a receipt of delivery. So
+only the bundle that a connection had under way at a stop can arrive twice; export with the method
+PUT if that would do harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import EndpointNotReady
-from wardhouse.operators.bundles import bundle_number
-from wardhouse.plans.fhir_export import BUNDLES, INDEX, LARGE_BUNDLES, LINE_LIMIT
+from wardhouse.plans.fhir_export import INDEX, bundle_folders
 from wardhouse.plans.outcome import Outcome
-from wardhouse.sources.fhir_endpoint import FhirEndpoint, push_fhir_bundles
+from wardhouse.sources.fhir_endpoint import FhirEndpoint, push_fhir_bundles, read_journal
 from wardhouse.sources.files import Location
 from wardhouse.sources.merged import upserted
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, scratch_scope
 from wardhouse.sources.store import Snapshot, Store
 
 RECEIPTS = upserted("receipts", ["bundle_no"], ["delivered", "run"])
@@ -32,27 +30,31 @@ def push_export(
 
     A refused bundle fails the outcome, but does not keep the others from being sent.
     """
-    store = Store(spark, export)
-    exported = store.open("FHIR export")
+    exported = Store(spark, export).open("FHIR export")
+    pending = bundle_folders(exported)
     if not endpoint.becomes_ready():
         raise EndpointNotReady(f"{endpoint.base_url} is not ready after {endpoint.polls} polls.")
-    connections = connections or spark.sparkContext.defaultParallelism
-    delivered = None
+    exported = recover_receipts(exported)
     if RECEIPTS.name in exported:
-        delivered = materialize(RECEIPTS.read(exported).where("delivered").select("bundle_no"))
-    for wave in _waves(spark, exported, connections):
-        pending = wave if delivered is None else wave.join(delivered, "bundle_no", "left_anti")
-        receipts = push_fhir_bundles(pending.coalesce(connections), endpoint)
-        revision = exported.amend()
-        RECEIPTS.add(revision, materialize(receipts).withColumn("run", F.lit(exported.version)))
-        exported = revision.commit()
-    receipts = read_receipts(exported)
+        pending = pending.join(RECEIPTS.read(exported).where("delivered"), "bundle_no", "left_anti")
+    pending = pending.repartition(connections or spark.sparkContext.defaultParallelism)
+    with scratch_scope(spark):
+        sent = push_fhir_bundles(pending, endpoint, Location(spark, _journal(exported)).uri())
+        receipts = read_receipts(_publish(exported, materialize(sent)))
     refused = receipts.where(~F.col("delivered")).select("bundle_no", "http_status", "error")
-    return Outcome(receipts.drop("error"), store.root, refused.isEmpty(), {"Refused": refused})
+    return Outcome(receipts.drop("error"), export, refused.isEmpty(), {"Refused": refused})
+
+
+def recover_receipts(exported: Snapshot) -> Snapshot:
+    """Publish the receipts that a stopped run left in its journal, if there was one."""
+    spark, journal = exported.store.spark, _journal(exported)
+    if not Location(spark, journal).exists():
+        return exported
+    return _publish(exported, read_journal(spark, journal))
 
 
 def read_receipts(exported: Snapshot) -> DataFrame:
-    """The latest receipt of each bundle that was sent. Reading them sends nothing."""
+    """The latest published receipt of each bundle that was sent. Reading them sends nothing."""
     sizes = exported[INDEX].select("bundle_no", F.col("entry_count").alias("entries_sent"))
     return (
         RECEIPTS.read(exported)
@@ -63,17 +65,12 @@ def read_receipts(exported: Snapshot) -> DataFrame:
     )
 
 
-def _waves(spark: SparkSession, exported: Snapshot, files_per_wave: int) -> Iterator[DataFrame]:
-    (folder,) = exported.paths(BUNDLES)
-    files = [f"{folder}/{n}" for n in Location(spark, folder).names() if n.startswith("part-")]
-    for first in range(0, len(files), files_per_wave):
-        lines = spark.read.text(files[first : first + files_per_wave]).toDF("document")
-        yield lines.withColumn("bundle_no", bundle_number("document"))
-    if LARGE_BUNDLES in exported:
-        prefix = Location(spark, exported.paths(LARGE_BUNDLES)[0]).uri() + "/bundle_no="
-        yield (
-            exported[INDEX]
-            .where(F.col("entry_count") > exported.notes[LINE_LIMIT])
-            .repartition(files_per_wave, "bundle_no")
-            .select("bundle_no", F.concat(F.lit(prefix), "bundle_no").alias("folder"))
-        )
+def _journal(exported: Snapshot) -> str:
+    """A journal belongs to one version, so publishing its receipts also closes it."""
+    return f"{exported.store.root}/journals/{exported.version:08d}"
+
+
+def _publish(exported: Snapshot, receipts: DataFrame) -> Snapshot:
+    revision = exported.amend()
+    RECEIPTS.add(revision, RECEIPTS.merge(receipts.withColumn("run", F.lit(exported.version))))
+    return revision.commit()

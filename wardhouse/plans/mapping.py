@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from wardhouse.operators.vocabulary import (
     remap_report,
     unmapped_codes,
 )
-from wardhouse.plans.outcome import Outcome
+from wardhouse.plans.outcome import Outcome, left_over
 from wardhouse.session import concurrently
 from wardhouse.sources.concept_map import CSV_OPTIONS, read_concept_map
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Revision, Store
 from wardhouse.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 CONCEPT_MAP = "source_to_concept_map"
 
 
@@ -45,8 +49,9 @@ def remap_warehouse(
 
 
 def write_remapped(revision: Revision, concept_map: DataFrame, vocabularies: Vocabularies) -> None:
-    """Write the map, and the revision's domain tables with the map applied."""
+    """Write the map, and the revision's domain tables with the map applied. Logs the map's size."""
     stored_map = revision.write(CONCEPT_MAP, concept_map)
+    logger.info("Concept map rows loaded: %d", stored_map.count())
     revision.write_all(remap_cdm(revision.tables, stored_map, vocabularies))
 
 
@@ -62,5 +67,4 @@ def export_unmapped_codes(
         revision.write(domain, own, "csv", **CSV_OPTIONS)
 
     concurrently(codes.sparkSession, write_domain, DOMAIN_TABLES)
-    revision.commit()
-    return Outcome(codes, revision.path)
+    return Outcome(codes, revision.path, findings=left_over(revision.commit()))

@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from wardhouse.operators.relational import constant_rows
+from wardhouse.sources.store import Snapshot
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -19,3 +22,15 @@ class Outcome:
     location: str
     passed: bool = True
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
+def left_over(written: Snapshot) -> dict[str, DataFrame]:
+    """For a store that goes to outsiders, a finding with the folders of earlier runs, if any.
+
+    Jobs delete nothing, so only the folder that an outcome names may be handed on as it is.
+    """
+    folders = written.store.superseded()
+    if not folders:
+        return {}
+    listed = constant_rows(written.store.spark, zip(folders), "folder string")
+    return {"Folders of earlier runs, not to be handed on": listed}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wardhouse.operators.cdm import cdm_death, cdm_person, restage_persons
 from wardhouse.operators.persons import latest_updates, upsert_persons, vet_updates
 from wardhouse.operators.privacy import pseudonymise, release_overview
-from wardhouse.plans.outcome import Outcome
+from wardhouse.plans.outcome import Outcome, left_over
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Tables
 
@@ -53,4 +53,5 @@ def release_pseudonymised(raw: Tables, secret: bytes, release: str) -> Outcome:
     """Replace a research release with the six raw tables, pseudonymised under ``secret``."""
     revision = Store(raw["patients"].sparkSession, release).replace()
     revision.write_all(pseudonymise(raw, secret))
-    return Outcome(release_overview(revision.commit()), revision.path)
+    written = revision.commit()
+    return Outcome(release_overview(written), revision.path, findings=left_over(written))

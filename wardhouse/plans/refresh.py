@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import InvalidInput, MissingInput
-from wardhouse.model import CDM_TABLES, DEFAULT_SOURCE_VOCABULARY, RAW_TABLES, UNMAPPED
+from wardhouse.model import CDM_TABLES, DEFAULT_SOURCE_VOCABULARY, RAW_TABLES
 from wardhouse.operators.relational import row_counts, union_all
 from wardhouse.operators.staging import require_raw_layer
-from wardhouse.operators.vocabulary import CONCEPT_COLUMNS, DOMAIN_TABLES, Vocabularies
+from wardhouse.operators.vocabulary import DOMAIN_TABLES, Vocabularies, mapped_counts, vocabulary_of
 from wardhouse.plans.build import failed_tests, write_cdm, write_test_results
 from wardhouse.plans.load import load_raw_export
 from wardhouse.plans.mapping import write_remapped
@@ -29,6 +29,8 @@ from wardhouse.sources.store import Revision, Snapshot, Store
 logger = logging.getLogger(__name__)
 
 STAGES = ("load", "build", "test", "remap", "check")
+# The note that says what a refresh reads. On the published track it marks a finished warehouse.
+_INPUTS = "refreshed_from"
 
 
 @dataclass(frozen=True)
@@ -41,23 +43,25 @@ class Refresh:
     warehouse: str
     map_file: str | None = None
     vocabularies: Vocabularies = DEFAULT_SOURCE_VOCABULARY
+    separator: str = ","
 
     def run(self, force: bool = False, stop_after: str | None = None) -> Outcome | None:
         """Run the stages that are still open; there is no outcome if ``stop_after`` cuts in.
 
-        An unfinished refresh is always continued. A finished warehouse is left alone, unless
-        ``force`` asks for a new refresh.
+        A warehouse is finished, and left alone, if a refresh with the same inputs has published it.
+        An unfinished refresh with the same inputs is continued. In any other case, and whenever
+        ``force`` asks for it, the refresh starts anew.
         """
         if stop_after not in (None, *STAGES):
             raise InvalidInput(f"There is no stage '{stop_after}'.")
         published = Store(self.spark, self.warehouse)
         work = Store(self.spark, self.warehouse, track="refresh")
-        progress = work.latest()
-        if not progress.notes.get("unfinished"):
-            if published.latest().version and not force:
-                return self._outcome(published.latest())
-            self._require_inputs(has_warehouse=published.latest().version > 0)
-            progress = work.replace().commit(unfinished=True, stages=[])
+        inputs, current, progress = self._inputs(), published.latest(), work.latest()
+        if force or progress.notes.get(_INPUTS) != inputs:
+            if not force and current.notes.get(_INPUTS) == inputs:
+                return self._outcome(current)
+            self._require_inputs(has_warehouse=_INPUTS in current.notes)
+            progress = work.replace().commit(**{_INPUTS: inputs}, stages=[])
 
         for stage in STAGES[len(progress.notes["stages"]) :]:
             logger.info("Refreshing %s: %s", self.warehouse, stage)
@@ -67,10 +71,19 @@ class Refresh:
             if stage == stop_after:
                 return None
 
-        finished = published.publish(published.latest().version + 1, progress.entries, {})
-        work.replace().commit(unfinished=False)
+        version = published.latest().version + 1
+        finished = published.publish(version, progress.entries, {_INPUTS: inputs})
+        work.replace().commit()
         return self._outcome(finished)
 
+    def _inputs(self) -> dict:
+        paths = {"export": self.export_folder, "raw": self.raw_layer, "map": self.map_file}
+        return {
+            **{name: path and Location(self.spark, path).uri() for name, path in paths.items()},
+            "vocabularies": [vocabulary_of(table, self.vocabularies) for table in DOMAIN_TABLES],
+            "separator": self.separator,
+        }
+
     def _require_inputs(self, has_warehouse: bool) -> None:
         if not Location(self.spark, self.export_folder).exists():
             also = "" if has_warehouse else f", and no warehouse at {self.warehouse}"
@@ -83,7 +96,7 @@ class Refresh:
 
     def _run_stage(self, stage: str, revision: Revision) -> None:
         if stage == "load":
-            load_raw_export(self.spark, self.export_folder, self.raw_layer)
+            load_raw_export(self.spark, self.export_folder, self.raw_layer, self.separator)
             # An incomplete export must fail this stage, so that the corrected one is loaded anew.
             require_raw_layer(self._raw())
         elif stage == "build":
@@ -107,12 +120,8 @@ class Refresh:
 
 def _layer_sizes(raw: Snapshot, warehouse: Snapshot) -> DataFrame:
     """The stored rows of each table, and for the domains how many of them have a concept."""
-    mapped = {t: warehouse[t].where(F.col(CONCEPT_COLUMNS[t]) != UNMAPPED) for t in DOMAIN_TABLES}
-    layers = {
-        "cdm": row_counts({table: warehouse[table] for table in CDM_TABLES}).join(
-            row_counts(mapped).toDF("table_name", "mapped_count"), "table_name", "left"
-        )
-    }
+    built = row_counts({table: warehouse[table] for table in CDM_TABLES})
+    layers = {"cdm": built.join(mapped_counts(warehouse), "table_name", "left")}
     if loaded := {table: raw[table] for table in RAW_TABLES if table in raw}:
         layers["raw"] = row_counts(loaded)
     return union_all(rows.select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators import fhir, fhir_validation
+from wardhouse.operators.relational import union_all
 from wardhouse.plans import fhir_export
 from wardhouse.queries.inputs import raw_records
 from wardhouse.sources.scratch import scratch_path
@@ -37,13 +38,14 @@ def fhir_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many resources of each type a full export holds, found without rendering them."""
-    return fhir.fhir_resource_counts(fhir.fhir_entries(raw_records(spark, data_dir)))
+    records = raw_records(spark, data_dir)
+    facts = union_all(fhir.resource_facts(records, kind) for kind in fhir.RESOURCE_TYPES)
+    return fhir.fhir_resource_counts(records.known(facts))
 
 
 def fhir_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every would-be resource that is invalid, with all its errors."""
-    records = raw_records(spark, data_dir)
-    facts = records.known(fhir.all_resource_facts(records, finite_only=False))
+    facts = fhir.addressed_facts(raw_records(spark, data_dir), finite_only=False)
     return fhir_validation.fhir_validate(facts)
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from wardhouse.plans.build import write_cdm
+from wardhouse.model import RAW_TABLES
+from wardhouse.plans.build import BUILT_TABLES, write_cdm
+from wardhouse.plans.partner import PARTNER_SEPARATOR
 from wardhouse.records import RawRecords
+from wardhouse.sources.csv_export import CsvFiles
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.store import Store, open_tables
 from wardhouse.sources.tables import Tables
@@ -20,8 +25,13 @@ def raw_records(spark: SparkSession, data_dir: str) -> RawRecords:
     return RawRecords(open_tables(spark, data_dir))
 
 
-def scratch_warehouse(spark: SparkSession, raw: Tables, tables: list[str]) -> str:
-    """Build some of the model tables as a warehouse in the scratch folder, and return its path."""
+def partner_files(tables: Tables) -> CsvFiles:
+    """The CSV files that the table ``partner_export_files`` holds."""
+    return CsvFiles.from_contents(tables["partner_export_files"], RAW_TABLES, PARTNER_SEPARATOR)
+
+
+def scratch_warehouse(spark: SparkSession, raw: Tables, tables: Sequence[str] = BUILT_TABLES) -> str:
+    """Build all or some tables as a warehouse in the scratch folder, and return its path."""
     store = Store(spark, scratch_path(spark, "warehouse"))
     revision = store.replace()
     write_cdm(revision, raw, tables)

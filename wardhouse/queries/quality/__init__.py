@@ -8,8 +8,9 @@ from wardhouse.model import DRUG
 from wardhouse.operators import measurements, plausibility, profiling, quality, rules
 from wardhouse.operators.cdm import DerivedCdm, unkeyed_cdm
 from wardhouse.operators.vocabulary import CONCEPT_COLUMNS
+from wardhouse.plans.partner import raw_tables
 from wardhouse.plans.quality import check_warehouse
-from wardhouse.queries.inputs import raw_records, scratch_warehouse
+from wardhouse.queries.inputs import partner_files, raw_records, scratch_warehouse
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.store import open_tables
 
@@ -75,3 +76,10 @@ def raw_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient and encounter ids that lead nowhere, or to another patient."""
     return profiling.raw_broken_references(open_tables(spark, data_dir))
+
+
+def raw_malformed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled but unreadable dates per column, in the raw tables and in a partner's export."""
+    tables = open_tables(spark, data_dir)
+    sources = {"raw": tables, "partner": raw_tables(partner_files(tables))}
+    return profiling.raw_malformed_dates(sources)

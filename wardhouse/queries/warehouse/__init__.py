@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.cdm import DerivedCdm
-from wardhouse.plans import build, load
+from wardhouse.plans import build, load, mapping, partner
+from wardhouse.queries.inputs import partner_files, scratch_warehouse
 from wardhouse.sources.csv_export import CsvFiles
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.store import open_tables
@@ -30,6 +31,14 @@ def build_cdm(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_cdm(open_tables(spark, data_dir), scratch_path(spark, "warehouse")).report
 
 
+def merge_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and map the warehouse, then merge the files of ``partner_export_files`` into it."""
+    tables = open_tables(spark, data_dir)
+    concept_map, warehouse = tables[mapping.CONCEPT_MAP], scratch_warehouse(spark, tables)
+    mapping.remap_warehouse(concept_map, warehouse)
+    return partner.merge_csv_files(partner_files(tables), concept_map, warehouse).report
+
+
 def cdm_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that a build drops, and count where every raw row ends up."""
     raw = open_tables(spark, data_dir)

@@ -10,14 +10,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.errors import MissingInput
 from wardhouse.functions.concepts import gender_name
 from wardhouse.functions.parsing import is_finite
 from wardhouse.functions.text import or_empty
-from wardhouse.model import LABELS, MEASUREMENT, RAW_EVENT_TIMES, Domain, id_column, raw_name
+from wardhouse.model import LABELS, MEASUREMENT, RAW_EVENT_TIMES, VISIT_KEYS, Domain, raw_name
 from wardhouse.operators import staging
 from wardhouse.operators.cdm import restage_persons
 from wardhouse.operators.labels import label_dictionary
@@ -44,11 +44,12 @@ class Records(ABC):
         """``encounter, patient, start_date, end_date, visit_concept_id``."""
 
     @abstractmethod
-    def all_events(self, domain: Domain, identified: bool = False) -> DataFrame:
-        """``patient, encounter, code, concept_id, start_date`` and the domain's own columns.
+    def identified_visits(self) -> DataFrame:
+        """`all_visits` with the encounter's ``source_id``, where those ids were kept."""
 
-        If ``identified``, a ``record_id`` tells even identical rows of the domain apart.
-        """
+    @abstractmethod
+    def all_events(self, domain: Domain) -> DataFrame:
+        """``patient, encounter, code, concept_id, start_date`` and the domain's own columns."""
 
     @abstractmethod
     def labels(self, domain: Domain) -> DataFrame:
@@ -58,6 +59,10 @@ class Records(ABC):
     def known(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``patient`` is one of `patients`."""
 
+    def with_owners(self, rows: DataFrame) -> DataFrame:
+        """The `known` rows, with the source's id of their patient as ``owner``."""
+        return rows.join(self.patients.selectExpr("patient", "source_id AS owner"), "patient")
+
     def visits(self) -> DataFrame:
         """The visits of known patients."""
         return self.known(self.all_visits())
@@ -102,6 +107,13 @@ def visit_spans(visits: DataFrame) -> DataFrame:
     )
 
 
+def with_raw_column(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, which must have one of the columns that only `RawRecords` carry."""
+    if name not in rows.columns:
+        raise MissingInput(f"A warehouse does not keep '{name}'. Use the raw layer for this.")
+    return rows
+
+
 def _patients(persons: DataFrame, key: str) -> DataFrame:
     return persons.select(
         F.col(key).alias("patient"),
@@ -134,15 +146,11 @@ class RawRecords(Records):
     def all_visits(self) -> DataFrame:
         return staging.typed_encounters(self._raw["encounters"])
 
-    def all_events(self, domain: Domain, identified: bool = False) -> DataFrame:
-        rows = self._raw[domain.raw_table]
-        if not identified:
-            return staging.typed_events(domain, rows)
-        try:
-            return staging.typed_events(domain, rows, _place_in_file(rows))
-        except AnalysisException:
-            stored = materialize(rows)
-            return staging.typed_events(domain, stored, _place_in_file(stored))
+    def identified_visits(self) -> DataFrame:
+        return self.all_visits().withColumn("source_id", F.col("encounter"))
+
+    def all_events(self, domain: Domain) -> DataFrame:
+        return staging.typed_events(domain, self._raw[domain.raw_table])
 
     def labels(self, domain: Domain) -> DataFrame:
         return self._labels[domain.raw_table]
@@ -150,11 +158,8 @@ class RawRecords(Records):
     def known(self, rows: DataFrame) -> DataFrame:
         return staging.of_known_patients(rows, self._raw["patients"])
 
-
-def _place_in_file(rows: DataFrame) -> Column:
-    """A row's Parquet file and position in it. Rows from any other source fail to resolve."""
-    source = rows.metadataColumn("_metadata")
-    return F.concat_ws("#", F.xxhash64(source["file_path"]), source["row_index"]).alias("record_id")
+    def with_owners(self, rows: DataFrame) -> DataFrame:
+        return self.known(rows).withColumn("owner", F.col("patient"))
 
 
 class WarehouseRecords(Records):
@@ -178,14 +183,16 @@ class WarehouseRecords(Records):
             }
         )
 
-    def all_events(self, domain: Domain, identified: bool = False) -> DataFrame:
-        keys = {
-            id_column(domain.table): "record_id",
-            "person_id": "patient",
-            "visit_occurrence_id": "encounter",
-        }
-        events = self._tables[domain.table].withColumnsRenamed({**domain.columns, **keys})
-        return events if identified else events.drop("record_id")
+    def identified_visits(self) -> DataFrame:
+        if VISIT_KEYS not in self._tables:
+            return self.all_visits()
+        keys = self._tables[VISIT_KEYS].select("visit_occurrence_id", "visit_source_id")
+        return self.all_visits().join(keys.toDF("encounter", "source_id"), "encounter", "left")
+
+    def all_events(self, domain: Domain) -> DataFrame:
+        keys = {"person_id": "patient", "visit_occurrence_id": "encounter"}
+        events = self._tables[domain.table].select(*domain.columns)
+        return events.withColumnsRenamed({**domain.columns, **keys})
 
     def labels(self, domain: Domain) -> DataFrame:
         dictionary = self._tables[LABELS]

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import http.client
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# This is the only code that runs in Python on the executors. It travels with its tasks, so the
-# package need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from wardhouse.sources.bundle_files import BundleFile, entry_texts
+from wardhouse.workers import supply_package, task_files
 
 FHIR_JSON = "application/fhir+json"
 RECEIPT_SCHEMA = pa.schema(
@@ -34,22 +31,27 @@ RECEIPT_SCHEMA = pa.schema(
 _NETWORK_ERRORS = (OSError, http.client.HTTPException)
 _CHUNK_BYTES = 1 << 20
 
-Body = bytes | Iterable[bytes] | None
+Body = bytes | Iterable[bytes]
 # Takes method, URL, headers, body and timeout, and gives the status and body of the reply.
-Transport = Callable[[str, str, Mapping[str, str], Body, float], tuple[int, bytes]]
+Transport = Callable[[str, str, Mapping[str, str], Body | None, float], tuple[int, Body]]
 
 
 def http_transport(
-    method: str, url: str, headers: Mapping[str, str], body: Body, timeout: float
-) -> tuple[int, bytes]:
-    """One HTTP exchange. An error status is an answer like any other."""
+    method: str, url: str, headers: Mapping[str, str], body: Body | None, timeout: float
+) -> tuple[int, Body]:
+    """One HTTP exchange, whose reply is read as it is used. An error status is an answer too."""
     request = urllib.request.Request(url, body, dict(headers), method=method)
     try:
         reply = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         reply = refusal
-    with reply:
-        return reply.status, reply.read()
+
+    def chunks() -> Iterator[bytes]:
+        with reply:
+            while chunk := reply.read(_CHUNK_BYTES):
+                yield chunk
+
+    return reply.status, chunks()
 
 
 @dataclass(frozen=True)
@@ -75,56 +77,64 @@ class FhirEndpoint:
                 return True
         return False
 
-    def post(self, body: Body) -> dict:
-        """Send one bundle, and describe the outcome in the fields of a receipt."""
-        headers = {"Accept": FHIR_JSON, "Content-Type": FHIR_JSON, **self.headers}
-        status, reply = self._exchange("POST", self.base_url, headers, body, self.post_timeout)
-        delivered = status == 200
+    def post(self, body: Body, size: int) -> dict:
+        """Send one bundle of ``size`` bytes, and describe the outcome in the fields of a receipt."""
+        headers = {"Accept": FHIR_JSON, "Content-Type": FHIR_JSON, "Content-Length": str(size)}
+        status, reply = self._exchange(
+            "POST", self.base_url, {**headers, **self.headers}, body, self.post_timeout
+        )
+        delivered, entry_count, error = status == 200, 0, None
+        # A reply that breaks off or has another form must not make Spark send the bundle again.
+        with suppress(ValueError, *_NETWORK_ERRORS):
+            if delivered:
+                entry_count = sum(1 for _ in entry_texts(reply))
+            else:
+                error = b"".join(reply).decode(errors="replace")
         return {
             "http_status": status,
-            "entries_processed": _entry_count(reply) if delivered else 0,
+            "entries_processed": entry_count,
             "delivered": delivered,
-            "error": None if delivered else reply.decode(errors="replace"),
+            "error": error,
         }
 
-    def _exchange(self, *request) -> tuple[int | None, bytes]:
+    def _exchange(self, *request) -> tuple[int | None, Iterable[bytes]]:
         try:
-            return self.transport(*request)
+            status, reply = self.transport(*request)
         except _NETWORK_ERRORS as error:
-            return None, repr(error).encode()
+            status, reply = None, repr(error).encode()
+        return status, [reply] if isinstance(reply, bytes) else reply
 
 
-def _entry_count(reply: bytes) -> int:
-    """The entries of a reply bundle. A reply in another form must not make Spark send again."""
-    try:
-        return len(json.loads(reply)["entry"])
-    except (ValueError, KeyError, TypeError):
-        return 0
-
-
-def _stream_parts(folder_uri: str) -> Iterator[bytes]:
-    """The bytes of a folder's part files in the order of their numbers, a little at a time."""
-    files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    listing = files.get_file_info(pyarrow.fs.FileSelector(folder))
-    parts = [info.path for info in listing if info.base_name.startswith("part-")]
-    for path in sorted(parts, key=lambda part: (len(part), part)):
-        with files.open_input_stream(path) as part:
-            while chunk := part.read(_CHUNK_BYTES):
-                yield chunk
-
+def push_fhir_bundles(bundles: DataFrame, endpoint: FhirEndpoint, journal_uri: str) -> DataFrame:
+    """Send the bundles of ``bundle_no, folder`` rows, and give a receipt for each.
 
-def push_fhir_bundles(bundles: DataFrame, endpoint: FhirEndpoint) -> DataFrame:
-    """A receipt per ``bundle_no``, whose JSON is in ``document`` or in the parts under ``folder``.
-
-    Every action on the result sends the bundles, so write it once and read the receipts back.
+    A receipt is written to the journal folder as soon as the endpoint has answered. A bundle that
+    the journal shows as delivered is not sent again, however often the result is computed.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            receipts = []
-            for row in batch.to_pylist():
-                body = _stream_parts(row["folder"]) if "folder" in row else row["document"].encode()
-                receipts.append({"bundle_no": row["bundle_no"], **endpoint.post(body)})
+            receipts = [_send_once(endpoint, journal_uri, **row) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(receipts, RECEIPT_SCHEMA)
 
-    return bundles.mapInArrow(send, from_arrow_schema(RECEIPT_SCHEMA))
+    supply_package(bundles.sparkSession)
+    return bundles.select("bundle_no", "folder").mapInArrow(send, from_arrow_schema(RECEIPT_SCHEMA))
+
+
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """The receipts in a journal, without any that a stop left half written."""
+    return spark.read.json(journal, from_arrow_schema(RECEIPT_SCHEMA), mode="DROPMALFORMED")
+
+
+def _send_once(endpoint: FhirEndpoint, journal_uri: str, bundle_no: int, folder: str) -> dict:
+    files, journal = task_files(journal_uri)
+    path = f"{journal}/{bundle_no}.json"
+    with suppress(FileNotFoundError, ValueError), files.open_input_stream(path) as stored:
+        if (receipt := json.loads(stored.readall()))["delivered"]:
+            return receipt
+    files.create_dir(journal)
+    document = BundleFile(folder)
+    receipt = {"bundle_no": bundle_no, **endpoint.post(document, document.size)}
+    with files.open_output_stream(path) as stored:
+        stored.write(json.dumps(receipt).encode())
+    return receipt

@@ -1,4 +1,4 @@
-"""Jobs on the feed of encounters. ``patients`` is the one-column table of known ``patient`` ids."""
+"""Jobs on the feed of encounters."""
 
 from __future__ import annotations
 
@@ -8,28 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.text import or_empty
 from wardhouse.model import CONDITION, EMERGENCY, INPATIENT, OUTPATIENT
-from wardhouse.operators.relational import lookup, union_all
+from wardhouse.operators.relational import union_all
 from wardhouse.operators.staging import typed_encounters, typed_events
 from wardhouse.records import visit_spans
 from wardhouse.sources.merged import summed, upserted
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Revision
-from wardhouse.streaming.feeds import StoreSink
+from wardhouse.streaming.feeds import KnownPatients, StoreSink
 
 OBSERVATION_PERIODS = upserted("observation_periods", ["patient"], ["visit_count"])
 WEEKLY_VISITS = summed("weekly_visits", ["week_start", "organization"])
 CONDITION_VISITS = "condition_visits"
-_SEEN_VISITS = "seen_visits"
 _WAITING_CONDITIONS = "waiting_conditions"
 
 
 def stream_observation_periods(
-    encounters: DataFrame, patients: DataFrame, sink: StoreSink
+    encounters: DataFrame, patients: KnownPatients, sink: StoreSink
 ) -> StreamingQuery:
     """Keep each known patient's span of visits current in `OBSERVATION_PERIODS`."""
 
     def upsert(revision: Revision, changed: DataFrame) -> None:
-        OBSERVATION_PERIODS.add(revision, changed.join(patients, "patient"))
+        OBSERVATION_PERIODS.add(revision, changed.join(patients(revision), "patient"))
 
     spans = visit_spans(typed_encounters(encounters))
     return sink.start(OBSERVATION_PERIODS.name, spans, upsert, stateful=True)
@@ -55,12 +53,12 @@ def weekly_visit_counts(visits: DataFrame) -> DataFrame:
 
 
 def stream_visit_counts(
-    encounters: DataFrame, patients: DataFrame, sink: StoreSink
+    encounters: DataFrame, patients: KnownPatients, sink: StoreSink
 ) -> StreamingQuery:
     """Add the `weekly_visit_counts` of each batch's known patients to `WEEKLY_VISITS`."""
 
     def add(revision: Revision, batch: DataFrame) -> None:
-        WEEKLY_VISITS.add(revision, weekly_visit_counts(batch.join(patients, "patient")))
+        WEEKLY_VISITS.add(revision, weekly_visit_counts(batch.join(patients(revision), "patient")))
 
     needed = ["patient", "start_date", "organization", "visit_concept_id"]
     return sink.start(WEEKLY_VISITS.name, typed_encounters(encounters).select(*needed), add)
@@ -73,35 +71,35 @@ def stream_condition_visits(
 
     Without a watermark, Spark's join of two streams would keep every row of both for ever, and all
     conditions of one encounter in one task. As an encounter arrives only once, it is enough to keep
-    the encounters and the conditions that still wait, and to join them as tables.
+    the encounters, and the conditions that still wait. The encounters lie in the state of an
+    aggregate, which looks up just those that a batch mentions.
     """
     diagnoses = typed_events(CONDITION, conditions).select(
         "patient", "encounter", "code", F.col("start_date").alias("condition_start_date")
     )
-    visits = typed_encounters(encounters).select(
-        "encounter",
-        F.col("patient").alias("visit_patient"),
-        F.col("start_date").alias("visit_start_date"),
-        "visit_concept_id",
+    visit = F.struct("visit_concept_id", "start_date", "patient").alias("visit")
+    visits = typed_encounters(encounters).select("encounter", visit)
+    mentioned = (
+        union_all([visits, diagnoses.select("encounter")])
+        .groupBy("encounter")
+        .agg(F.max("visit").alias("visit"))
+        .where(F.isnotnull("visit"))
     )
-    has_visit = F.col("visit_concept_id").isNotNull()
-    same_patient = F.coalesce(F.col("patient") == F.col("visit_patient"), F.lit(False))
+    same_patient = F.coalesce(F.col("patient") == F.col("visit.patient"), F.lit(False))
 
     def attach(revision: Revision, batch: DataFrame) -> None:
-        revision.append(_SEEN_VISITS, batch.where(has_visit).select(*visits.columns))
-        stored = revision.tables
-        waiting = batch.where(~has_visit).select(*diagnoses.columns)
-        if _WAITING_CONDITIONS in stored:
-            waiting = waiting.unionByName(stored[_WAITING_CONDITIONS])
-        waiting = materialize(waiting)
-        attached = waiting.join(stored[_SEEN_VISITS], "encounter").select(
+        known = batch.where(F.isnotnull("visit")).select("encounter", "visit")
+        waiting = batch.where(F.isnull("visit")).select(*diagnoses.columns)
+        if _WAITING_CONDITIONS in revision.tables:
+            waiting = waiting.unionByName(revision.tables[_WAITING_CONDITIONS])
+        attached = waiting.join(known, "encounter").select(
             *diagnoses.columns,
-            "visit_start_date",
-            "visit_concept_id",
+            F.col("visit.start_date").alias("visit_start_date"),
+            "visit.visit_concept_id",
             same_patient.alias("same_patient"),
         )
-        arrived = revision.append(CONDITION_VISITS, attached).select("encounter").distinct()
-        revision.write(_WAITING_CONDITIONS, lookup(waiting, arrived, "encounter", "left_anti"))
+        revision.append(CONDITION_VISITS, attached)
+        revision.save(_WAITING_CONDITIONS, waiting.join(known, "encounter", "left_anti"))
 
-    both = union_all([diagnoses.dropna(subset="encounter"), visits])
-    return sink.start(CONDITION_VISITS, both, attach)
+    both = union_all([diagnoses.dropna(subset="encounter"), mentioned])
+    return sink.start(CONDITION_VISITS, both, attach, stateful=True)

@@ -37,6 +37,9 @@ FEED_SCHEMAS = {
 }
 MAX_BATCH_BYTES = 256 << 30
 
+# Gives a batch, by the version it writes, the one-column table of the ``patient`` ids known now.
+KnownPatients = Callable[[Revision], DataFrame]
+
 # State is never evicted, so it is kept on disk, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

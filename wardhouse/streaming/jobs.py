@@ -1,38 +1,67 @@
-"""The streaming jobs by name, wired to the tables of a folder."""
+"""The streaming jobs by name, wired to the tables of a folder.
+
+Every batch opens the static tables anew, so a running job sees the persons and visits added since.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.model import MEASUREMENT
-from wardhouse.operators.cdm import DerivedCdm
-from wardhouse.plans.build import VISIT_KEYS
-from wardhouse.records import RawRecords
-from wardhouse.sources.store import Snapshot, open_tables, table_path
+from wardhouse.model import MEASUREMENT, VISIT_KEYS
+from wardhouse.operators import cdm
+from wardhouse.sources.store import Revision, Snapshot, open_tables, table_path
 from wardhouse.sources.tables import Tables
 from wardhouse.streaming import encounters, medications, observations, requests
 from wardhouse.streaming.feeds import StoreSink, read_feed
 
+_PERSON_KEYS = "person_keys"
+_NUMBERED_FILES = "numbered_files"
+
+
+def _patients(folder: str, revision: Revision) -> DataFrame:
+    """Those of the warehouse that is written to, or else those in the folder."""
+    target = revision.tables
+    if "person" in target:
+        return target["person"].select("person_source_value").toDF("patient")
+    return open_tables(target.store.spark, folder)["patients"].select("id").toDF("patient")
+
 
-def _nothing(raw: Tables, target: Tables) -> list:
-    return []
+def _ids(folder: str, revision: Revision) -> list[DataFrame]:
+    """Those of the warehouse that is appended to, or else the stream's own for the folder."""
+    if "person" in revision.tables:
+        return [revision.tables["person"], revision.tables[VISIT_KEYS]]
+    raw = open_tables(revision.tables.store.spark, folder)
+    files = sorted(raw["patients"].inputFiles() + raw["encounters"].inputFiles())
+    digest = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    if revision.notes.get(_NUMBERED_FILES) != digest:
+        _number_newcomers(raw, revision)
+        revision.notes[_NUMBERED_FILES] = digest
+    return [revision.tables[_PERSON_KEYS], revision.tables[VISIT_KEYS]]
 
 
-def _patients(raw: Tables, target: Tables) -> list:
-    return [RawRecords(raw).patients.select("patient")]
+def _number_newcomers(raw: Tables, revision: Revision) -> None:
+    """Give ids to the patients and encounters that have none: at first those of a build."""
 
+    def newcomers(table: str, keys: str) -> tuple[DataFrame, int]:
+        if keys not in revision.tables:
+            return raw[table], 0
+        numbered = revision.tables[keys].toDF("id", "number")
+        last_id = numbered.agg(F.max("number")).first()[0] or 0
+        return raw[table].join(numbered, "id", "left_anti"), last_id
 
-def _ids(raw: Tables, target: Tables) -> list:
-    """The ids of the warehouse that is appended to, or else those that a build would give."""
-    if VISIT_KEYS in target:
-        return [target["person"], target[VISIT_KEYS]]
-    staged = DerivedCdm(raw).staged
-    return [staged["persons"], staged["visits"]]
+    persons = cdm.stage_persons(*newcomers("patients", _PERSON_KEYS))
+    revision.append(_PERSON_KEYS, persons.select("person_source_value", "person_id"))
+    new_encounters, last_id = newcomers("encounters", VISIT_KEYS)
+    visits = cdm.stage_visits(new_encounters, revision.tables[_PERSON_KEYS], last_id)
+    revision.append(VISIT_KEYS, cdm.visit_keys(visits))
 
 
 @dataclass(frozen=True)
@@ -41,7 +70,7 @@ class StreamJob:
 
     function: Callable[..., StreamingQuery]
     feeds: tuple[str, ...]
-    static_inputs: Callable[[Tables, Tables], list]
+    static_inputs: Callable[[str, Revision], object] | None
     read: Callable[[Snapshot], DataFrame]
 
     def start(
@@ -53,7 +82,7 @@ class StreamJob:
             read_feed(spark, table, table_path(spark, folder, table), files_per_batch)
             for table in self.feeds
         ]
-        static = self.static_inputs(open_tables(spark, folder), sink.store.latest())
+        static = [partial(self.static_inputs, folder)] if self.static_inputs else []
         return self.function(*feeds, *static, sink)
 
     def catch_up(
@@ -92,19 +121,19 @@ STREAM_JOBS = {
     "condition_visits": StreamJob(
         encounters.stream_condition_visits,
         ("conditions", "encounters"),
-        _nothing,
+        None,
         itemgetter(encounters.CONDITION_VISITS),
     ),
     "distinct_medications": StreamJob(
         medications.stream_distinct_medications,
         ("medications",),
-        _nothing,
+        None,
         itemgetter(medications.DISTINCT_MEDICATIONS),
     ),
     "request_audit": StreamJob(
         requests.stream_request_audit,
         ("cohort_requests",),
-        _nothing,
+        None,
         requests.REQUEST_SESSIONS.read,
     ),
 }

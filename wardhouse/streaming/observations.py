@@ -1,7 +1,9 @@
-"""Jobs on the observation feed. ``patients`` is the one-column table of known ``patient`` ids."""
+"""Jobs on the observation feed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from wardhouse.operators.cdm import cdm_events
 from wardhouse.operators.staging import typed_events
 from wardhouse.sources.merged import summed, upserted
 from wardhouse.sources.store import Revision
-from wardhouse.streaming.feeds import StoreSink, needed_by
+from wardhouse.streaming.feeds import KnownPatients, StoreSink, needed_by
 
 LATEST_VITALS = upserted("latest_vitals", ["patient", "code"], ["reading_count"])
 FEED_QUALITY = summed("observation_feed_quality", ["event_month"])
@@ -23,11 +25,11 @@ _LAST_ID = "last_measurement_id"
 
 
 def stream_measurements(
-    observations: DataFrame, persons: DataFrame, visits: DataFrame, sink: StoreSink
+    observations: DataFrame, ids: Callable[[Revision], list[DataFrame]], sink: StoreSink
 ) -> StreamingQuery:
     """Append the arriving measurements to the ``measurement`` table, continuing its ids.
 
-    ``persons`` and ``visits`` give the ids of the source's patients and encounters.
+    ``ids`` gives each batch the persons and the visit keys as they are then.
     """
 
     def last_id(rows: DataFrame | None) -> int:
@@ -35,6 +37,7 @@ def stream_measurements(
 
     def append(revision: Revision, batch: DataFrame) -> None:
         after = revision.notes.get(_LAST_ID) or last_id(revision.tables.get(MEASUREMENT.table))
+        persons, visits = ids(revision)
         linked_visits = needed_by(batch, "encounter", visits, "visit_source_id")
         rows = cdm_events(MEASUREMENT, batch, persons, linked_visits, after)
         revision.notes[_LAST_ID] = after + revision.append(MEASUREMENT.table, rows).count()
@@ -44,7 +47,7 @@ def stream_measurements(
 
 
 def stream_latest_vitals(
-    observations: DataFrame, patients: DataFrame, sink: StoreSink
+    observations: DataFrame, patients: KnownPatients, sink: StoreSink
 ) -> StreamingQuery:
     """Keep `LATEST_VITALS` at each known patient's newest plausible reading of each vital sign."""
     value = F.col("value_as_number")
@@ -62,7 +65,7 @@ def stream_latest_vitals(
     )
 
     def upsert(revision: Revision, changed: DataFrame) -> None:
-        LATEST_VITALS.add(revision, changed.join(patients, "patient"))
+        LATEST_VITALS.add(revision, changed.join(patients(revision), "patient"))
 
     return sink.start(LATEST_VITALS.name, vitals, upsert, stateful=True)
 
@@ -88,12 +91,12 @@ def feed_defects(observations: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def stream_quality_monitor(
-    observations: DataFrame, patients: DataFrame, sink: StoreSink
+    observations: DataFrame, patients: KnownPatients, sink: StoreSink
 ) -> StreamingQuery:
     """Add the `feed_defects` of each batch to the running counts in `FEED_QUALITY`."""
 
     def add(revision: Revision, batch: DataFrame) -> None:
-        present = needed_by(batch, "patient", patients, "patient")
+        present = needed_by(batch, "patient", patients(revision), "patient")
         FEED_QUALITY.add(revision, feed_defects(batch, present))
 
     needed = observations.select("date", "patient", "code", "value", "type")

@@ -7,6 +7,7 @@ import zipfile
 from pathlib import Path
 from threading import Lock
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 from wardhouse.sources.files import Location
@@ -34,3 +35,8 @@ def supply_package(spark: SparkSession) -> None:
         location.write_new(archive.getvalue())
         spark.sparkContext.addPyFile(location.uri())
         _supplied_applications.add(application)
+
+
+def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which Python code in a task reaches a `Location.uri`."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
