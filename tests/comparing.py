@@ -1,14 +1,17 @@
-"""Comparing Spark results with the results of SQL in DuckDB."""
+"""Comparing Spark results with the results of SQL in DuckDB, and looking at plans."""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from wardhouse.queries.statements import typed_tables
 
@@ -84,3 +87,21 @@ def assert_matches_statement(dtypes: list[tuple], rows: list, sql: str, data_dir
         return tuple(json.loads(cell) if name == "resource" else cell for (name, _), cell in cells)
 
     assert_same_rows(map(parsed, rows), map(parsed, expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` would print it."""
+    return rows._jdf.queryExecution().simpleString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plans of all DataFrames that are written in the block, by any thread."""
+    plans, writer = [], ClassicDataFrame.write
+
+    def record(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(record)):
+        yield plans

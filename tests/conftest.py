@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import shutil
+from contextlib import ExitStack
 
 import pytest
 
 from tests.tables import awkward_tables, write_tables
 from wardhouse.plans.build import build_cdm
 from wardhouse.records import RawRecords
-from wardhouse.session import start_session
+from wardhouse.session import sql_settings, start_session
 from wardhouse.sources.store import open_tables
 
 
@@ -31,14 +32,20 @@ def spark():
     return session
 
 
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -84,13 +91,5 @@ def records_of(spark, tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes Spark settings until the end of the test."""
-    earlier = {}
-
-    def change(values):
-        for key, value in values.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(sql_settings(spark, values))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -36,6 +38,7 @@ SCHEMAS = {
         exported_at=pa.timestamp("us"),
     ),
     "export_files": _schema("file_path content"),
+    "partner_export_files": _schema("file_path content"),
     "cohort_requests": _schema(
         "request_id requested_at requester operation term top_n",
         request_id=pa.int64(),
@@ -76,6 +79,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def csv_text(table: str, rows: Iterable[Mapping], separator: str = ",") -> str:
+    """Rows as the CSV file of a table, under an upper-case header."""
+    names, text = SCHEMAS[table].names, io.StringIO()
+    records = [map(str.upper, names), *[map(row.get, names) for row in rows]]
+    csv.writer(text, delimiter=separator).writerows(records)
+    return text.getvalue()
+
+
 _CONDITIONS = {
     "044": ["Adult-onset diabetes (disorder)", "DIABETES, adult", None],
     "44": ["Adult-onset diabetes (disorder)"],
@@ -269,7 +280,18 @@ class _AwkwardExport:
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """A complete, small export full of nulls, copies, malformed values and one crowded patient."""
-    return _AwkwardExport(seed).tables()
+    partner = _AwkwardExport(-seed - 1)
+    partner.patients = [f"p{n}" for n in range(45, 75)] + ["p74", None]
+    partner.encounters = [f"e{n}" for n in range(350, 500)] + ["e499", None]
+    files = [
+        {
+            "file_path": f"site/{table.removeprefix('raw_')}.csv",
+            "content": csv_text(table, rows[:200] + rows[-9:], ";") + "too;short\n",
+        }
+        for table, rows in partner.tables().items()
+        if table.startswith("raw_")
+    ]
+    return _AwkwardExport(seed).tables() | {"partner_export_files": files}
 
 
 def sound_tables() -> dict[str, list[dict]]:

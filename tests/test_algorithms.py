@@ -34,20 +34,27 @@ def test_ordered_ids_are_the_ranks_across_many_ranges(spark, settings):
     assert tuples(numbered) == list(enumerate([*sorted(keys), None], start=11))
 
 
-def test_row_ids_do_not_depend_on_partitioning(spark, settings):
+def row_ids(rows, crowded_rows):
+    groups = rows.groupBy("key", (F.col("key") * 30_000).alias("rank")).count()
+    return assign_row_ids(rows, groups, "id", crowded_rows=crowded_rows)
+
+
+@pytest.mark.parametrize(("partitions", "crowded_rows"), [(1, 5000), (13, 5000), (5, 200)])
+def test_row_ids_do_not_depend_on_partitioning(spark, settings, partitions, crowded_rows):
     settings(MANY_RANGES)
-    rows = spark.range(2000).selectExpr("id % 7 AS a", "nullif(id % 5, 0) AS b")
-    first, second = (tuples(assign_row_ids(rows.repartition(n), "id")) for n in (1, 13))
-    assert first == second
-    assert [row[0] for row in first] == list(range(1, 2001))
+    rows = spark.range(2000).selectExpr("id * id % 13 AS key", "nullif(id % 5, 0) AS b")
+    in_order = sorted(rows.collect(), key=lambda row: (row.key, row.b or 5))
+    assert tuples(row_ids(rows.repartition(partitions), crowded_rows)) == [
+        (number, 30_000 * key, b) for number, (key, b) in enumerate(in_order, start=1)
+    ]
 
 
 def test_a_crowd_of_identical_rows_is_numbered_by_many_tasks(spark, settings):
-    settings(MANY_RANGES)
-    numbered = assign_row_ids(spark.range(0, 8000, 1, 16).select(F.lit("same").alias("a")), "id")
+    settings(MANY_RANGES | {"spark.sql.files.minPartitionNum": "8"})
+    numbered = row_ids(spark.range(0, 8000, 1, 16).selectExpr("1 AS key", "'same' AS a"), 100)
     assert tuples(numbered, "id") == list(zip(range(1, 8001)))
-    per_file = numbered.groupBy(F.input_file_name()).count()
-    assert per_file.agg(F.max("count")).first()[0] <= 2000
+    per_task = numbered.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 2000
 
 
 def test_medians_of_small_and_large_groups_are_exact(spark):

@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples, typed_rows
 from wardhouse.errors import EndpointNotReady, MissingInput
@@ -17,9 +18,10 @@ from wardhouse.operators import fhir
 from wardhouse.operators.fhir_validation import fhir_validate, read_entry_facts
 from wardhouse.operators.relational import constant_rows
 from wardhouse.plans import fhir_export
-from wardhouse.plans.fhir_push import push_export, read_receipts
+from wardhouse.plans.fhir_push import push_export, read_receipts, recover_receipts
 from wardhouse.queries.inputs import raw_records
 from wardhouse.records import RawRecords, WarehouseRecords
+from wardhouse.sources.bundle_files import entry_texts
 from wardhouse.sources.fhir_endpoint import FhirEndpoint
 from wardhouse.sources.store import open_tables
 
@@ -28,10 +30,8 @@ ADDRESS = re.compile(r"urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 def documents(location):
     """The text of each bundle of an export."""
-    folder = Path(location)
-    lines = [line for f in folder.glob("bundles/part-*") for line in f.read_bytes().splitlines()]
-    large = [sorted(parts.glob("part-*")) for parts in folder.glob("large_bundles/bundle_no=*")]
-    return lines + [b"".join(part.read_bytes() for part in parts) for parts in large]
+    files = [list(folder.glob("part-*")) for folder in Path(location).glob("bundles/bundle_no=*")]
+    return [file.read_bytes() for (file,) in files]
 
 
 def assert_sound(bundle):
@@ -72,9 +72,7 @@ def test_written_bundles_hold_exactly_the_resources_however_large(
 ):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = raw_records(spark, awkward_dir)
-    outcome = fhir_export.export_fhir_bundles(records, str(tmp_path), 7, max_entries_per_line=500)
-    assert len(list(Path(outcome.location).glob("large_bundles/bundle_no=1/part-*"))) > 1
-
+    outcome = fhir_export.export_fhir_bundles(records, str(tmp_path), 7)
     bundles = {bundle["id"]: bundle for bundle in map(json.loads, documents(outcome.location))}
     index = outcome.report.collect()
     assert len(bundles) == len(index) == 9
@@ -95,13 +93,14 @@ def test_a_cohort_export_from_the_warehouse_is_one_file_and_replaces_the_last(
     spark, built_warehouse, tmp_path
 ):
     records = WarehouseRecords(open_tables(spark, built_warehouse))
-    fhir_export.export_fhir_bundles(records, str(tmp_path), max_entries_per_line=500)
+    earlier = fhir_export.export_fhir_bundles(records, str(tmp_path))
     options = fhir.FhirOptions("urn:hospital", "PUT")
     outcome = fhir_export.export_fhir_cohort(records, str(tmp_path), 3, 40, options)
-    assert fhir_export.LARGE_BUNDLES not in open_tables(spark, str(tmp_path))
+    assert open_tables(spark, str(tmp_path))[fhir_export.INDEX].count() == 1
+    left_over = outcome.findings["Folders of earlier runs, not to be handed on"]
+    assert (f"{earlier.location}/bundles",) in tuples(left_over)
 
-    (file,) = Path(outcome.location).glob("bundles/part-*")
-    bundle = json.loads(file.read_text())
+    (bundle,) = map(json.loads, documents(outcome.location))
     counts = assert_sound(bundle)
     assert (counts["Patient"], counts["Observation"]) == (3, 40)
     assert dict(tuples(outcome.report)) == {**counts, "total": counts.total()}
@@ -118,7 +117,9 @@ def test_without_patients_there_is_one_empty_bundle(spark, empty_dir, tmp_path):
 def test_json_entries_read_back_as_the_facts_they_were_made_of(awkward_raw):
     records = RawRecords(awkward_raw)
     read_back = read_entry_facts(fhir.fhir_entries(records)).drop("digest", "patient_digest")
-    facts = records.known(fhir.all_resource_facts(records)).select(*read_back.columns)
+    # Of the source's ids, only a Patient's is part of the document.
+    shown_id = F.expr("if(resource_type = 'Patient', source_id, NULL)")
+    facts = fhir.addressed_facts(records).withColumn("source_id", shown_id).select(read_back.columns)
     assert_same_rows(read_back.collect(), facts.collect())
 
 
@@ -158,6 +159,7 @@ def recording_transport(inbox, refusals):
             return 200, b"{}"
         assert (url, headers["Content-Type"], timeout) == ("base", "application/fhir+json", 600)
         text = body if isinstance(body, bytes) else b"".join(body)
+        assert headers["Content-Length"] == str(len(text))
         (inbox / uuid.uuid4().hex).write_bytes(text)
         bundle = json.loads(text)
         if isinstance(refusals.get(bundle["id"]), Exception):
@@ -173,12 +175,12 @@ def export(spark, settings, awkward_dir, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = str(tmp_path / "an export")
     records = raw_records(spark, awkward_dir)
-    return folder, fhir_export.export_fhir_bundles(records, folder, 7, max_entries_per_line=500)
+    return folder, fhir_export.export_fhir_bundles(records, folder, 7)
 
 
-def push(spark, folder, inbox, refusals=None):
+def push(spark, folder, inbox, refusals=None, connections=4):
     endpoint = FhirEndpoint("base", recording_transport(inbox, refusals or {}))
-    return push_export(spark, folder, endpoint, connections=4)
+    return push_export(spark, folder, endpoint, connections)
 
 
 def received(inbox):
@@ -202,13 +204,66 @@ def test_bundles_are_sent_unchanged_and_only_refused_ones_again(spark, export, t
     assert [json.loads(t)["id"] for t in received(tmp_path / "second")] == ["bundle-2", "bundle-3"]
 
 
-def test_receipts_of_a_stopped_run_are_kept(spark, export, tmp_path):
+def test_after_a_stop_only_the_bundle_under_way_is_sent_again(spark, export, tmp_path):
     folder, _ = export
+    record = recording_transport(tmp_path / "first", {})
+
+    def stop_at_the_sixth(*request):
+        reply = record(*request)
+        if len(list((tmp_path / "first").iterdir())) == 6:
+            raise RuntimeError("stopped")
+        return reply
+
     with pytest.raises(Exception, match="stopped"):
-        push(spark, folder, tmp_path / "first", {"bundle-1": RuntimeError("stopped")})
-    assert read_receipts(open_tables(spark, folder)).count() == 8
-    assert push(spark, folder, tmp_path / "second").passed
-    assert [json.loads(text)["id"] for text in received(tmp_path / "second")] == ["bundle-1"]
+        push_export(spark, folder, FhirEndpoint("base", stop_at_the_sixth), connections=1)
+    assert read_receipts(recover_receipts(open_tables(spark, folder))).count() == 5
+    second = push(spark, folder, tmp_path / "second")
+    assert second.passed and second.report.where("delivered").count() == 9
+    sent = Counter(received(tmp_path / "first") + received(tmp_path / "second"))
+    assert sorted(sent.values()) == [1] * 8 + [2]
+
+
+def test_an_export_reads_back_in_any_spelling_and_its_damage_is_reported(spark, export, awkward_dir):
+    folder, exported = export
+
+    def rewrite(bundle_no, change):
+        """Put a deliberately altered document in a bundle's place."""
+        (file,) = Path(exported.location).glob(f"bundles/bundle_no={bundle_no}/part-*")
+        file.write_text(change(json.loads(file.read_bytes())))
+
+    rewrite(1, lambda bundle: json.dumps(bundle, indent=3, sort_keys=True))
+    outcome = fhir_export.read_fhir_export(spark, folder)
+    expected = typed_rows(
+        awkward_dir,
+        """SELECT patient, NULL, gender, birth_date, NULL::DATE, NULL::DOUBLE, NULL FROM persons
+        UNION ALL SELECT patient, 'finished', ['IMP', 'AMB', 'EMER'][visit_concept_id - 9200],
+            start_date, end_date, NULL, NULL FROM visits
+        UNION ALL SELECT patient, 'active', code, start_date, NULL, NULL, NULL FROM conditions
+        UNION ALL SELECT patient, 'final', code, start_date, NULL, number, nullif(units, '')
+            FROM measurements WHERE isfinite(number)""",
+    )
+    assert outcome.passed
+    assert_same_rows([row[3:] for row in outcome.report.collect()], expected)
+
+    rewrite(2, lambda bundle: json.dumps(bundle)[:-50])
+    rewrite(3, lambda bundle: json.dumps(bundle | {"entry": bundle["entry"][7:]}))
+    damaged = fhir_export.read_fhir_export(spark, folder)
+    assert not damaged.passed
+    assert {t: set(tuples(rows, "bundle_no")) for t, rows in damaged.findings.items()} == {
+        "Unreadable bundles": {(2,)},
+        "Unresolved subjects": {(3,)},
+    }
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 1000])
+def test_entries_are_found_wherever_the_chunks_end(chunk_bytes):
+    entries = [{"a": 'é"]}', "entry": [1]}, 12.5e30, [], "🙂"]
+    text = json.dumps({"total": 10.25, "entry": entries, "z": {}}, ensure_ascii=False).encode()
+    chunks = [text[at : at + chunk_bytes] for at in range(0, len(text), chunk_bytes)]
+    assert list(map(json.loads, entry_texts(chunks))) == entries
+    for broken in (chunks[:-1], [*chunks, b"{}"], [b"[]"]):
+        with pytest.raises(ValueError):
+            list(entry_texts(broken))
 
 
 def test_nothing_is_sent_without_an_export_or_a_ready_endpoint(spark, export, tmp_path):
@@ -238,7 +293,7 @@ def test_polling_outlasts_errors_and_http_refusals_become_receipts(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     endpoint = FhirEndpoint("http://host.invalid", polls=3, poll_pause=0)
     assert endpoint.becomes_ready()
-    assert endpoint.post(b"{}") == {
+    assert endpoint.post(b"{}", 2) == {
         "http_status": 422,
         "entries_processed": 0,
         "delivered": False,

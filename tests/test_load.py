@@ -12,6 +12,7 @@ from wardhouse.errors import InvalidInput, MissingInput
 from wardhouse.operators.relational import constant_rows
 from wardhouse.plans.load import REJECTED_RECORDS, load_raw_export
 from wardhouse.queries import warehouse as queries
+from wardhouse.sources import csv_lines
 from wardhouse.sources.concept_map import read_concept_map
 from wardhouse.sources.csv_export import CsvFiles, read_raw_csv
 from wardhouse.sources.store import open_tables
@@ -96,6 +97,29 @@ def test_stray_and_unclosed_quotes_swallow_no_records(spark, tmp_path):
         assert tuples(source.table("devices", ["b"])) == expected
 
 
+def test_a_quote_at_the_end_of_a_field_opens_no_record(spark, tmp_path):
+    files = {"devices.csv": 'a,b\n1,5"\n2,x\n3,y\n4,6"\n5,z\n'}
+    table = constant_rows(spark, files.items(), "file_path string, content string")
+    folder = write_files(tmp_path, files)
+    for source in (CsvFiles.from_contents(table), CsvFiles.from_folder(spark, folder)):
+        assert tuples(source.table("devices", ["b"])) == list(zip(['5"', '6"', "x", "y", "z"]))
+
+
+def test_a_table_is_parsed_straight_from_its_own_files(spark, tmp_path):
+    files = {"devices.csv": 'a\n"x\ny"\n', "payers.csv": "a\n1\n"}
+    source = CsvFiles.from_folder(spark, write_files(tmp_path, files))
+    write_files(tmp_path, {"devices.csv": 'a\n"v\nw"\n'})
+    (tmp_path / "payers.csv").unlink()
+    assert tuples(source.table("devices", ["a"])) == [("v\nw",)]
+
+
+def test_a_quote_that_stays_open_too_long_swallows_no_records(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_CHARS", 500)
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    write_files(tmp_path, {"file.csv": 'a,b\n0,"open\n' + "1,x\n" * 200 + '2,shut"\n'})
+    assert read_raw_csv(spark, str(tmp_path)).count() == 202
+
+
 def test_a_compressed_file_is_read(spark, tmp_path):
     (tmp_path / "file.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n'))
     assert tuples(read_raw_csv(spark, str(tmp_path))) == [("1", "x\ny")]

@@ -1,15 +1,18 @@
 """The shapes of plans that decide whether a job still works on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from wardhouse.model import CONDITION
-from wardhouse.operators import cdm, cohorts, studies, vocabulary
+from tests.comparing import plan_of, written_plans
+from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
+from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
 from wardhouse.operators.relational import lookup
 from wardhouse.queries.inputs import raw_records
 from wardhouse.records import RawRecords
+from wardhouse.sources.store import open_tables
 from wardhouse.streaming.feeds import needed_by
 
 
@@ -102,3 +105,40 @@ def test_the_ranking_reads_only_the_columns_it_needs(spark, sample_dir, final_pl
         "patient,code",
         "code,description",
     }
+
+
+def test_events_without_an_encounter_are_spread_over_the_tasks(crowded, keys, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    events = crowded.withColumn("encounter", F.expr("nullif(encounter, '0')"))
+    linked = cdm.resolve_visit(events, keys.toDF("visit_source_id", "visit_occurrence_id"))
+    tasks = linked.select("visit_occurrence_id", F.spark_partition_id()).collect()
+    unlinked = Counter(task for visit, task in tasks if visit is None)
+    assert max(unlinked.values()) < unlinked.total() / 6
+
+
+def test_events_are_numbered_without_a_global_sort_or_a_stored_copy(crowded, keys):
+    persons = keys.toDF("person_source_value", "person_id")
+    visits = keys.toDF("visit_source_id", "visit_occurrence_id")
+    with written_plans() as written:
+        table = cdm.cdm_events(MEASUREMENT, crowded, persons, visits)
+    assert "rangepartitioning" not in plan_of(table)
+    assert len(written) == 1 and "value_as_number" not in written[0]
+
+
+@pytest.mark.parametrize(
+    "check", [quality.quality_report, lambda _, stored: rules.constraint_suite(stored)]
+)
+def test_the_checks_scan_a_table_at_most_four_times(spark, settings, built_warehouse, check):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stored = open_tables(spark, built_warehouse)
+    with written_plans() as plans:
+        plans.append(plan_of(check(spark, stored)))
+    scans = Counter(re.findall(r"FileScan .*?/v\d{8}-\w{8}/(\w+)", "".join(plans)))
+    assert set(scans) >= set(CDM_TABLES) - {"observation_period"} and max(scans.values()) <= 4
+
+
+def test_no_shuffle_carries_a_row_per_patient_and_cohort(spark, sample_dir, final_plan):
+    vetted = requests.vet_requests(open_tables(spark, sample_dir)["cohort_requests"])
+    plan = final_plan(requests.run_cohort_requests(raw_records(spark, sample_dir), vetted))
+    shuffles = re.findall(r"Exchange hashpartitioning\((cohort.*)\n(.*)", plan)
+    assert shuffles and not any(re.search("patient|profile", "".join(s)) for s in shuffles)

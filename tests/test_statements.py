@@ -5,15 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, plan_of, written_plans
 from wardhouse.queries.catalogue import QUERIES
 from wardhouse.queries.statements import statement, statement_file
 
 STATED = [name for name, query in QUERIES.items() if statement_file(query).exists()]
+UNSOUND = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
+def written():
+    """The plans of the intermediate and stored tables that the queries write."""
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, written):
     """The results of the selected cases. Small jobs mostly wait, so several run at a time."""
 
     def run(name, data_dir):
@@ -33,9 +41,10 @@ def results(spark, request):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement_with_a_sound_plan(name, data, results, request, capsys):
+def test_query_equals_its_statement_with_a_sound_plan(name, data, results, request, written):
     result, rows = results.pop((name, data)).result()
     data_dir = request.getfixturevalue(data)
     assert_matches_statement(result.dtypes, rows, statement(QUERIES[name]), data_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+    assert not UNSOUND.search(plan_of(result))
+    while written:
+        assert not UNSOUND.search(written.pop())

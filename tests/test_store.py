@@ -4,12 +4,13 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import tuples
 from wardhouse.errors import ConcurrentWrite, MissingInput
 from wardhouse.operators.relational import constant_rows
 from wardhouse.sources.merged import MergedTable, summed
-from wardhouse.sources.scratch import materialize, scratch_scope, shared_folder
+from wardhouse.sources.scratch import Iteration, materialize, scratch_scope, shared_folder
 from wardhouse.sources.store import Store, open_tables, read_cdm_table
 
 
@@ -72,6 +73,25 @@ def test_a_merged_table_reads_the_same_across_compactions(spark, store):
         assert len(stored.paths("counts")) <= 2
 
 
+def test_appended_rows_are_compacted_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("wardhouse.sources.store._COMPACTED_AT_ONCE", 2)
+    (first,) = store.open().paths("a")
+    for number in range(1, 8):
+        revision = store.amend()
+        assert tuples(revision.append("a", spark.range(number, number + 1))) == [(number,)]
+        stored = revision.commit()
+        assert stored.paths("a")[0] == first and len(stored.paths("a")) == 1 + number.bit_count()
+    assert tuples(stored["a"]) == list(zip(range(8)))
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    steps = Iteration()
+    first, _ = steps.advance(spark.range(3), F.count("*"))
+    second, count = steps.advance(first.where("id > 0"), F.count("*"))
+    assert not os.path.exists(first.inputFiles()[0].removeprefix("file://"))
+    assert count == second.count() == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_takes_only_its_own(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -1,12 +1,14 @@
 """Streams give their batch result for any order and batching, across stops and crashes."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_statement, assert_same_rows, tuples, typed_rows
 from tests.tables import awkward_tables, write_rows
+from wardhouse.plans.persons import merge_patient_updates
 from wardhouse.queries.statements import statement
 from wardhouse.sources.store import Revision, Store, open_tables
 from wardhouse.streaming.feeds import StoreSink
@@ -77,3 +79,26 @@ def test_measurements_continue_a_built_warehouse_under_its_ids(spark, warehouse,
     assert_same_rows(earlier, built["measurement"].collect())
     assert added == (len(earlier) + 1, 2, 0, None, 32817, 1.5, None, None, None)
     assert set(open_tables(spark, warehouse)) == set(built)
+
+
+def test_a_running_stream_sees_a_person_who_was_added_since_it_began(spark, warehouse, tmp_path):
+    def arrive(patient):
+        reading = {"patient": patient, "type": "numeric", "code": patient}
+        write_rows(tmp_path / "draft.parquet", "raw_observations", [reading])
+        (tmp_path / "draft.parquet").rename(feed / f"{patient}.parquet")
+        running.processAllAvailable()
+
+    feed = tmp_path / "feed/observations.parquet"
+    feed.mkdir(parents=True)
+    sink = StoreSink(Store(spark, warehouse), "100 milliseconds")
+    running = STREAM_JOBS["measurements"].start(str(feed.parent), sink)
+    try:
+        arrive("Z")
+        update = {"update_id": 1, "exported_at": datetime(2025, 1, 1), "id": "newcomer"}
+        write_rows(tmp_path / "updates.parquet", "raw_patient_updates", [update])
+        merge_patient_updates(spark.read.parquet(str(tmp_path / "updates.parquet")), warehouse)
+        arrive("newcomer")
+    finally:
+        running.stop()
+    stored = open_tables(spark, warehouse)["measurement"]
+    assert {(2, "Z"), (61, "newcomer")} <= set(tuples(stored, "person_id", "measurement_source_value"))
