@@ -16,6 +16,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 _CROWDED_KEYS = 4096
 _SALTS = 256
+_ROWS_PER_SALT = 128
 
 
 def whole_text() -> Column:
@@ -59,12 +60,14 @@ def workspace(spark: SparkSession) -> Iterator[str]:
 def salted_lookup(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join rows to the stored summary of their group, which has their number as ``group_size``.
 
-    The rows of the 4,096 largest groups are dealt over 256 salts by their ``spread_by`` column.
-    Only the keys of those groups are broadcast, and no other group holds over 1/4096 of the rows.
+    The rows of the 4,096 largest groups are dealt over up to 256 salts by their ``spread_by``
+    column. Only the keys of those groups are broadcast, and no other group holds over 1/4096 of
+    the rows.
     """
-    large = groups.where(F.col("group_size") > _SALTS)
-    crowded = large.orderBy(F.desc("group_size"), key).limit(_CROWDED_KEYS)
-    crowded = F.broadcast(crowded.select(key, F.lit(_SALTS).alias("_salts")).distinct())
+    needed = F.least(F.ceil(F.col("group_size") / _ROWS_PER_SALT), F.lit(_SALTS)).alias("_salts")
+    large = groups.where(F.col("group_size") > _ROWS_PER_SALT)
+    crowded = large.orderBy(F.desc("group_size"), key).limit(_CROWDED_KEYS).select(key, needed)
+    crowded = F.broadcast(crowded.groupBy(key).agg(F.max("_salts").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -151,7 +151,7 @@ def _connect(
     layouts, crowded_count = materialize_and_count(
         members.join(candidates, "node")
         .groupBy("leader")
-        .agg(_blocks(F.lit(True), block_weight).alias("blocks"), F.count("*").alias("group_size")),
+        .agg(F.ceil(_load(block_weight)).alias("blocks"), F.count("*").alias("group_size")),
         F.count_if(F.col("blocks") > 1),
     )
     members = salted_lookup(members, layouts, "leader", "node")
@@ -191,10 +191,9 @@ def _neighbourhoods(nodes: DataFrame, band_width: int) -> DataFrame:
     return salted_lookup(shared, leaders, "bucket", "node").select("leader", "node").distinct()
 
 
-def _blocks(counted: Column, block_weight: int) -> Column:
-    """An aggregate: the number of blocks that the counted nodes need."""
-    weight = F.least(F.col("n_shingles") + NODE_WEIGHT, F.lit(block_weight))
-    return F.ceil(F.sum(F.when(counted, weight).otherwise(0)) / block_weight)
+def _load(block_weight: int) -> Column:
+    """An aggregate: the weight of the nodes, in blocks."""
+    return F.sum(F.least(F.col("n_shingles") + NODE_WEIGHT, F.lit(block_weight))) / block_weight
 
 
 def _one_of(blocks: str) -> Column:
@@ -246,25 +245,20 @@ def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     The nodes outside that *host* component are *guests* and fill the first blocks. Each block of
     guests meets itself and all later blocks.
     """
-    hosts = materialize(
+    host = F.max(F.struct("load", "root"))
+    layouts = materialize(
         members.groupBy("leader", "root")
-        .count()
+        .agg(_load(block_weight).alias("load"), F.count("*").alias("nodes"))
         .groupBy("leader")
         .agg(
-            F.max(F.struct("count", "root"))["root"].alias("host"),
-            F.sum("count").alias("group_size"),
-        )
-    )
-    is_guest = F.col("root") != F.col("host")
-    layouts = materialize(
-        salted_lookup(members, hosts, "leader", "node")
-        .groupBy("leader", "host", "group_size")
-        .agg(
-            _blocks(is_guest, block_weight).alias("guest_blocks"),
-            _blocks(~is_guest, block_weight).alias("host_blocks"),
+            host["root"].alias("host"),
+            F.ceil(host["load"]).alias("host_blocks"),
+            F.ceil(F.sum("load") - host["load"]).alias("guest_blocks"),
+            F.sum("nodes").alias("group_size"),
         )
         .where(F.col("guest_blocks") > 0)
     )
+    is_guest = F.col("root") != F.col("host")
     block = F.when(is_guest, _one_of("guest_blocks")).otherwise(
         F.col("guest_blocks") + _one_of("host_blocks")
     )

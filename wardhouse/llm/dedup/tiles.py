@@ -62,7 +62,9 @@ def confirmed_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     columns = tiles.select(*_TILE, "block", "root", "registers", "n_shingles", "text")
     leader_first = F.col("root") != F.col("leader")
-    ordered = columns.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", leader_first)
+    # Comparing is much work per byte, so the partitions must not be merged by their size.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = columns.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "block", leader_first)
     return ordered.mapInArrow(link, "source long, target long")
 
 
