@@ -60,9 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared scratch folder and read back. Only the last one stays.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        with workspace(spark) as result_path:
-            docs = materialize(stage(spark, docs, sf_dir), path=result_path)
+    with workspace(spark) as packed_path:
+        for _, stage in STAGES:
+            with workspace(spark) as kept_path:
+                path = packed_path if stage is pack else kept_path
+                docs = materialize(stage(spark, docs, sf_dir), path=path)
     return docs

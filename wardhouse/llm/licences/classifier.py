@@ -141,10 +141,13 @@ def _known(grams: Column, value_of: Callable[[Column], Column]) -> Column:
 
 
 def _background(documents: DataFrame, numbers: dict[str, int], limit: int) -> list[set[str]]:
-    """The known n-grams of the paragraphs with the smallest hashes."""
-    paragraphs = documents.select(
-        "doc_id", F.explode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("paragraph")
-    ).select(F.xxhash64("doc_id", "paragraph").alias("draw"), "paragraph")
+    """The known n-grams of at most ``limit`` paragraphs, from about as many documents."""
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents.count() // max(limit, 1)))) == 0
+    paragraphs = (
+        documents.where(drawn)
+        .select("doc_id", F.explode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("paragraph"))
+        .select(F.xxhash64("doc_id", "paragraph").alias("draw"), "paragraph")
+    )
     known = _known(_grams(F.col("paragraph")), _lookup(numbers, "int"))
     rows = paragraphs.orderBy("draw").limit(limit).select("draw", known).collect()
     return [set(grams) for _, grams in sorted(rows)]
