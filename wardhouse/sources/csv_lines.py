@@ -95,7 +95,7 @@ def join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     crossed = blocks.where(F.col("begins_inside") | F.col("ends_inside"))
     crossed = crossed.select(_block_name(), "begins_inside").collect()
     continued = _block_name().isin([name for name, begins_inside in crossed if begins_inside])
-    flagged = lines.select(*_BLOCK, continued, "line", "record", "opens", "stays")
+    flagged = lines.select(*_BLOCK, continued.alias("continued"), "line", "record", "opens", "stays")
     is_whole = F.col("begins") & F.col("ends")
     supply_package(lines.sparkSession)
     records = flagged.mapInArrow(_join_in_blocks, from_arrow_schema(_RECORDS))
