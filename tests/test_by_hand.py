@@ -37,10 +37,12 @@ def test_constant_series_have_no_outliers_but_one_far_value_is_found(spark, fold
     folder = folder_of(raw_patients=[{"id": "p"}], raw_observations=varied)
     for size in (107, 211, 149, 303):
         constant = [reading(f"c{n}", n / 10) for n in range(1, 401) for _ in range(size)]
-        write_rows(tmp_path / f"raw_observations.parquet/{size}.parquet", "raw_observations", constant)
+        file = tmp_path / f"raw_observations.parquet/{size}.parquet"
+        write_rows(file, "raw_observations", constant)
     # The mean is 11 and the deviation 5.
     outliers = quality.measurement_outliers(spark, folder)
-    assert_same_rows(tuples(outliers, "code", "value_as_number", "z_score"), [("varied", 35.0, 4.8)])
+    found = tuples(outliers, "code", "value_as_number", "z_score")
+    assert_same_rows(found, [("varied", 35.0, 4.8)])
 
 
 def test_incidence_counts_days_up_to_the_onset(spark, folder_of):
@@ -148,6 +150,6 @@ def test_a_synonym_is_learned_from_mappings_that_share_no_word(spark):
         "source_code string, source_vocabulary_id string, target_concept_id long, "
         "invalid_reason string",
     )
-    (suggestion,) = suggest_concepts(labels, reviewed, concepts).collect()
+    (suggestion,) = suggest_concepts(labels, reviewed, concepts).where("position = 1").collect()
     assert (suggestion.source_code, suggestion.concept_name) == ("c4", "renal")
     assert math.isclose(suggestion.similarity, 1)

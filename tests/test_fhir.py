@@ -119,8 +119,8 @@ def test_json_entries_read_back_as_the_facts_they_were_made_of(awkward_raw):
     read_back = read_entry_facts(fhir.fhir_entries(records)).drop("digest", "patient_digest")
     # Of the source's ids, only a Patient's is part of the document.
     shown_id = F.expr("if(resource_type = 'Patient', source_id, NULL)")
-    facts = fhir.addressed_facts(records).withColumn("source_id", shown_id).select(read_back.columns)
-    assert_same_rows(read_back.collect(), facts.collect())
+    facts = fhir.addressed_facts(records).withColumn("source_id", shown_id)
+    assert_same_rows(read_back.collect(), facts.select(read_back.columns).collect())
 
 
 def test_validation_of_json_finds_broken_structure(spark):
@@ -223,7 +223,7 @@ def test_after_a_stop_only_the_bundle_under_way_is_sent_again(spark, export, tmp
     assert sorted(sent.values()) == [1] * 8 + [2]
 
 
-def test_an_export_reads_back_in_any_spelling_and_its_damage_is_reported(spark, export, awkward_dir):
+def test_an_export_reads_back_in_any_spelling_and_damage_is_reported(spark, export, awkward_dir):
     folder, exported = export
 
     def rewrite(bundle_no, change):

@@ -113,7 +113,7 @@ def test_a_table_is_parsed_straight_from_its_own_files(spark, tmp_path):
     assert tuples(source.table("devices", ["a"])) == [("v\nw",)]
 
 
-def test_a_quote_that_stays_open_too_long_swallows_no_records(spark, settings, tmp_path, monkeypatch):
+def test_a_quote_left_open_too_long_swallows_no_records(spark, settings, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_lines, "MAX_RECORD_CHARS", 500)
     settings({"spark.sql.files.maxPartitionBytes": "300"})
     write_files(tmp_path, {"file.csv": 'a,b\n0,"open\n' + "1,x\n" * 200 + '2,shut"\n'})

@@ -136,7 +136,7 @@ def test_the_checks_scan_a_table_at_most_four_times(spark, settings, built_wareh
     text = re.sub(r"#\d+L?", "", "".join(plans))
     found = re.findall(r"FileScan parquet \[(.*?)\].*?/v\d{8}-\w{8}/(\w+)", text)
     # Each relationship names the key of person, which is read once and then reused.
-    scans = Counter(table for columns, table in found if (table, columns) != ("person", "person_id"))
+    scans = Counter(table for read, table in found if (table, read) != ("person", "person_id"))
     assert set(scans) >= set(CDM_TABLES) - {"observation_period"} and max(scans.values()) <= 4
 
 

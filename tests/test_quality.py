@@ -43,6 +43,12 @@ def test_a_sound_warehouse_passes_with_its_unmapped_rows_as_information(spark, c
     assert tuples(summary) == [(11, 11, 0, 0, 5, True)]
 
 
+def test_single_rules_list_the_rows_that_break_them(spark):
+    rows = spark.range(4).selectExpr("id", "nullif(id, 3) AS value")
+    assert tuples(rules.check_not_null(rows, "value")) == [(3, None)]
+    assert tuples(rules.check_accepted_values(rows, "value", [0, 1])) == [(2, 2)]
+
+
 def test_each_kind_of_constraint_counts_its_failures(cdm):
     visits = cdm["visit_occurrence"].withColumn("visit_concept_id", F.lit(1))
     damaged = cdm | {

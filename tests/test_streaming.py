@@ -101,4 +101,5 @@ def test_a_running_stream_sees_a_person_who_was_added_since_it_began(spark, ware
     finally:
         running.stop()
     stored = open_tables(spark, warehouse)["measurement"]
-    assert {(2, "Z"), (61, "newcomer")} <= set(tuples(stored, "person_id", "measurement_source_value"))
+    readings = tuples(stored, "person_id", "measurement_source_value")
+    assert {(2, "Z"), (61, "newcomer")} <= set(readings)

@@ -45,7 +45,7 @@ def stage_visits(encounters: DataFrame, persons: DataFrame, after: int = 0) -> D
 
 
 def visit_keys(visits: DataFrame) -> DataFrame:
-    """The visit that each encounter id leads to. Of several it is the first, so no event doubles."""
+    """The visit that each encounter id leads to: the first of several, so no event doubles."""
     first = F.min("visit_occurrence_id").alias("visit_occurrence_id")
     return visits.groupBy("visit_source_id").agg(first)
 

@@ -93,7 +93,8 @@ def _is_settled(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return lookup(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    handed_to = F.coalesce("least", "low").alias("low")
+    return lookup(edges, least, "low", "left").select("high", handed_to)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

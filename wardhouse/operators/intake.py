@@ -46,7 +46,7 @@ def vet_ids(table: str, vetted: DataFrame, taken_ids: DataFrame) -> DataFrame:
 
 
 def extend_periods(periods: DataFrame, visits: DataFrame, last_id: int) -> DataFrame:
-    """Observation periods that also span the new staged visits, and whether each has ``changed``."""
+    """Observation periods that also span the new visits, and whether each has ``changed``."""
     spans = person_spans(visits)
     start, end = F.least(_START, "new_start"), F.greatest(_END, "new_end")
     changed = ~(start.eqNullSafe(F.col(_START)) & end.eqNullSafe(F.col(_END)))

@@ -60,7 +60,8 @@ def assign_row_ids(
     key, rank, _ = groups.columns
     content = [column for column in rows.columns if column != key]
     is_large = F.col("_size") > crowded_rows
-    groups, large_count = materialize_and_count(groups.toDF(key, rank, "_size"), F.count_if(is_large))
+    groups = groups.toDF(key, rank, "_size")
+    groups, large_count = materialize_and_count(groups, F.count_if(is_large))
     starts = _with_rows_before(groups, rank)
 
     def numbered(placed: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def assign_row_ids(
     largest = groups.where(is_large).orderBy(F.desc("_size"), rank).limit(_CROWDED_GROUPS)
     crowded_before = F.sum("_size").over(Window.orderBy(rank)) - F.col("_size")
     crowds = starts.join(largest, key, "left_semi")
-    crowds = F.broadcast(materialize(crowds.withColumn("_before", F.col("_before") - crowded_before)))
+    crowds = crowds.withColumn("_before", F.col("_before") - crowded_before)
+    crowds = F.broadcast(materialize(crowds))
     ordinary = rows.join(crowds, key, "left_anti").join(starts, key).withColumn("_nth", nth)
     crowded = assign_ordered_ids(rows.join(crowds, key), [rank, *content], "_nth")
     return numbered(ordinary).union(numbered(crowded))

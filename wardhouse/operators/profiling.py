@@ -136,7 +136,7 @@ def raw_malformed_dates(sources: Mapping[str, Tables]) -> DataFrame:
 
     listed = constant_rows(
         SparkSession.active(),
-        [(s, table, name) for s in sources for table in DATE_COLUMNS for name in DATE_COLUMNS[table]],
+        [(s, t, name) for s in sources for t, names in DATE_COLUMNS.items() for name in names],
         "source string, table_name string, column_name string, filled boolean, malformed boolean",
     )
     present = [cells(s, table) for s in sources for table in DATE_COLUMNS if table in sources[s]]

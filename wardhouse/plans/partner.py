@@ -86,7 +86,7 @@ def merge_csv_files(
         export = f"export_{_fingerprint(loaded)}"
         if export not in before.notes.get(_MERGED_EXPORTS, []):
             vetted = _vet(loaded, before)
-            accepted = {t: rows.where(F.isnull("reason")).drop("reason") for t, rows in vetted.items()}
+            accepted = {t: vetted[t].where(F.isnull("reason")).drop("reason") for t in vetted}
             revision = before.amend()
             changed_periods = _append(revision, accepted, concept_map, vocabularies)
             revision.save(CONSTRAINT_RESULTS, constraint_suite(revision.tables))
@@ -125,9 +125,10 @@ def _as_json(columns: Iterable[str]) -> Column:
 
 
 def _vet(loaded: Tables, stored: Snapshot) -> dict[str, DataFrame]:
+    visit_ids = stored[VISIT_KEYS].select("visit_source_id")
     taken_ids = {
         "patients": stored["person"].select("person_source_value"),
-        "encounters": stored[VISIT_KEYS].select("visit_source_id").union(stored[DROPPED_ENCOUNTERS]),
+        "encounters": visit_ids.union(stored[DROPPED_ENCOUNTERS]),
     }
 
     def vet(table: str) -> DataFrame:

@@ -30,7 +30,9 @@ def partner_files(tables: Tables) -> CsvFiles:
     return CsvFiles.from_contents(tables["partner_export_files"], RAW_TABLES, PARTNER_SEPARATOR)
 
 
-def scratch_warehouse(spark: SparkSession, raw: Tables, tables: Sequence[str] = BUILT_TABLES) -> str:
+def scratch_warehouse(
+    spark: SparkSession, raw: Tables, tables: Sequence[str] = BUILT_TABLES
+) -> str:
     """Build all or some tables as a warehouse in the scratch folder, and return its path."""
     store = Store(spark, scratch_path(spark, "warehouse"))
     revision = store.replace()

@@ -209,8 +209,8 @@ class CsvFiles:
             F.expr(f"nullif(get(fields, places[{place}]), '')").alias(column)
             for place, column in enumerate(columns)
         ]
-        records = self._own_records.get(name, self._records)
-        return self._body(records, headers, fitting=True).select(*["file_path"] * with_path, *values)
+        sound = self._body(self._own_records.get(name, self._records), headers, fitting=True)
+        return sound.select(*["file_path"] * with_path, *values)
 
     def rejected(self) -> DataFrame:
         """``table_name, file_path, record`` of the records with more or fewer fields than named."""

@@ -78,7 +78,8 @@ def survey_blocks(lines: DataFrame) -> DataFrame:
     flips = F.size(F.filter("flippers", lambda line: line > F.coalesce("setter.line", F.lit(-1))))
     in_file = Window.partitionBy("file_path").orderBy("block")
     origin = F.col("setter.opens").cast("int") + flips - F.col("all_flips")
-    state = F.coalesce(F.last(origin, ignorenulls=True).over(in_file), F.lit(0)) + F.col("all_flips")
+    last_origin = F.last(origin, ignorenulls=True).over(in_file)
+    state = F.coalesce(last_origin, F.lit(0)) + F.col("all_flips")
     return (
         blocks.withColumn("all_flips", F.sum(flips).over(in_file))
         .withColumn("ends_inside", state % 2 != 0)
@@ -95,7 +96,9 @@ def join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     crossed = blocks.where(F.col("begins_inside") | F.col("ends_inside"))
     crossed = crossed.select(_block_name(), "begins_inside").collect()
     continued = _block_name().isin([name for name, begins_inside in crossed if begins_inside])
-    flagged = lines.select(*_BLOCK, continued.alias("continued"), "line", "record", "opens", "stays")
+    flagged = lines.select(
+        *_BLOCK, continued.alias("continued"), "line", "record", "opens", "stays"
+    )
     is_whole = F.col("begins") & F.col("ends")
     supply_package(lines.sparkSession)
     records = flagged.mapInArrow(_join_in_blocks, from_arrow_schema(_RECORDS))

@@ -78,7 +78,7 @@ class FhirEndpoint:
         return False
 
     def post(self, body: Body, size: int) -> dict:
-        """Send one bundle of ``size`` bytes, and describe the outcome in the fields of a receipt."""
+        """Send one bundle of ``size`` bytes, and give the outcome as the fields of a receipt."""
         headers = {"Accept": FHIR_JSON, "Content-Type": FHIR_JSON, "Content-Length": str(size)}
         status, reply = self._exchange(
             "POST", self.base_url, {**headers, **self.headers}, body, self.post_timeout
