@@ -53,7 +53,7 @@ def test_pieces_spell_all_documents_in_order_for_any_partitioning(corpus, tokeni
         (piece.doc_id, piece.doc_tokens, piece.start + at, token)
         for piece in in_order(packed[0], 50)
         for at, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist())
-    ] == [(doc_id, len(ids), at, token) for doc_id, ids in documents for at, token in enumerate(ids)]
+    ] == [(doc_id, len(ids), *placed) for doc_id, ids in documents for placed in enumerate(ids)]
 
 
 def test_cuts_prefer_the_ends_of_documents_and_then_of_sentences(corpus, tokenizer, library):

@@ -66,7 +66,8 @@ def test_mentions_corefer_across_spellings_and_documents(corpus):
     ]
     one, two = sorted(replace_personal_data(corpus(rows), "key").collect())
     given, family, phone, shouted, email, given_again = surrogates(one)
-    assert one.text == f"Mrs. {given} {family} called +1 {phone}. {shouted} is {email}; ask {given}."
+    expected = f"Mrs. {given} {family} called +1 {phone}. {shouted} is {email}; ask {given}."
+    assert one.text == expected
     assert (shouted, given_again) == (family.upper(), given)
     assert GENDER_OF_NAME[given.lower()] == "female"
     assert surrogates(two)[:3] == [family, "-".join(re.findall(r"\d+", phone)), email.lower()]

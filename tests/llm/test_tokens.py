@@ -82,7 +82,8 @@ def test_counts_do_not_depend_on_the_table(corpus, tokenizer, library, capacity)
 
 def test_the_table_holds_the_frequent_pre_tokens_of_many_tasks(corpus, tokenizer):
     documents = corpus([(n, f"{n} often often often kalominu kalominu") for n in range(99)], 33)
-    found = frequent_lengths(documents, tokenizer, 2).lookup(pa.array([b" often", b" kalominu", b"7"]))
+    table = frequent_lengths(documents, tokenizer, 2)
+    found = table.lookup(pa.array([b" often", b" kalominu", b"7"]))
     assert (found > 0).tolist() == [True, True, False]
 
 

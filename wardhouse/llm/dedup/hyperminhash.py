@@ -38,7 +38,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def shingles(text: bytes, width: int) -> set[bytes]:
-    """The distinct runs of ``width`` words; a shorter text is one run, and one without words none."""
+    """The distinct runs of ``width`` words; a shorter text is one run, unless it has no word."""
     words = _words(text)
     return set(map(b" ".join, zip(*(words[first:] for first in range(min(width, len(words)))))))
 

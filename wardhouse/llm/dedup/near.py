@@ -88,7 +88,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _with_components(documents: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """Each document's sketch row with the ``component_id`` and ``keep_key`` of the row that stays."""
+    """Each document's sketch with the ``component_id`` and ``keep_key`` of the row that stays."""
     sketches = materialize(sketch_documents(documents, similarity.shingle_words))
     has_words = F.col("n_shingles") > 0
     with workspace(documents.sparkSession) as result_path:

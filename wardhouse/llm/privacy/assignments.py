@@ -73,7 +73,8 @@ class _Lexer:
         while target := _TARGET.search(self._text, position, end):
             name = target["name"] or target["element"] or target["macro"]
             if target["element"]:
-                parts, strings, position = [self._literal(*target.span("content"))], [], target.end()
+                content = self._literal(*target.span("content"))
+                parts, strings, position = [content], [], target.end()
             else:
                 parts, strings, position = self._value(target, end)
             if target["operator"] == "+=":

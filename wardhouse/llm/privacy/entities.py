@@ -32,7 +32,7 @@ _NUMBER = re.compile(
 
 
 class Entity(NamedTuple):
-    """A mention from ``start`` up to ``end``. All spellings of one thing have the same ``value``."""
+    """A mention from ``start`` up to ``end``. All spellings of one thing share a ``value``."""
 
     start: int
     end: int
@@ -77,13 +77,15 @@ def _numbers(text: str) -> Iterator[Entity]:
     for match in _NUMBER.finditer(text):
         kind = match.lastgroup
         value = match[kind] if kind == "ip_address" else "".join(filter(str.isalnum, match[kind]))
-        if kind == "card" and luhn_remainder(value) or kind == "iban" and iban_remainder(value) != 1:
+        if kind == "card" and luhn_remainder(value) != 0:
+            continue
+        if kind == "iban" and iban_remainder(value) != 1:
             continue
         yield Entity(*match.span(kind), "phone" if kind == "dialled" else kind, value)
 
 
 def _names(text: str) -> Iterator[Entity]:
-    """Every mention of a name that a title or a known given name introduces anywhere in the text."""
+    """Every mention of a name that a title or a known given name introduces somewhere."""
     kinds: dict[str, str] = {}
     for opener in _NAME_OPENER.finditer(text):
         word, titled = opener[1], opener[1] in TITLES

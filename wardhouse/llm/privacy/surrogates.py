@@ -78,7 +78,8 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
         entities = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([surrogate_value(key, *entity) for entity in entities], pa.string())
 
-    waiting, waiting_count = materialize_and_count(mentions.select(_ENTITY).distinct(), F.count("*"))
+    entities = mentions.select(_ENTITY).distinct()
+    waiting, waiting_count = materialize_and_count(entities, F.count("*"))
     taken = waiting.select(F.col("value").alias("surrogate"))
     assigned = []
     for first, end in pairwise(_ATTEMPT_BOUNDS):

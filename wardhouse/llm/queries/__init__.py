@@ -81,7 +81,7 @@ def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of near equal bytes, cut by language, source and length."""
+    """Each document's place in 16 shards of near equal bytes, by language, source and length."""
     sharded = shard_documents(
         read_table(spark, data_dir),
         dimensions=["lang", "source", F.log1p("n_chars")],

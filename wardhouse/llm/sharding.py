@@ -73,7 +73,7 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write rows from `shard_documents` to a new folder: a Parquet file per shard, in slot order."""
+    """Write rows from `shard_documents` to a new folder: a Parquet file per shard, by slot."""
     ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -196,7 +196,9 @@ def _weighted_medians(
             .withColumn("key", _key(axes))
             .where(F.col("key").between(F.col("low"), F.col("high")))
             .groupBy("shard", "dimension", "wanted", bin_number.alias("bin"))
-            .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes"))
+            .agg(
+                F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes")
+            )
             .withColumn("wanted", F.col("wanted") - before)
             .where(F.col("wanted").between(0, F.col("bytes") - 1))
         )
