@@ -12,18 +12,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.parsing import quoted
 from wardhouse.llm.batches import PORTION_BYTES, binary_array, flat_bytes, portions
 from wardhouse.llm.corpus import document_id, valid_text, whole_text, workspace
 from wardhouse.llm.tokens.tokenizer import Tokenizer
 from wardhouse.operators.relational import constant_rows
 from wardhouse.sources.scratch import materialize, scratch_path
 
-# A word takes the blanks before it, and leaves closing punctuation to the next word. No token
-# reaches across such a cut, so a word has the same ids wherever it stands.
-WORD = r"(?U)\s*+(?:\p{L}++(?:(?![.,;:!?])\S++)?+|\S++)|\s++"
+# A word ends before a space or line break that follows no other blank, and before a full stop or
+# comma that follows a letter. No token reaches across such a cut, so a word has the same ids
+# wherever it stands.
+WORD = r"(?sU).[^ .,\n]*(?:(?<!\p{L})(?:[.,]|(?<=\s).)[^ .,\n]*)*+"
 FREQUENT_WORD_BYTES = 32
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_KEYS_PER_ROW = 8
 
 
 def encode_documents(
@@ -39,11 +42,12 @@ def encode_documents(
     spark = documents.sparkSession
     packing = np.dtype("<u2" if len(tokenizer.encoder().pieces) < 0xFFFF else "<u4")
     hole = F.lit(b"\xff" * packing.itemsize)
-    words = documents.select(
+    split = documents.select(
         document_id(),
         F.xxhash64(whole_text()).alias("text_hash"),
         F.regexp_extract_all(valid_text(), F.lit(WORD), 0).alias("words"),
-    ).select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
+    )
+    words = split.select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
     frequent_path = scratch_path(spark, "words")
     with workspace(spark) as rare_path:
         table = materialize(_word_table(words, tokenizer, packing))
@@ -51,11 +55,9 @@ def encode_documents(
         rare_words = words.join(F.broadcast(frequent), "word", "left_anti").join(table, "word")
         rare = materialize(_in_order(rare_words, hole), path=rare_path).alias("rare")
 
-    placed = words.join(F.broadcast(frequent), "word", "left")
-    piece = F.coalesce("ids", F.when(F.col("word").isNotNull(), hole))
     same_document = [F.col(f"head.{name}").eqNullSafe(F.col(f"rare.{name}")) for name in _DOCUMENT]
     return (
-        _concatenate(placed, _DOCUMENT, piece)
+        _join_in_place(split, "words", frequent, missing=hole)
         .join(rare, same_document, "left")
         .select("head.doc_id", "bytes", "rare_ids")
         .mapInArrow(partial(_fill_holes, packing=packing), "doc_id long, ids array<int>")
@@ -69,15 +71,9 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     and unknown ids are passed over, null or no ids give the empty text, and bytes that are no
     UTF-8 become the replacement character. An earlier column ``text`` gives way.
     """
-    others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
-    vocabulary = constant_rows(
-        encoded.sparkSession, enumerate(tokenizer.encoder().pieces), "id int, piece binary"
-    )
-    tokens = encoded.select(F.struct(*others).alias("others"), "ids").select(
-        "others", F.posexplode_outer("ids").alias("position", "id")
-    )
-    pieces = tokens.join(F.broadcast(vocabulary), "id", "left")
-    return _concatenate(pieces, ["others.*"], F.col("piece")).select(
+    pieces = enumerate(tokenizer.encoder().pieces)
+    vocabulary = materialize(constant_rows(encoded.sparkSession, pieces, "id int, piece binary"))
+    return _join_in_place(encoded.drop("text"), "ids", vocabulary, missing=F.lit(b"")).select(
         "head.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text")
     )
 
@@ -131,18 +127,32 @@ def _fill_holes(batches: Iterator[pa.RecordBatch], packing: np.dtype) -> Iterato
         yield pa.record_batch({"doc_id": portion["doc_id"], "ids": lists})
 
 
-def _concatenate(exploded: DataFrame, head: list[str], piece: Column) -> DataFrame:
-    """Undo a ``posexplode_outer``: the struct ``head`` of each original row and all its ``bytes``.
+def _join_in_place(rows: DataFrame, keys: str, table: DataFrame, missing: Column) -> DataFrame:
+    """Join each of a row's ``keys`` to a bounded table of key and bytes, and concatenate those.
 
-    Only broadcast joins may lie in between. They leave the rows of one document together and in
-    order, so that no aggregation has to shuffle them.
+    Gives the other columns as the struct ``head``, and the ``bytes``. Broadcast joins leave the
+    parts of an exploded row together and in order, so no aggregation has to shuffle them. A row
+    costs Spark far more than a lookup does, so each takes several keys through as many joins.
     """
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    rows = exploded.select(
-        F.when(is_first, F.struct(*head)).alias("head"),
-        F.coalesce(piece, F.lit(b"")).alias("bytes"),
+    starts = F.sequence(F.lit(0), F.greatest(F.size(keys) - 1, F.lit(0)), F.lit(_KEYS_PER_ROW))
+    places = range(_KEYS_PER_ROW)
+    parts = (
+        rows.select(F.struct(*map(quoted, rows.drop(keys).columns)).alias("head"), keys)
+        .withColumn("start", F.explode_outer(starts))
+        .select(
+            F.when(F.col("start") == 0, F.col("head")).alias("head"),
+            *[F.get(keys, F.col("start") + place).alias(f"key_{place}") for place in places],
+        )
     )
-    return rows.mapInArrow(_concatenate_runs, rows.schema.toNullable())
+    for place in places:
+        entries = F.broadcast(table.toDF(f"key_{place}", f"bytes_{place}"))
+        parts = parts.join(entries, f"key_{place}", "left")
+    found = [
+        F.coalesce(f"bytes_{place}", F.when(F.isnull(f"key_{place}"), b"").otherwise(missing))
+        for place in places
+    ]
+    joined = parts.select("head", F.concat(*found).alias("bytes"))
+    return joined.mapInArrow(_concatenate_runs, joined.schema.toNullable())
 
 
 def _concatenate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
