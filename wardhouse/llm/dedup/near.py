@@ -141,29 +141,23 @@ def _connect(
     copies to their leader. The second compares across blocks whatever may still be linked.
     """
     members = materialize(_neighbourhoods(nodes, similarity.band_width))
-    wanted = nodes.join(members, "node", "left_semi")
-    wanted = wanted.select("first.row_key", "node", "n_shingles", "registers")
-    candidates = materialize(
-        with_documents(wanted, texts).select(
-            "node", "n_shingles", "registers", F.col("document.text").cast("binary").alias("text")
-        )
-    )
     layouts, crowded_count = materialize_and_count(
-        members.join(candidates, "node")
+        members.join(nodes, "node")
         .groupBy("leader")
         .agg(F.ceil(_load(block_weight)).alias("blocks"), F.count("*").alias("group_size")),
         F.count_if(F.col("blocks") > 1),
     )
     members = salted_lookup(members, layouts, "leader", "node")
-    tiles = _tiles_around_leaders(members).join(candidates, "node")
+    candidates = materialize(_candidates(members, nodes, texts))
+    tiles = _tiles_around_leaders(candidates.select("*", F.inline("homes")))
     roots = connected_components(materialize(confirmed_links(tiles, similarity)))
     if not crowded_count:
         return roots
 
-    crowded = members.where(F.col("blocks") > 1).select("leader", "node")
-    rooted = _with_roots(candidates.join(crowded, "node", "left_semi"), roots)
-    unsettled = materialize(crowded.join(_still_linkable(rooted, similarity), "node"))
-    tiles = _tiles_across_blocks(unsettled, block_weight).join(candidates, "node")
+    crowded = candidates.where(F.array_max("homes.blocks") > 1)
+    linkable = _still_linkable(_with_roots(crowded, roots), similarity)
+    unsettled = materialize(crowded.join(linkable, "node")).select("*", F.inline("homes"))
+    tiles = _tiles_across_blocks(unsettled.where(F.col("blocks") > 1), block_weight)
     links, link_count = materialize_and_count(confirmed_links(tiles, similarity), F.count("*"))
     return connected_components(links.union(roots)) if link_count else roots
 
@@ -191,6 +185,20 @@ def _neighbourhoods(nodes: DataFrame, band_width: int) -> DataFrame:
     return salted_lookup(shared, leaders, "bucket", "node").select("leader", "node").distinct()
 
 
+def _candidates(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member node once, with its sketch, its ``text`` and its neighbourhoods as ``homes``."""
+    homes = (
+        members.groupBy("node")
+        .agg(F.collect_list(F.struct("leader", "blocks")).alias("homes"))
+        .join(nodes, "node")
+        .select("first.row_key", "homes")
+    )
+    sketched = nodes.select("first.row_key", "node", "n_shingles", "registers")
+    text = F.col("document.text").cast("binary").alias("text")
+    joined = with_documents(sketched, texts).join(homes, "row_key")
+    return joined.select("node", "n_shingles", "registers", text, "homes")
+
+
 def _load(block_weight: int) -> Column:
     """An aggregate: the weight of the nodes, in blocks."""
     return F.sum(F.least(F.col("n_shingles") + NODE_WEIGHT, F.lit(block_weight))) / block_weight
@@ -204,13 +212,13 @@ def _tiles_around_leaders(members: DataFrame) -> DataFrame:
     """One tile per block, with the leader in all of them."""
     blocks = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(blocks.otherwise(F.array(_one_of("blocks")))).alias("block")
-    return members.select("leader", "node", F.col("node").alias("root"), block).withColumns(
+    return members.select("*", F.col("node").alias("root"), block).withColumns(
         {"first_block": F.col("block"), "second_block": F.col("block")}
     )
 
 
 def _still_linkable(rooted: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, root, n_shingles`` of the nodes that could be linked with another component.
+    """``node, root`` of the nodes that could be linked with another component.
 
     Such a node has at least the threshold's share of its shingles in other components. This exact
     bound dismisses, in linear time, the crowds that have only a common passage.
@@ -236,7 +244,7 @@ def _still_linkable(rooted: DataFrame, similarity: Similarity) -> DataFrame:
     )
     counts = salted_lookup(shingles, contested, "shingle", "node").groupBy(*node).count()
     enough = 100 * F.col("count") >= similarity.percent * F.col("n_shingles")
-    return counts.where(enough).drop("count")
+    return counts.where(enough).select("node", "root")
 
 
 def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -266,7 +274,7 @@ def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     partner = F.explode(F.sequence(F.lit(0), partners - 1))
     return (
         salted_lookup(members, layouts, "leader", "node")
-        .select("leader", "node", "root", block.alias("block"), partner.alias("partner"))
+        .select("*", block.alias("block"), partner.alias("partner"))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
     )
