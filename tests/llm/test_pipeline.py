@@ -46,7 +46,7 @@ def test_each_stage_takes_any_documents(spark, corpus, tmp_path, name, stage, ro
     result = stage(spark, documents, write_folder(tmp_path, [], {}))
     assert name == "packing" or result.dtypes == documents.dtypes
     left = result.where("start = 0") if name == "packing" else result
-    counts = {"quality_rules": 6, "exact_dedup": 11, "near_dedup": 13}
+    counts = {"quality_rules": 7, "exact_dedup": 11, "near_dedup": 13}
     assert len(left.collect()) == (counts.get(name, len(rows)) if rows else 0)
 
 
