@@ -41,7 +41,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 @pytest.mark.parametrize("frequent_words", [0, 300, 500_000])
 def test_the_word_table_gives_the_library_ids(corpus, tokenizer, library, frequent_words):
-    encoded = encode_documents(corpus(ROWS), tokenizer, frequent_words)
+    encoded = encode_documents(corpus(ROWS), tokenizer, frequent_words).drop("id_bytes")
     assert bag(encoded.collect()) == bag((doc_id, ids_of(library, text)) for doc_id, text in ROWS)
 
 

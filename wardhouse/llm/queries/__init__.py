@@ -7,13 +7,9 @@ states in DuckDB's dialect as much of the result as SQL can, for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +24,7 @@ from wardhouse.llm.quality.filtering import learn_quality_rules, quality_verdict
 from wardhouse.llm.sharding import shard_documents
 from wardhouse.llm.tokens.counting import count_tokens, frequent_lengths
 from wardhouse.llm.tokens.packing import pack_documents
-from wardhouse.llm.tokens.tokenizer import ID, Tokenizer
+from wardhouse.llm.tokens.tokenizer import Tokenizer
 from wardhouse.llm.tokens.word_table import decode_documents, encode_documents
 from wardhouse.sources.tables import read_parquet
 
@@ -118,19 +114,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-
-    def with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].values.to_numpy().view(ID)
-            bounds = pairwise(batch["ids"].offsets.to_pylist())
-            digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds]
-            yield batch.append_column("ids_sha256", pa.array(digests, pa.string()))
-
     tokenizer = default_tokenizer(spark)
-    encoded = (
-        encode_documents(read_table(spark, data_dir), tokenizer)
-        .mapInArrow(with_digests, "doc_id long, ids array<int>, ids_sha256 string")
-        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "ids")
+    encoded = encode_documents(read_table(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        "ids",
     )
     decoded = decode_documents(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

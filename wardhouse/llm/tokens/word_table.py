@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.parsing import quoted
 from wardhouse.llm.batches import PORTION_BYTES, binary_array, flat_bytes, portions
 from wardhouse.llm.corpus import document_id, valid_text, whole_text, workspace
-from wardhouse.llm.tokens.tokenizer import Tokenizer
+from wardhouse.llm.tokens.tokenizer import ID, Tokenizer
 from wardhouse.operators.relational import constant_rows
 from wardhouse.sources.scratch import materialize, scratch_path
 
@@ -32,7 +32,9 @@ _KEYS_PER_ROW = 8
 def encode_documents(
     documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000
 ) -> DataFrame:
-    """``doc_id, ids`` for every row; a null or empty text has no ids.
+    """``doc_id, ids, id_bytes`` for every row; a null or empty text has no ids.
+
+    ``id_bytes`` are the same ids as little-endian 32-bit integers, as trainers read them.
 
     Each distinct word is encoded once. At most ``frequent_words`` short ones are joined to their
     positions by broadcast, which takes all crowded keys out of the shuffle. The other words leave
@@ -60,7 +62,9 @@ def encode_documents(
         _join_in_place(split, "words", frequent, missing=hole)
         .join(rare, same_document, "left")
         .select("head.doc_id", "bytes", "rare_ids")
-        .mapInArrow(partial(_fill_holes, packing=packing), "doc_id long, ids array<int>")
+        .mapInArrow(
+            partial(_fill_holes, packing=packing), "doc_id long, ids array<int>, id_bytes binary"
+        )
     )
 
 
@@ -124,7 +128,8 @@ def _fill_holes(batches: Iterator[pa.RecordBatch], packing: np.dtype) -> Iterato
         ids[ids == hole] = rare[rare != hole]
         starts = np.concatenate(([0], widths.cumsum()))[offsets // packing.itemsize]
         lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)
-        yield pa.record_batch({"doc_id": portion["doc_id"], "ids": lists})
+        packed = binary_array(ids.astype(ID), starts * ID.itemsize)
+        yield pa.record_batch({"doc_id": portion["doc_id"], "ids": lists, "id_bytes": packed})
 
 
 def _join_in_place(rows: DataFrame, keys: str, table: DataFrame, missing: Column) -> DataFrame:
