@@ -155,7 +155,7 @@ class CsvFiles:
             name: csv_lines.flag_lines(text.where(table_name == name), _pattern_of(separator))
             for (name,) in listing.distinct().collect() or [("",)]
         }
-        blocks = materialize(csv_lines.survey_blocks(union_all(lines.values())))
+        blocks = materialize(csv_lines.summarise_blocks(union_all(lines.values())))
         headers = blocks.groupBy("table_name", "file_path").agg(
             F.min("first").alias("first"), F.bool_or("has_breaks").alias("has_breaks")
         )

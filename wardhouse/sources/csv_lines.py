@@ -62,7 +62,7 @@ def flag_lines(text: DataFrame, comma: str) -> DataFrame:
     )
 
 
-def survey_blocks(lines: DataFrame) -> DataFrame:
+def summarise_blocks(lines: DataFrame) -> DataFrame:
     """Per block of a ``table_name``: its ``first`` line with text, and where it is inside quotes.
 
     A line whose flags agree sets the state whatever it was. One that only ``opens`` flips it.
