@@ -31,6 +31,14 @@ def shape(text):
     ]
 
 
+def fails_check_digit(found):
+    """Whether it is a run of digits that no card can have."""
+    if not found.isdigit():
+        return False
+    doubled = "".join(str(2 * int(digit)) for digit in found[-2::-2])
+    return sum(map(int, doubled + found[::-2])) % 10 != 0
+
+
 def surrogates(row):
     return [row.text[span.start : span.end] for span in row.replacements]
 
@@ -98,6 +106,6 @@ def test_the_query_changes_just_the_documents_with_personal_data(spark, sample_d
     personal = re.compile(r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b(?:\d+\.){3}\d+")
     texts = {row.doc_id: row.text for row in queries.pii_surrogates(spark, sample_dir).collect()}
     for doc_id, text in sample_rows:
-        originals = personal.findall(text)
+        originals = [found for found in personal.findall(text) if not fails_check_digit(found)]
         assert (texts[doc_id] != text) == bool(originals)
         assert not any(original in texts[doc_id] for original in originals)
