@@ -36,7 +36,12 @@ def test_statistics_equal_brute_force(corpus):
     assert all(row.kept != row.base_failed for row in found)
 
 
-def test_the_query_has_the_same_statistics_and_runs_no_python(spark, sample_dir, sample_rows, capsys):
+def test_a_text_of_half_a_million_words_takes_linear_time(corpus):
+    (row,) = quality_verdicts(corpus([(1, f"{prose(1, 1000)} " * 500)]), []).collect()
+    assert row.n_words == row.n_repeat_words == 500_000
+
+
+def test_the_query_has_these_statistics_without_python(spark, sample_dir, sample_rows, capsys):
     verdicts = queries.quality_rules(spark, sample_dir)
     expected = [expected_statistics(*row) for row in sample_rows]
     assert bag(verdicts.select(BASE).collect()) == bag(expected)
@@ -72,7 +77,8 @@ def test_learned_rules_hold_on_held_out_documents(spark, large_sample_dir):
 def test_the_first_rule_that_holds_is_named(corpus):
     rules = [Rule((Condition("word_count", True, limit),)) for limit in (50, 20)]
     documents = corpus([(n, prose(n, n)) for n in (5, 20, 30, 60)])
-    assert bag(quality_verdicts(documents, rules).select("doc_id", "rule", "kept").collect()) == bag(
+    verdicts = quality_verdicts(documents, rules).select("doc_id", "rule", "kept")
+    assert bag(verdicts.collect()) == bag(
         [
             (5, None, False),
             (20, None, True),

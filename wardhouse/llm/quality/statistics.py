@@ -63,8 +63,11 @@ def _repeat_words(words: Column) -> Column:
         some_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(some_repeat, let(_repeated_starts(windows), _covered_words)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
+    def window(start: Column) -> Column:
+        # Inside a lambda, slice would copy the whole array for every window.
+        return F.array_join(F.array(*[words[start + k] for k in range(WINDOW_WORDS)]), " ")
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
     return F.when(F.size(words) > WINDOW_WORDS, let(windows, covered)).otherwise(0)
 
 
