@@ -1,10 +1,13 @@
 import hashlib
+import json
 import os
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +48,21 @@ def test_the_word_table_gives_the_library_ids(corpus, tokenizer, library, freque
     assert bag(encoded.collect()) == bag((doc_id, ids_of(library, text)) for doc_id, text in ROWS)
 
 
+@pytest.mark.parametrize("merges", [[], [["Ġ", "Ġ"], ["Ċ", "Ġ"], ["Ġ", "Ā"], ["Ā", "ā"]]])
+def test_no_word_is_cut_inside_a_piece(spark, corpus, library, tmp_path, merges):
+    # In a vocabulary, these letters stand for the space, the line break and the zero byte.
+    definition = json.loads(library.to_str())
+    model = definition["model"]
+    model["merges"] += merges
+    model["vocab"] |= {"".join(pair): 50_257 + n for n, pair in enumerate(merges)}
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    rows = list(enumerate(map("".join, product(" \n\xa0\0\1.a", repeat=5))))
+    encoded = encode_documents(corpus(rows), Tokenizer(spark, str(path)), 50).drop("id_bytes")
+    extended = tokenizers.Tokenizer.from_file(str(path))
+    assert bag(encoded.collect()) == bag((n, ids_of(extended, text)) for n, text in rows)
+
+
 def test_any_ids_decode_as_the_library_does(spark, tokenizer, library):
     lists = [CHANCE.integers(0, 400 if n % 2 else 50_257, 20).tolist() for n in range(200)]
     lists += [[], [50_256], [64, 99_999, 65], [262] * 700_000]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from wardhouse.sources.scratch import materialize, scratch_path
 
 # A word ends before a space or line break that follows no other blank, and before a full stop or
 # comma that follows a letter. No token reaches across such a cut, so a word has the same ids
-# wherever it stands.
-WORD = r"(?sU).[^ .,\n]*(?:(?<!\p{L})(?:[.,]|(?<=\s).)[^ .,\n]*)*+"
+# wherever it stands. It is written without its leading space, or with a mark if it has none.
+_SPACED_START = r"(?U)(?<!\s) "
+_UNSPACED_START = r"(?sU)[.,\n](?<=\p{L}.|\S\n)"
+_ZERO, _ESCAPED_ZERO, _UNSPACED = "\0", "\0\1", "\0\0"
 FREQUENT_WORD_BYTES = 32
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -47,7 +50,7 @@ def encode_documents(
     split = documents.select(
         document_id(),
         F.xxhash64(whole_text()).alias("text_hash"),
-        F.regexp_extract_all(valid_text(), F.lit(WORD), 0).alias("words"),
+        _words(valid_text(), tokenizer.encoder().pieces).alias("words"),
     )
     words = split.select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
     frequent_path = scratch_path(spark, "words")
@@ -82,18 +85,43 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def _words(text: Column, pieces: list[bytes]) -> Column:
+    """A text's words, cut only where none of the vocabulary's pieces can reach across.
+
+    Splitting at a plain character is much faster than at a pattern. So a text is cut at every
+    space, also among blanks, unless a piece could join one of its spaces to the byte before it.
+    """
+
+    def cut(source: Column, separator: str) -> Column:
+        marked = F.regexp_replace(source, _UNSPACED_START, f" {_UNSPACED}$0")
+        return F.split(F.concat(F.lit(_UNSPACED), marked), separator)
+
+    joints = {bytes(pair) for piece in pieces for pair in pairwise(piece) if pair[1] == ord(" ")}
+    has_joint = [F.contains(text.cast("binary"), F.lit(joint)) for joint in sorted(joints)]
+    needs_care = reduce(or_, has_joint, text.contains(_ZERO))
+    escaped = F.replace(text, F.lit(_ZERO), F.lit(_ESCAPED_ZERO))
+    return F.when(needs_care, cut(escaped, _SPACED_START)).otherwise(cut(text, " "))
+
+
+def _spelling(word: Column) -> Column:
+    """One of the `_words` as it stands in its text."""
+    unmarked = F.substr(word, F.lit(len(_UNSPACED) + 1))
+    escaped = F.when(word.startswith(_UNSPACED), unmarked).otherwise(F.concat(F.lit(" "), word))
+    return F.replace(escaped, F.lit(_ESCAPED_ZERO), F.lit(_ZERO))
+
+
 def _word_table(words: DataFrame, tokenizer: Tokenizer, packing: np.dtype) -> DataFrame:
     """``word, count, ids`` for each distinct word."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
-        for portion in portions(batches, "word"):
-            ids, offsets = encoder.encode(portion["word"])
+        for portion in portions(batches):
+            ids, offsets = encoder.encode(portion["text"])
             encoder.cache.forget(1)
             packed = binary_array(ids.astype(packing), offsets * packing.itemsize)
-            yield portion.append_column("ids", packed)
+            yield portion.drop_columns("text").append_column("ids", packed)
 
-    counts = words.where(F.col("word").isNotNull()).groupBy("word").count()
+    counts = words.groupBy("word").count().withColumn("text", _spelling(F.col("word")))
     return counts.mapInArrow(encode, "word string, count long, ids binary")
 
 
