@@ -85,10 +85,13 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
+    # Lanes are dealt out in turn, since hashing would give some tasks several times their share.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, len(lane_starts.value) + 1)
     return (
         documents.select(document_id(), valid_text().cast("binary").alias("text"))
         .mapInArrow(with_lanes, "doc_id long, text binary, lane long")
-        .repartition("lane")
+        .repartitionById(tasks, F.col("lane").cast("int"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(pack, _PIECES)
     )
