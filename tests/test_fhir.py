@@ -13,7 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, tuples, typed_rows
+from tests.comparing import assert_same_rows, tuples, typed_rows, written_plans
 from wardhouse.errors import EndpointNotReady, MissingInput
 from wardhouse.operators import fhir
 from wardhouse.operators.fhir_validation import fhir_validate, read_entry_facts
@@ -110,6 +110,14 @@ def test_a_cohort_export_from_the_warehouse_is_one_file_and_replaces_the_last(
     assert third["request"] == {"method": "PUT", "url": f"Patient/{third['resource']['id']}"}
 
 
+def test_digests_are_made_after_the_shuffle_by_bundle(records_of, tmp_path):
+    with written_plans() as plans:
+        fhir_export.export_fhir_bundles(records_of(raw_patients=[{"id": "p"}]), str(tmp_path))
+    (plan,) = (plan for plan in plans if " AS line#" in plan)
+    above, below = plan.split("Exchange hashpartitioning(bundle_no")
+    assert "md5(" in above and "digest" not in below
+
+
 def test_without_patients_there_is_one_empty_bundle(spark, empty_dir, tmp_path):
     outcome = fhir_export.export_fhir_cohort(raw_records(spark, empty_dir), str(tmp_path))
     assert [json.loads(text)["entry"] for text in documents(outcome.location)] == [[]]

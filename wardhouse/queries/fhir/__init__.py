@@ -56,6 +56,6 @@ def export_fhir_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all patients as bundles of 25, and list the bundles."""
-    records = raw_records(spark, data_dir)
-    return fhir_export.export_fhir_bundles(records, scratch_path(spark, "fhir")).report
+    """Write all patients as gzipped bundles of 25, and list the bundles."""
+    records, export = raw_records(spark, data_dir), scratch_path(spark, "fhir")
+    return fhir_export.export_fhir_bundles(records, export, compress=True).report
