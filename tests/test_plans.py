@@ -145,3 +145,9 @@ def test_no_shuffle_carries_a_row_per_patient_and_cohort(spark, sample_dir, fina
     plan = final_plan(requests.run_cohort_requests(raw_records(spark, sample_dir), vetted))
     shuffles = re.findall(r"Exchange hashpartitioning\((cohort.*)\n(.*)", plan)
     assert shuffles and not any(re.search("patient|profile", "".join(s)) for s in shuffles)
+
+
+def test_only_the_keys_of_named_visits_are_kept_for_a_merge(crowded, keys):
+    events = [crowded.where("encounter IN ('0', '7')"), crowded.where("encounter IN ('7', '8')")]
+    named = cdm.named_visit_keys(keys.toDF("visit_source_id", "visit_occurrence_id"), events)
+    assert sorted(map(tuple, named.collect())) == [("0", 0), ("7", 7), ("8", 8)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.model import CDM_TABLES, DOMAINS_BY_TABLE, EHR_RECORD, UNMAPPED, Domain, id_column
 from wardhouse.operators.numbering import assign_ordered_ids, assign_row_ids
+from wardhouse.operators.relational import union_all
 from wardhouse.operators.staging import (
     of_known_patients,
     typed_encounters,
@@ -50,6 +51,12 @@ def visit_keys(visits: DataFrame) -> DataFrame:
     return visits.groupBy("visit_source_id").agg(first)
 
 
+def named_visit_keys(keys: DataFrame, events: Iterable[DataFrame]) -> DataFrame:
+    """The `visit_keys` that some event names as its ``encounter``."""
+    named = union_all(rows.select(F.col("encounter").alias("visit_source_id")) for rows in events)
+    return keys.join(named.distinct(), "visit_source_id", "left_semi")
+
+
 def dropped_encounters(encounters: DataFrame, persons: DataFrame) -> DataFrame:
     """The ids of the encounters that are no visit, because their patient is unknown."""
     known = persons.select(F.col("person_source_value").alias("patient"))

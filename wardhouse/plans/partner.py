@@ -155,7 +155,10 @@ def _append(
     persons = revision.tables["person"]
     visits = cdm.stage_visits(raw["encounters"], persons, last_ids["visit_occurrence"])
     revision.append(VISIT_KEYS, cdm.visit_keys(visits))
-    keys = revision.tables[VISIT_KEYS]
+    # One pass over the keys of the whole warehouse serves all five domains.
+    sources = {domain.raw_table: raw[domain.raw_table] for domain in DOMAINS_BY_TABLE.values()}
+    keys = cdm.named_visit_keys(revision.tables[VISIT_KEYS], sources.values())
+    keys = materialize(keys)
 
     def events(table: str) -> DataFrame:
         domain = DOMAINS_BY_TABLE[table]
