@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_statement, tuples
+from tests.comparing import assert_matches_statement, plan_of, tuples
 from tests.tables import sound_tables, write_tables
 from wardhouse.errors import MissingInput
 from wardhouse.operators import quality, rules
@@ -38,6 +38,10 @@ def test_the_report_has_the_stated_counts(spark, data, request):
     assert_matches_statement(counts.dtypes, counts.collect(), statement("quality_counts"), data_dir)
 
 
+def test_reading_a_prepared_table_does_not_build_it_again(cdm):
+    assert [name for name, rows in cdm.items() if "Exchange" in plan_of(rows)] == []
+
+
 def test_a_sound_warehouse_passes_with_its_unmapped_rows_as_information(spark, cdm):
     summary = quality.quality_summary(quality.quality_report(spark, cdm))
     assert tuples(summary) == [(11, 11, 0, 0, 5, True)]

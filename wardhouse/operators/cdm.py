@@ -22,7 +22,7 @@ from wardhouse.operators.staging import (
     typed_patients,
 )
 from wardhouse.session import concurrently
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import DENSE, materialize
 from wardhouse.sources.tables import LazyTables, Tables
 
 
@@ -205,8 +205,16 @@ class DerivedCdm(LazyTables):
         self.staged = LazyTables(("persons", "visits", "keys"), self._stage, "the staged tables")
 
     def prepare(self, names: Iterable[str] = CDM_TABLES) -> dict[str, DataFrame]:
-        """Derive several tables side by side."""
-        return concurrently(self._raw["patients"].sparkSession, self.__getitem__, names)
+        """Derive several tables side by side, so that reading them again repeats no join.
+
+        The events are stored for that. The other tables are read off stored ones as it is.
+        """
+
+        def ready(name: str) -> DataFrame:
+            rows = self[name]
+            return materialize(rows, compression=DENSE) if name in DOMAINS_BY_TABLE else rows
+
+        return concurrently(self._raw["patients"].sparkSession, ready, names)
 
     def _stage(self, name: str) -> DataFrame:
         if name == "persons":
