@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, written_plans
+from tests.tables import sound_tables, write_tables
 from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
 from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
 from wardhouse.operators.relational import lookup
+from wardhouse.queries.cohorts import cohort_extract
 from wardhouse.queries.inputs import raw_records
 from wardhouse.records import RawRecords
 from wardhouse.sources.store import open_tables
@@ -151,3 +153,9 @@ def test_only_the_keys_of_named_visits_are_kept_for_a_merge(crowded, keys):
     events = [crowded.where("encounter IN ('0', '7')"), crowded.where("encounter IN ('7', '8')")]
     named = cdm.named_visit_keys(keys.toDF("visit_source_id", "visit_occurrence_id"), events)
     assert sorted(map(tuple, named.collect())) == [("0", 0), ("7", 7), ("8", 8)]
+
+
+def test_counting_a_study_extract_does_not_build_the_events_again(spark, settings, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    report = cohort_extract(spark, write_tables(tmp_path, **sound_tables()))
+    assert "raw_observations" not in plan_of(report)
