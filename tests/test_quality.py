@@ -144,3 +144,12 @@ def test_an_unreadable_table_fails_its_checks(spark, warehouse, tmp_path):
 def test_a_missing_warehouse_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInput, match="no warehouse"):
         check_warehouse(spark, str(tmp_path), str(tmp_path / "reports"))
+
+
+def test_ids_are_tallied_only_where_some_repeat(spark):
+    sound = spark.range(-200, 200)
+    assert "Exchange" not in plan_of(rules.check_unique(sound, "id"))
+    extra = [-(2**63), 2**63 - 1, 2**63 - 1, -65, -1, 63, 63, 128, None, None]
+    rows = sound.union(constant_rows(spark, zip(extra), "id bigint"))
+    repeated = dict(rules.check_unique(rows, "id").collect())
+    assert repeated == {-65: 2, -1: 2, 63: 3, 128: 2, 2**63 - 1: 2}
