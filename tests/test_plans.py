@@ -10,6 +10,7 @@ from tests.comparing import plan_of, written_plans
 from tests.tables import sound_tables, write_tables
 from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
 from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
+from wardhouse.operators.profiling import dropped_rows
 from wardhouse.operators.relational import lookup
 from wardhouse.queries.cohorts import cohort_extract
 from wardhouse.queries.inputs import raw_records
@@ -159,3 +160,10 @@ def test_counting_a_study_extract_does_not_build_the_events_again(spark, setting
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     report = cohort_extract(spark, write_tables(tmp_path, **sound_tables()))
     assert "raw_observations" not in plan_of(report)
+
+
+def test_dropped_rows_are_found_without_broadcasting_the_patients(settings, awkward_raw):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    with written_plans() as written:
+        dropped = dropped_rows(awkward_raw, "observations")
+    assert "raw_patients" not in plan_of(dropped) and "Broadcast" not in "".join(written)

@@ -13,6 +13,8 @@ from wardhouse.functions.counting import total
 from wardhouse.functions.parsing import is_malformed_day, quoted
 from wardhouse.model import PATIENT_TABLES, RAW_EVENT_TIMES, RAW_TABLES, raw_name
 from wardhouse.operators.relational import constant_rows, union_all
+from wardhouse.operators.staging import unknown_patients
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Tables, optional_text
 
 DROP_REASONS = ("null_patient", "unknown_patient", "null_type")
@@ -217,10 +219,11 @@ def with_outcome(raw: Tables, table: str) -> DataFrame:
     rows = raw[table]
     outcome = (
         F.when(F.isnull("patient"), "null_patient")
-        .when(F.isnull("_known"), "unknown_patient")
+        .when(F.col("_unknown"), "unknown_patient")
         .otherwise(F.coalesce(_destination(table), F.lit("null_type")))
     )
-    checked = rows.join(_patient_ids(raw).withColumn("_known", F.lit(True)), "patient", "left")
+    unknown = materialize(unknown_patients(rows, _patient_ids(raw)))
+    checked = rows.join(unknown.withColumn("_unknown", F.lit(True)), "patient", "left")
     return checked.select(*map(quoted, rows.columns), outcome.alias("outcome"))
 
 
