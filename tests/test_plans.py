@@ -10,6 +10,7 @@ from tests.comparing import plan_of, written_plans
 from tests.tables import sound_tables, write_tables
 from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
 from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
+from wardhouse.operators.fhir import distinct_facts
 from wardhouse.operators.profiling import dropped_rows
 from wardhouse.operators.relational import lookup
 from wardhouse.queries.cohorts import cohort_extract
@@ -167,3 +168,9 @@ def test_dropped_rows_are_found_without_broadcasting_the_patients(settings, awkw
     with written_plans() as written:
         dropped = dropped_rows(awkward_raw, "observations")
     assert "raw_patients" not in plan_of(dropped) and "Broadcast" not in "".join(written)
+
+
+def test_no_task_holds_the_facts_of_a_whole_scan_to_count_copies(crowded):
+    plan = plan_of(distinct_facts(RawRecords({"observations": crowded}), ["Observation"]))
+    above, below = plan.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
