@@ -11,6 +11,7 @@ from tests.tables import sound_tables, write_tables
 from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
 from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
 from wardhouse.operators.fhir import distinct_facts
+from wardhouse.operators.numbering import assign_row_ids
 from wardhouse.operators.profiling import dropped_rows
 from wardhouse.operators.relational import lookup
 from wardhouse.queries.cohorts import cohort_extract
@@ -174,3 +175,11 @@ def test_no_task_holds_the_facts_of_a_whole_scan_to_count_copies(crowded):
     plan = plan_of(distinct_facts(RawRecords({"observations": crowded}), ["Observation"]))
     above, below = plan.split("Exchange")
     assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_a_crowd_is_picked_out_before_its_rows_are_linked_again(crowded, keys):
+    linked = cdm.resolve_visit(crowded, keys.toDF("visit_source_id", "visit_occurrence_id"))
+    sizes = crowded.groupBy("patient", F.col("patient").cast("long").alias("rank")).count()
+    with written_plans() as written:
+        assign_row_ids(linked, sizes, "row_id", crowded_rows=5000)
+    assert "LeftSemi" in written[-1].split("Exchange hashpartitioning(_key")[1]

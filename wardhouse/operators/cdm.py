@@ -20,6 +20,7 @@ from wardhouse.operators.staging import (
     typed_encounters,
     typed_events,
     typed_patients,
+    unknown_patients,
 )
 from wardhouse.session import concurrently
 from wardhouse.sources.scratch import DENSE, materialize
@@ -59,8 +60,10 @@ def named_visit_keys(keys: DataFrame, events: Iterable[DataFrame]) -> DataFrame:
 
 def dropped_encounters(encounters: DataFrame, persons: DataFrame) -> DataFrame:
     """The ids of the encounters that are no visit, because their patient is unknown."""
-    known = persons.select(F.col("person_source_value").alias("patient"))
-    return encounters.join(known, "patient", "left_anti").select(F.col("id").alias("encounter"))
+    unknown = materialize(unknown_patients(encounters, persons.select("person_source_value")))
+    dropped = encounters.join(unknown, "patient", "left_semi")
+    dropped = dropped.unionByName(encounters.where(F.isnull("patient")))
+    return dropped.select(F.col("id").alias("encounter"))
 
 
 def resolve_person(events: DataFrame, persons: DataFrame) -> DataFrame:

@@ -63,6 +63,8 @@ def assign_row_ids(
     groups = groups.toDF(key, rank, "_size")
     groups, large_count = materialize_and_count(groups, F.count_if(is_large))
     starts = _with_rows_before(groups, rank)
+    # A merge join would sort all rows once more, beside the sort that numbers them.
+    hashed = starts.hint("shuffle_hash")
 
     def numbered(placed: DataFrame) -> DataFrame:
         return placed.select((F.col("_before") + F.col("_nth") + after).alias(name), rank, *content)
@@ -70,15 +72,17 @@ def assign_row_ids(
     in_group = Window.partitionBy(key, rank).orderBy(*map(F.asc_nulls_last, content))
     nth = F.row_number().over(in_group)
     if not large_count:
-        return numbered(rows.join(starts, key).withColumn("_nth", nth))
+        return numbered(rows.join(hashed, key).withColumn("_nth", nth))
 
     largest = groups.where(is_large).orderBy(F.desc("_size"), rank).limit(_CROWDED_GROUPS)
     crowded_before = F.sum("_size").over(Window.orderBy(rank)) - F.col("_size")
     crowds = starts.join(largest, key, "left_semi")
     crowds = crowds.withColumn("_before", F.col("_before") - crowded_before)
     crowds = F.broadcast(materialize(crowds))
-    ordinary = rows.join(crowds, key, "left_anti").join(starts, key).withColumn("_nth", nth)
-    crowded = assign_ordered_ids(rows.join(crowds, key), [rank, *content], "_nth")
+    ordinary = rows.join(crowds, key, "left_anti").join(hashed, key).withColumn("_nth", nth)
+    # Spark moves a semi join below the joins that made the rows, so no others are shuffled again.
+    crowded = rows.join(crowds, key, "left_semi").join(crowds, key)
+    crowded = assign_ordered_ids(crowded, [rank, *content], "_nth")
     return numbered(ordinary).union(numbered(crowded))
 
 
