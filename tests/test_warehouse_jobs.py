@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,11 @@ def test_a_missing_raw_table_or_column_stops_the_build_before_it_writes(awkward_
     assert not list(tmp_path.iterdir())
 
 
+def test_model_tables_are_stored_densely(built_warehouse):
+    files = map(pq.read_metadata, Path(built_warehouse).glob("v*/measurement/part-*"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_dropped_rows_are_quarantined_unchanged(spark, tmp_path):
     rows = [
         {"patient": patient, "type": kind, "value": " as\nis "}

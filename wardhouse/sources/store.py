@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from wardhouse.errors import ConcurrentWrite, MissingInput
 from wardhouse.session import concurrently
 from wardhouse.sources.files import Location
+from wardhouse.sources.scratch import DENSE
 from wardhouse.sources.tables import LazyTables, Tables, parquet_paths, parquet_tables
 
 _VERSION_FOLDER = re.compile(r"v[0-9]{8}-[0-9a-f]{8}")
@@ -142,6 +143,8 @@ class Revision:
         **options: Any,
     ) -> None:
         """Make ``rows`` the whole content of a table."""
+        if file_format == "parquet":
+            options.setdefault("compression", DENSE)
         rows.write.save(f"{self.path}/{name}", file_format, partitionBy=partition_by, **options)
         self._entries[name] = {
             "folders": [f"{self._folder}/{name}"],
@@ -177,7 +180,8 @@ class Revision:
         if due > 1:
             paths = [f"{self._store.root}/{folder}" for folder in folders[-due:]]
             compacted = self._store.spark.read.schema(added.schema).parquet(*paths)
-            compacted.hint("rebalance").write.parquet(f"{self.path}/{name}-compacted")
+            writer = compacted.hint("rebalance").write
+            writer.parquet(f"{self.path}/{name}-compacted", compression=DENSE)
             folders[-due:] = [f"{self._folder}/{name}-compacted"]
         self._entries[name] |= {"folders": folders, "additions": additions}
         return added
