@@ -183,3 +183,8 @@ def test_a_crowd_is_picked_out_before_its_rows_are_linked_again(crowded, keys):
     with written_plans() as written:
         assign_row_ids(linked, sizes, "row_id", crowded_rows=5000)
     assert "LeftSemi" in written[-1].split("Exchange hashpartitioning(_key")[1]
+
+
+def test_events_carry_their_encounter_id_once_to_the_visits(crowded, keys):
+    linked = cdm.resolve_visit(crowded, keys.toDF("visit_source_id", "visit_occurrence_id"))
+    assert "encounter" not in plan_of(linked).split("Exchange")[0]

@@ -79,9 +79,10 @@ def resolve_visit(events: DataFrame, visits: DataFrame) -> DataFrame:
     """
     content_hash = F.xxhash64(*events.columns).cast("string")
     keyed = events.withColumn("_key", F.coalesce("encounter", content_hash))
-    matches = (F.col("_key") == F.col("visit_source_id")) & F.isnotnull("encounter")
+    keyed = keyed.withColumn("_named", F.isnotnull("encounter")).drop("encounter")
+    matches = (F.col("_key") == F.col("visit_source_id")) & F.col("_named")
     linked = keyed.join(visits.select("visit_source_id", "visit_occurrence_id"), matches, "left")
-    return linked.drop("encounter", "_key", "visit_source_id")
+    return linked.drop("_named", "_key", "visit_source_id")
 
 
 def cdm_person(persons: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ class DerivedCdm(LazyTables):
         if name == "persons":
             return stage_persons(self._raw["patients"])
         if name == "keys":
-            return materialize(visit_keys(self.staged["visits"]))
+            return materialize(visit_keys(self.staged["visits"]), compression=DENSE)
         return stage_visits(self._raw["encounters"], self.staged["persons"])
 
     def _derive(self, name: str) -> DataFrame:

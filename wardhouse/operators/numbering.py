@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize, materialize_and_count
+from wardhouse.sources.scratch import DENSE, materialize, materialize_and_count
 
 # Of the groups with more rows than one task should sort, so many are sorted by several.
 CROWDED_ROWS = 1_000_000
@@ -32,7 +32,8 @@ def assign_ordered_ids(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_place"),
-        )
+        ),
+        compression=DENSE,
     )
     extents = sorted(ranges.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (extents[-1]["_range"] + 1 if extents else 1)
