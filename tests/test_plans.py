@@ -6,17 +6,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of, written_plans
+from tests.comparing import plan_of, tuples, written_plans
 from tests.tables import sound_tables, write_tables
 from wardhouse.model import CDM_TABLES, CONDITION, MEASUREMENT
 from wardhouse.operators import cdm, cohorts, quality, requests, rules, studies, vocabulary
 from wardhouse.operators.fhir import distinct_facts
 from wardhouse.operators.numbering import assign_row_ids
 from wardhouse.operators.profiling import dropped_rows
-from wardhouse.operators.relational import lookup
+from wardhouse.operators.relational import constant_rows, lookup
 from wardhouse.queries.cohorts import cohort_extract
 from wardhouse.queries.inputs import raw_records
 from wardhouse.records import RawRecords
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import open_tables
 from wardhouse.streaming.feeds import needed_by
 
@@ -188,3 +189,22 @@ def test_a_crowd_is_picked_out_before_its_rows_are_linked_again(crowded, keys):
 def test_events_carry_their_encounter_id_once_to_the_visits(crowded, keys):
     linked = cdm.resolve_visit(crowded, keys.toDF("visit_source_id", "visit_occurrence_id"))
     assert "encounter" not in plan_of(linked).split("Exchange")[0]
+
+
+def test_a_large_cohort_is_cut_from_a_table_without_shuffling_it(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = spark.range(300_000).toDF("person_id")
+    members = materialize(table.where("hash(person_id) % 3 = 0"))
+    restricted = cohorts.restrict_to_cohort(table, members, "person_id")
+    assert "hashpartitioning" not in plan_of(restricted)
+    assert restricted.count() == members.count()
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_restricting_to_numbered_members_equals_a_semi_join(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    ids = [*range(-70, 130), 63, None, 2**40, 2**63 - 1, -(2**63)]
+    table = constant_rows(spark, enumerate(ids), "row int, patient bigint")
+    members = constant_rows(spark, zip([-65, -64, -1, 0, 63, 63, 64, 999, None]), "patient int")
+    expected = table.join(members, "patient", "left_semi").select("row", "patient")
+    assert tuples(cohorts.restrict_to_cohort(table, members)) == tuples(expected)

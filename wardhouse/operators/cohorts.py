@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardhouse.model import CONDITION, MEASUREMENT
 from wardhouse.operators.labels import attach_labels, match_labels
 from wardhouse.operators.relational import constant_rows, lookup
 from wardhouse.records import Records
+from wardhouse.sources.scratch import DENSE, materialize
 
 DEFAULT_TOP_N = 10
 MAX_TOP_N = 100
@@ -109,8 +111,21 @@ def cohort_sizes(records: Records, terms: Sequence[str]) -> DataFrame:
 
 
 def restrict_to_cohort(table: DataFrame, cohort: DataFrame, key: str = "patient") -> DataFrame:
-    """The rows of a table that belong to cohort members, unchanged."""
-    return lookup(table, cohort.select(key), key, "left_semi").select(*table.columns)
+    """The rows of a table that belong to cohort members, unchanged.
+
+    Members with whole numbers for ids are stored as one bit mask per block of 64 ids. Spark can
+    then broadcast even a large cohort, and the table needs no shuffle.
+    """
+    members = cohort.select(key)
+    kinds = [rows.select(key).schema[0].dataType for rows in (table, members)]
+    if not all(isinstance(kind, IntegralType) for kind in kinds):
+        return lookup(table, members, key, "left_semi").select(*table.columns)
+    number = F.col(key).cast("long")
+    block, place = F.shiftright(number, 6).alias("_block"), number.bitwiseAND(63).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_mask")
+    masks = materialize(members.groupBy(block).agg(mask), compression=DENSE)
+    masked = lookup(table.select("*", block), masks, "_block")
+    return masked.where(F.bit_get("_mask", place) == 1).select(*table.columns)
 
 
 def summarize_matches(records: Records, matches: DataFrame, by_unit: bool = False) -> DataFrame:
